@@ -141,10 +141,12 @@ def exact_quantiles(
     return wide.select(*by, "n", *[F.col(str(i)).alias(nm) for i, nm in enumerate(names)])
 
 
-def row_index(df: DataFrame, order_col: str, by: Sequence[str] = (), out: str = "idx", ranges: int | None = None) -> DataFrame:
+def row_index(df: DataFrame, order_col: str, by: Sequence[str] = (), out: str = "idx",
+              tie_break: Sequence[str] = (), ranges: int | None = None) -> DataFrame:
     """Adds a 0-based position of each row within ``by`` in the order of
-    ``order_col``, which must be unique within a group."""
+    ``order_col`` then ``tie_break``, which together must be unique."""
     with_one = df.withColumn("__one", F.lit(1))
-    return running_sum(with_one, "__one", order_col, by=by, out="__pos", ranges=ranges).withColumn(
+    return running_sum(with_one, "__one", order_col, by=by, out="__pos", tie_break=tie_break,
+                       ranges=ranges).withColumn(
         out, F.col("__pos") - F.lit(1)
     ).drop("__one", "__pos")
