@@ -44,3 +44,8 @@ def test_age_bins(spark):
     df = spark.createDataFrame([(20.0,), (21.0,), (50.0,), (51.0,)], "age double")
     got = [r.b for r in df.select(bin_by_edges("age", G.AGE_EDGES, G.AGE_LABELS).alias("b")).collect()]
     assert got == ["0-20", "21-25", "46-50", "50+"]
+
+
+def test_invoice_csv_roundtrip(spark, root):
+    from sparkpulse.plans.exports import invoice_csv_roundtrip
+    assert_same_rows(to_pandas(invoice_csv_roundtrip(spark, root)), duck(root, "SELECT * FROM invoice_lines"))
