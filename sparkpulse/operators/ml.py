@@ -2,7 +2,7 @@
 (moments, class means, scatter matrices); only model-sized results (a few
 coefficients, d x d matrices) reach the driver, where a small NumPy solve
 finishes the fit. Scoring is plain column arithmetic. MLlib is used for
-logistic regression and k-means."""
+logistic regression; k-means runs all its starts in shared passes."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -189,19 +189,155 @@ def probability_of_one(pred: DataFrame) -> Column:
     return vector_to_array(F.col("probability"))[1]
 
 
-def kmeans_best(df: DataFrame, features: Sequence[str], k: int, n_init: int = 10, max_iter: int = 100,
-                seed: int = 0):
-    """Best of ``n_init`` MLlib k-means fits (lowest within-cluster sum of
-    squares) on the unscaled features. The input is cached once."""
-    data = VectorAssembler(inputCols=list(features), outputCol="features").transform(df).cache()
-    best = None
-    for i in range(n_init):
-        model = KMeans(k=k, maxIter=max_iter, seed=seed + i, tol=0.0, featuresCol="features",
-                       predictionCol="cluster").fit(data)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
-    return best[1], best[0], data
+_MASK64 = (1 << 64) - 1
+
+
+def _salt(*parts: int) -> np.uint64:
+    z = 0x9E3779B97F4A7C15
+    for p in parts:
+        z = ((z ^ (p & _MASK64)) * 0xBF58476D1CE4E5B9) & _MASK64
+        z ^= z >> 31
+    return np.uint64(z)
+
+
+def _uniform(h: np.ndarray, salt: np.uint64) -> np.ndarray:
+    """Uniform (0, 1) numbers from 64-bit row hashes and a salt (splitmix64
+    finaliser), so every draw depends only on the row and the salt."""
+    with np.errstate(over="ignore"):
+        z = h ^ salt
+        z = z + np.uint64(0x9E3779B97F4A7C15)
+        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        z = z ^ (z >> np.uint64(31))
+    return ((z >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
+
+
+def _squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+
+
+def kmeans_fits(df: DataFrame, features: Sequence[str], key: Sequence[str], ks: Sequence[int], n_init: int = 10,
+                max_iter: int = 100, seed: int = 0, tol: float = 1e-4) -> dict[int, tuple[np.ndarray, float]]:
+    """Best of ``n_init`` k-means runs (k-means++ seeding, then Lloyd steps)
+    for every k in ``ks``, on the unscaled features. Returns
+    ``{k: (centres, within-cluster sum of squares)}``.
+
+    All (k, start) runs advance together: each seeding step and each Lloyd
+    step is a single Spark job in which every task reduces its rows to
+    partial sums per (run, cluster), so a pass over the data serves every
+    run, and only those partial sums (runs x k rows, fixed by the
+    parameters) are shuffled and collected. Seeding draws come from a hash
+    of the ``key`` columns, so results do not depend on partitioning or
+    retries. A run stops when its centres move less than ``tol`` times the
+    mean feature variance (squared), or after ``max_iter`` steps; an empty
+    cluster keeps its centre. Ties between starts keep the earlier start.
+    """
+    d = len(features)
+    xs = [f"__x{j}" for j in range(d)]
+    complete = F.lit(True)
+    for c in features:
+        complete = complete & F.col(c).isNotNull()
+    data = (df.where(complete)
+              .select(F.xxhash64(*[F.col(c) for c in key]).alias("__h"),
+                      *[F.col(c).cast("double").alias(x) for c, x in zip(features, xs)])
+              .cache())
+    var = data.agg(*[F.var_pop(x).alias(x) for x in xs]).collect()[0]
+    threshold = tol * float(np.mean([var[x] or 0.0 for x in xs]))
+
+    runs = [(int(k), i) for k in ks for i in range(n_init)]
+    kof = {r: k for r, (k, _) in enumerate(runs)}
+    centres = {r: np.zeros((0, d)) for r in kof}
+
+    def pick_schema() -> str:
+        return "run int, score double, " + ", ".join(f"{x} double" for x in xs)
+
+    # k-means++ seeding: each step draws one new centre per run with
+    # probability proportional to the squared distance to its nearest centre
+    # (exponential keys log(u) / w, the largest key wins).
+    for step in range(max(kof.values(), default=0)):
+        active = [r for r in kof if kof[r] > step]
+        chosen = {r: centres[r] for r in active}
+
+        def pick(batches, chosen=chosen, step=step):
+            best: dict[int, tuple] = {}
+            for pdf in batches:
+                if pdf.empty:
+                    continue
+                h = pdf["__h"].to_numpy().astype(np.int64).view(np.uint64)
+                x = pdf[xs].to_numpy(dtype=np.float64)
+                for r, c in chosen.items():
+                    logu = np.log(_uniform(h, _salt(seed, r, step)))
+                    if step == 0:
+                        score = logu
+                    else:
+                        w = _squared_distances(x, c).min(axis=1)
+                        with np.errstate(divide="ignore"):
+                            score = np.where(w > 0, logu / np.where(w > 0, w, 1.0), -np.inf)
+                    i = int(np.argmax(score))
+                    if r not in best or score[i] > best[r][0]:
+                        best[r] = (float(score[i]), x[i])
+            yield pd.DataFrame([[r, sc, *map(float, v)] for r, (sc, v) in best.items()],
+                               columns=["run", "score", *xs])
+
+        picked = (data.mapInPandas(pick, pick_schema())
+                  .groupBy("run").agg(F.max_by(F.struct(*xs), "score").alias("c"))
+                  .collect())
+        for row in picked:
+            centres[row["run"]] = np.vstack([centres[row["run"]], [row["c"][x] for x in xs]])
+
+    def partial_sums(current: dict[int, np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        def reduce(batches):
+            acc = {r: (np.zeros((len(c), d)), np.zeros(len(c)), np.zeros(len(c))) for r, c in current.items()}
+            for pdf in batches:
+                if pdf.empty:
+                    continue
+                x = pdf[xs].to_numpy(dtype=np.float64)
+                for r, c in current.items():
+                    d2 = _squared_distances(x, c)
+                    lab = d2.argmin(axis=1)
+                    k = len(c)
+                    sums, counts, sse = acc[r]
+                    counts += np.bincount(lab, minlength=k)
+                    sse += np.bincount(lab, weights=d2[np.arange(len(lab)), lab], minlength=k)
+                    for j in range(d):
+                        sums[:, j] += np.bincount(lab, weights=x[:, j], minlength=k)
+            rows = [[r, ci, float(counts[ci]), float(sse[ci]), *map(float, sums[ci])]
+                    for r, (sums, counts, sse) in acc.items() for ci in range(len(counts)) if counts[ci] > 0]
+            yield pd.DataFrame(rows, columns=["run", "cluster", "n", "sse", *xs])
+
+        schema = "run int, cluster int, n double, sse double, " + ", ".join(f"{x} double" for x in xs)
+        got = (data.mapInPandas(reduce, schema)
+               .groupBy("run", "cluster").agg(*[F.sum(c).alias(c) for c in ["n", "sse", *xs]])
+               .collect())
+        out = {r: (np.zeros((len(c), d)), np.zeros(len(c)), np.zeros(len(c))) for r, c in current.items()}
+        for row in got:
+            sums, counts, sse = out[row["run"]]
+            counts[row["cluster"]] = row["n"]
+            sse[row["cluster"]] = row["sse"]
+            sums[row["cluster"]] = [row[x] for x in xs]
+        return out
+
+    active = dict(centres)
+    for _ in range(max_iter):
+        if not active:
+            break
+        stats = partial_sums(active)
+        moving = {}
+        for r, (sums, counts, _) in stats.items():
+            old = active[r]
+            new = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], old)
+            centres[r] = new
+            if float(((new - old) ** 2).sum()) > threshold:
+                moving[r] = new
+        active = moving
+
+    cost = {r: float(sse.sum()) for r, (_, _, sse) in partial_sums(centres).items()}
+    data.unpersist()
+    best: dict[int, tuple[np.ndarray, float]] = {}
+    for r, k in kof.items():
+        if k not in best or cost[r] < best[k][1]:
+            best[k] = (centres[r], cost[r])
+    return best
 
 
 def total_sum_of_squares(df: DataFrame, features: Sequence[str]) -> float:

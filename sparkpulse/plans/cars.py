@@ -214,8 +214,8 @@ def car_kmeans(spark: SparkSession, root: str, k: int = 3, n_init: int = 10, see
     starts; the best centres are polished with Lloyd steps so that each is
     the mean of the rows nearest to it."""
     rows = _priced_with_mileage(spark, root).select("listing_id", "price", "mileage").cache()
-    model, _, _ = ML.kmeans_best(rows, ["price", "mileage"], k, n_init, 100, seed)
-    centers = ML.lloyd_polish(rows, ["price", "mileage"], [list(map(float, c)) for c in model.clusterCenters()])
+    best = ML.kmeans_fits(rows, ["price", "mileage"], ["listing_id"], [k], n_init, 100, seed)
+    centers = ML.lloyd_polish(rows, ["price", "mileage"], [list(map(float, c)) for c in best[k][0]])
     idx, _ = ML.nearest_center(centers, ["price", "mileage"])
     cx = F.array(*[F.lit(c[0]) for c in centers])
     cy = F.array(*[F.lit(c[1]) for c in centers])
@@ -226,14 +226,10 @@ def car_kmeans(spark: SparkSession, root: str, k: int = 3, n_init: int = 10, see
 def car_kmeans_elbow(spark: SparkSession, root: str, ks=range(1, 16), n_init: int = 10, seed: int = 1) -> DataFrame:
     """Within-cluster sum of squares for each k (k = 1 is the total sum of
     squares, which MLlib does not fit), the table behind the elbow chart."""
-    rows = _priced_with_mileage(spark, root).select("price", "mileage").cache()
-    out = []
-    for k in ks:
-        if k == 1:
-            out.append((1, ML.total_sum_of_squares(rows, ["price", "mileage"])))
-        else:
-            _, cost, _ = ML.kmeans_best(rows, ["price", "mileage"], k, n_init, 100, seed)
-            out.append((int(k), float(cost)))
+    rows = _priced_with_mileage(spark, root).select("listing_id", "price", "mileage")
+    out = [(1, ML.total_sum_of_squares(rows, ["price", "mileage"]))] if 1 in ks else []
+    best = ML.kmeans_fits(rows, ["price", "mileage"], ["listing_id"], [k for k in ks if k > 1], n_init, 100, seed)
+    out += [(k, float(cost)) for k, (_, cost) in sorted(best.items())]
     return spark.createDataFrame(out, "k int, wcss double")
 
 
@@ -242,9 +238,10 @@ def car_silhouette(spark: SparkSession, root: str, ks=(3, 4, 5), n_init: int = 1
     clusterings for k = 3, 4 and 5, on Euclidean distance."""
     rows = _priced_with_mileage(spark, root).select(F.col("listing_id").alias("__row"), "price", "mileage").cache()
     parts = []
+    best = ML.kmeans_fits(rows, ["price", "mileage"], ["__row"], ks, n_init, 100, seed)
     for k in ks:
-        model, _, data = ML.kmeans_best(rows, ["price", "mileage"], k, n_init, 100, seed)
-        assigned = model.transform(data).select("__row", "price", "mileage", F.col("cluster").cast("int"))
+        idx, _ = ML.nearest_center([list(map(float, c)) for c in best[int(k)][0]], ["price", "mileage"])
+        assigned = rows.select("__row", "price", "mileage", idx.cast("int").alias("cluster"))
         sil = ML.silhouette_by_cells(assigned, ["price", "mileage"], "cluster")
         per = sil.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.avg("silhouette").alias("silhouette"))
         overall = sil.agg(F.count(F.lit(1)).alias("n"), F.avg("silhouette").alias("silhouette")).withColumn(

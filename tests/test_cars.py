@@ -82,3 +82,43 @@ def test_logistic_cells(spark, root):
 def test_silhouette_range(spark, root):
     got = to_pandas(C.car_silhouette(spark, root, ks=(3,), n_init=2))
     assert got.silhouette.between(-1, 1).all()
+
+
+def _numpy_kmeans_best(x, k, starts, rng):
+    """Brute force: Lloyd from k-means++ seeds, best of many starts."""
+    best = np.inf
+    for _ in range(starts):
+        c = x[[rng.integers(len(x))]]
+        while len(c) < k:
+            w = ((x[:, None, :] - c[None]) ** 2).sum(-1).min(1)
+            c = np.vstack([c, x[rng.choice(len(x), p=w / w.sum())]])
+        for _ in range(300):
+            lab = ((x[:, None, :] - c[None]) ** 2).sum(-1).argmin(1)
+            new = np.array([x[lab == j].mean(0) if (lab == j).any() else c[j] for j in range(k)])
+            if np.allclose(new, c):
+                break
+            c = new
+        best = min(best, ((x[:, None, :] - c[None]) ** 2).sum(-1).min(1).sum())
+    return best
+
+
+def test_elbow_against_numpy(spark, root):
+    got = to_pandas(C.car_kmeans_elbow(spark, root, ks=range(1, 6), n_init=10)).set_index("k").wcss
+    x = _rows(root)[["price", "mileage"]].to_numpy(float)
+    assert got[1] == pytest.approx(((x - x.mean(0)) ** 2).sum(), rel=1e-9)
+    rng = np.random.default_rng(0)
+    for k in range(2, 6):
+        assert got[k] <= _numpy_kmeans_best(x, k, 30, rng) * 1.02
+
+
+def test_kmeans_fits_odd_rows(spark):
+    from sparkpulse.operators.ml import kmeans_fits
+
+    # repeated points, a NULL feature and fewer distinct points than k
+    df = spark.createDataFrame(
+        [(1, 0.0, 0.0), (2, 0.0, 0.0), (3, 10.0, 0.0), (4, 10.0, 0.0), (5, None, 3.0), (6, 10.0, 0.0)],
+        "id int, a double, b double")
+    best = kmeans_fits(df, ["a", "b"], ["id"], [2, 3], n_init=3, seed=7)
+    assert best[2][1] == pytest.approx(0.0)
+    assert sorted(map(tuple, best[2][0].tolist())) == [(0.0, 0.0), (10.0, 0.0)]
+    assert best[3][1] == pytest.approx(0.0)
