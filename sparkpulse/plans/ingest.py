@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sparkpulse.functions.columns import collapse_space, safe_ratio, str_clean, utc_day
 from sparkpulse.session import path_exists, work_dir
-from sparkpulse.sources.sinks import write_partitioned, write_table
+from sparkpulse.sources.sinks import append_new_rows, write_partitioned, write_table
 from sparkpulse.sources.tables import FEED_ACTIONS, MESSAGE_ACTIONS, read_table
 
 FEED_COLUMNS = [f.name for f in FEED_ACTIONS.fields]
@@ -128,26 +128,6 @@ def invoice_lines_ingest(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/invoice_lines_clean")
 
 
-def _append_new(batch: DataFrame, table: str) -> list:
-    """Adds the rows of ``batch`` that the partitioned table does not hold yet
-    (an anti join against only the touched ``event_date`` partitions) and
-    returns the touched dates. A replayed batch adds nothing."""
-    spark = batch.sparkSession
-    batch = batch.cache()
-    days = [r.event_date for r in batch.select("event_date").distinct().collect()]
-    if not days:
-        return []
-    if path_exists(spark, table):
-        existing = spark.read.parquet(table).where(F.col("event_date").isin(days))
-        merged = existing.unionByName(batch).dropDuplicates()
-    else:
-        merged = batch
-    staged = work_dir(spark, "staging", fresh=True)
-    merged.write.mode("overwrite").partitionBy("event_date").parquet(staged)
-    write_partitioned(spark.read.parquet(staged), table, ["event_date"])
-    return days
-
-
 def daily_kpi_rows(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """KPIs per day from clean, deduplicated feed and message rows."""
     f = feed.groupBy(F.col("event_date").alias("day")).agg(
@@ -174,8 +154,8 @@ def upsert_daily_metrics(feed_batch: DataFrame, message_batch: DataFrame, state:
     Rerunning a batch changes nothing. Returns the touched days."""
     feed_clean, _ = clean_feed(feed_batch)
     msg_clean, _ = clean_messages(message_batch)
-    days = sorted(set(_append_new(feed_clean, f"{state}/feed_events"))
-                  | set(_append_new(msg_clean, f"{state}/message_events")))
+    days = sorted(set(append_new_rows(feed_clean, f"{state}/feed_events", "event_date"))
+                  | set(append_new_rows(msg_clean, f"{state}/message_events", "event_date")))
     if not days:
         return days
     spark = feed_batch.sparkSession

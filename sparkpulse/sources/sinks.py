@@ -8,14 +8,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkpulse.session import path_exists
+
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
     """Overwrites only the partitions present in ``df`` (dynamic overwrite), so
-    rerunning a job replaces its own partitions and leaves the rest."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rerunning a job replaces its own partitions and leaves the rest.
+
+    Rows are first rebalanced on the partition columns: adaptive execution
+    merges small hash partitions and splits large ones, so each output
+    partition gets a few right-sized files instead of one file per task,
+    and a very large partition is still written by many tasks."""
+    (rebalanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).format(fmt).save(path))
 
 
+def rebalanced(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``df`` hashed on ``columns`` with the rebalance hint, for partitioned writes."""
+    return df.hint("rebalance", *columns)
+
+
 def write_outbox(messages: DataFrame, path: str, run_key: str = "run_key") -> None:
     """Publishes report or alert rows. One partition per (kind, run key): a
     rerun for the same run key replaces what it sent before instead of
@@ -45,3 +57,23 @@ def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None) ->
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("overwrite").format(fmt).save(path)
+
+
+def append_new_rows(batch: DataFrame, table: str, partition_col: str) -> list:
+    """Appends the rows of ``batch`` that ``table`` does not hold yet. Only
+    the partitions the batch touches are read for the anti join (null-safe
+    on every column), so a replayed batch appends nothing. Returns the
+    touched partition values."""
+    spark = batch.sparkSession
+    batch = batch.dropDuplicates().cache()
+    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    if not touched:
+        return touched
+    new = batch
+    if path_exists(spark, table):
+        existing = spark.read.parquet(table).where(F.col(partition_col).isin(touched))
+        cond = [batch[c].eqNullSafe(existing[c]) for c in batch.columns]
+        new = batch.join(existing, cond, "left_anti")
+    rebalanced(new, [partition_col]).write.mode("append").partitionBy(partition_col).parquet(table)
+    batch.unpersist()
+    return touched

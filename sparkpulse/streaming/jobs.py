@@ -20,7 +20,7 @@ from sparkpulse.functions.columns import safe_ratio, slot_label, str_clean, utc_
 from sparkpulse.operators import monitoring as MON
 from sparkpulse.plans.ingest import clean_feed
 from sparkpulse.session import path_exists, work_dir
-from sparkpulse.sources.sinks import write_partitioned
+from sparkpulse.sources.sinks import append_new_rows, write_partitioned
 from sparkpulse.sources.tables import FEED_ACTIONS, MESSAGE_ACTIONS
 
 
@@ -47,26 +47,6 @@ def run_until_caught_up(writer) -> None:
     query.awaitTermination()
 
 
-def append_new_rows(batch: DataFrame, table: str, partition_col: str) -> list:
-    """Appends the rows of ``batch`` that ``table`` does not hold yet. Only
-    the partitions the batch touches are read for the anti join (null-safe
-    on every column), so a replayed batch appends nothing. Returns the
-    touched partition values."""
-    spark = batch.sparkSession
-    batch = batch.dropDuplicates().cache()
-    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-    if not touched:
-        return touched
-    new = batch
-    if path_exists(spark, table):
-        existing = spark.read.parquet(table).where(F.col(partition_col).isin(touched))
-        cond = [batch[c].eqNullSafe(existing[c]) for c in batch.columns]
-        new = batch.join(existing, cond, "left_anti")
-    new.write.mode("append").partitionBy(partition_col).parquet(table)
-    batch.unpersist()
-    return touched
-
-
 def stream_feed_ingest(spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str,
                        files_per_batch: int = 1) -> None:
     """Continuous feed ingest into ``table`` partitioned by event date: the
