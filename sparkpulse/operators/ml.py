@@ -378,10 +378,15 @@ def lloyd_polish(df: DataFrame, features: Sequence[str], centers: list, max_roun
 
 def silhouette_by_cells(df: DataFrame, features: Sequence[str], cluster: str, grid: int = 16) -> DataFrame:
     """Per-row silhouette ``(b - a) / max(a, b)`` on Euclidean distance, with
-    each cluster summarised by the centroids and counts of a ``grid x grid``
-    partition of its bounding box. Exact pairwise silhouette is quadratic;
-    this costs rows x (clusters x grid^2) and errs by at most about half a
-    cell diagonal per distance. ``a`` leaves the row itself out."""
+    each cluster summarised by the counts, centroids and covariances of a
+    ``grid x grid`` partition of its bounding box. Exact pairwise silhouette
+    is quadratic; this costs rows x (clusters x grid^2).
+
+    The mean distance from a row to the points of a cell is taken as the
+    second-order expansion ``r + (tr S - u'Su) / 2r`` around the centroid
+    (``r`` the distance to it, ``u`` the unit direction, ``S`` the cell
+    covariance), clamped to the exact bounds ``[r, sqrt(r^2 + tr S)]``
+    that Jensen's inequality gives. ``a`` leaves the row itself out."""
     x, y = features
     bounds = df.groupBy(cluster).agg(F.min(x).alias("__x0"), F.max(x).alias("__x1"),
                                      F.min(y).alias("__y0"), F.max(y).alias("__y1"))
@@ -392,12 +397,20 @@ def silhouette_by_cells(df: DataFrame, features: Sequence[str], cluster: str, gr
 
     cells = df.join(F.broadcast(bounds), cluster).groupBy(
         F.col(cluster).alias("__c"), cell(x, "__x0", "__x1").alias("__cx"), cell(y, "__y0", "__y1").alias("__cy")
-    ).agg(F.count(F.lit(1)).alias("__w"), F.avg(x).alias("__px"), F.avg(y).alias("__py"))
+    ).agg(F.count(F.lit(1)).alias("__w"), F.avg(x).alias("__px"), F.avg(y).alias("__py"),
+          F.var_pop(x).alias("__sxx"), F.var_pop(y).alias("__syy"), F.covar_pop(x, y).alias("__sxy"))
     sizes = df.groupBy(F.col(cluster).alias("__c")).agg(F.count(F.lit(1)).alias("__size"))
     cells = cells.join(sizes, "__c")
     # the summary has at most clusters x grid^2 rows whatever the data size
     pairs = df.join(F.broadcast(cells), how="cross")
-    dist = F.sqrt(F.pow(F.col(x) - F.col("__px"), 2) + F.pow(F.col(y) - F.col("__py"), 2))
+    dx, dy = F.col(x) - F.col("__px"), F.col(y) - F.col("__py")
+    r2 = dx * dx + dy * dy
+    r = F.sqrt(r2)
+    trace = F.col("__sxx") + F.col("__syy")
+    along = (dx * dx * F.col("__sxx") + F.lit(2.0) * dx * dy * F.col("__sxy") + dy * dy * F.col("__syy")) / r2
+    second = r + (trace - along) / (F.lit(2.0) * r)
+    upper = F.sqrt(r2 + trace)
+    dist = F.when(r2 > 0, F.least(F.greatest(second, r), upper)).otherwise(upper)
     per = pairs.groupBy("__row", cluster, "__c", "__size").agg(F.sum(F.col("__w") * dist).alias("__sum"))
     own = F.col("__c") == F.col(cluster)
     mean_d = F.when(own, F.try_divide(F.col("__sum"), F.col("__size") - 1)).otherwise(F.col("__sum") / F.col("__size"))

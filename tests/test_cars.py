@@ -122,3 +122,21 @@ def test_kmeans_fits_odd_rows(spark):
     assert best[2][1] == pytest.approx(0.0)
     assert sorted(map(tuple, best[2][0].tolist())) == [(0.0, 0.0), (10.0, 0.0)]
     assert best[3][1] == pytest.approx(0.0)
+
+
+def test_silhouette_close_to_exact(spark, root):
+    got = to_pandas(C.car_silhouette(spark, root, ks=(3,), n_init=3))
+    km = to_pandas(C.car_kmeans(spark, root, k=3, n_init=3)).merge(_rows(root), on="listing_id")
+    x = km[["price", "mileage"]].to_numpy(float)
+    lab = km.cluster.to_numpy()
+    dist = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(-1))
+    sil = np.zeros(len(x))
+    for i in range(len(x)):
+        own = lab == lab[i]
+        if own.sum() <= 1:
+            continue
+        a = dist[i, own].sum() / (own.sum() - 1)
+        b = min(dist[i, lab == c].mean() for c in set(lab) if c != lab[i])
+        sil[i] = (b - a) / max(a, b)
+    overall = got[got.cluster.isna()].silhouette.iloc[0]
+    assert overall == pytest.approx(sil.mean(), abs=1e-3)
