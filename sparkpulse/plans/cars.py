@@ -40,18 +40,24 @@ FROM top, brands
 def state_brand_revenue(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Price totals per (state, brand) for the ``k`` states with most US
     listings; the country filter applies to the ranking only. Pairs without
-    listings show 0: the state x brand table is pivoted, filled and
-    unpivoted, so the brand list is the only thing collected."""
+    listings show 0: every brand present in those states is paired with each
+    of the ``k`` states (at most ``k`` rows reach the driver), and the sums
+    are left-joined onto that grid."""
     listings = _listings(spark, root)
-    ranked = (listings.where(F.trim("country") == "usa").groupBy("state").agg(F.count(F.lit(1)).alias("n"))
-              .orderBy(F.desc("n"), F.asc("state")).limit(k)
-              .withColumn("state_rank", F.row_number().over(Window.orderBy(F.desc("n"), F.asc("state")))))
-    in_top = listings.join(F.broadcast(ranked.select("state", "state_rank")), "state")
-    brands = sorted(r.brand for r in in_top.select("brand").distinct().collect())
-    wide = in_top.groupBy("state", "state_rank").pivot("brand", brands).agg(F.sum("price")).na.fill(0.0, subset=brands)
-    long = wide.unpivot(["state", "state_rank"], brands, "brand", "revenue")
-    return long.select("state", F.col("state_rank").cast("int").alias("state_rank"), "brand",
-                       F.col("revenue").cast("double").alias("revenue"))
+    top = (listings.where(F.trim("country") == "usa").groupBy("state").agg(F.count(F.lit(1)).alias("n"))
+           .orderBy(F.desc("n"), F.asc("state")).limit(k).collect())
+    schema = "state string, state_rank int, brand string, revenue double"
+    if not top:
+        return spark.createDataFrame([], schema)
+    states = [r.state for r in top]
+    in_top = listings.where(F.col("state").isin(states))
+    sums = in_top.groupBy("state", "brand").agg(F.sum("price").alias("revenue"))
+    ranks = F.array(*[F.struct(F.lit(st).alias("state"), F.lit(i + 1).alias("state_rank"))
+                      for i, st in enumerate(states)])
+    grid = in_top.select("brand").distinct().select("brand", F.inline(ranks))
+    return grid.join(sums, ["state", "brand"], "left").select(
+        "state", F.col("state_rank").cast("int").alias("state_rank"), "brand",
+        F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)).alias("revenue"))
 
 
 TOP_BRANDS_SQL = """
