@@ -22,12 +22,13 @@ from sparkpulse.operators.ranking import row_index
 
 def standardize(df: DataFrame, cols: Sequence[str], suffix: str = "_z") -> DataFrame:
     """Adds ``c + suffix`` = (c - mean) / population sd for each column;
-    NULL when the sd is 0. The one-row moments are broadcast."""
-    stats = df.agg(*[F.avg(c).alias(f"__m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"__s_{c}") for c in cols])
-    out = df.crossJoin(F.broadcast(stats))
+    NULL when the sd is 0. The moments are scalar subqueries over ``df``."""
+    out = df
     for c in cols:
-        out = out.withColumn(c + suffix, F.when(F.col(f"__s_{c}") > 0, (F.col(c) - F.col(f"__m_{c}")) / F.col(f"__s_{c}")))
-    return out.drop(*[f"__m_{c}" for c in cols], *[f"__s_{c}" for c in cols])
+        m = df.select(F.avg(c)).scalar()
+        s = df.select(F.stddev_pop(c)).scalar()
+        out = out.withColumn(c + suffix, F.when(s > 0, (F.col(c) - m) / s))
+    return out
 
 
 def train_test_split(df: DataFrame, id_col: str, test_size: float, seed: int, stratify: str | None = None,
@@ -38,8 +39,10 @@ def train_test_split(df: DataFrame, id_col: str, test_size: float, seed: int, st
     keys = [stratify] if stratify else []
     keyed = df.withColumn("__h", F.xxhash64(F.lit(seed), F.col(id_col)))
     indexed = row_index(keyed, "__h", by=keys, out="__idx", tie_break=[id_col])
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")) if keys else df.agg(F.count(F.lit(1)).alias("__n"))
-    joined = indexed.join(sizes, keys) if keys else indexed.crossJoin(F.broadcast(sizes))
+    if keys:
+        joined = indexed.join(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")), keys)
+    else:
+        joined = indexed.withColumn("__n", df.select(F.count(F.lit(1))).scalar())
     return joined.withColumn(out, F.col("__idx") < F.ceil(F.lit(float(test_size)) * F.col("__n"))).drop(
         "__h", "__idx", "__n")
 

@@ -39,9 +39,8 @@ def abc_classify(items: DataFrame, item: str, measure: str, by: Sequence[str] =
     range by range, never in a single partition."""
     by = list(by)
     cum = running_sum(items, measure, measure, by=by, descending=True, tie_break=[item], out="cum")
-    totals = items.groupBy(*by).agg(F.sum(measure).alias("total"))
     if by:
-        joined = cum.join(totals, by)
+        joined = cum.join(items.groupBy(*by).agg(F.sum(measure).alias("total")), by)
     else:
-        joined = cum.crossJoin(F.broadcast(totals))
+        joined = cum.withColumn("total", items.select(F.sum(measure)).scalar())
     return joined.withColumn(out, abc_class(F.col("cum"), F.col("total"), cuts))

@@ -89,9 +89,8 @@ def abc_classify_by_country(spark: SparkSession, root: str) -> DataFrame:
 def code_counts(codes: DataFrame) -> DataFrame:
     classified = codes.where(F.col("abc_code").isNotNull())
     counts = classified.groupBy("abc_code").agg(F.count(F.lit(1)).alias("items"))
-    total = classified.agg(F.count(F.lit(1)).alias("__all"))
-    return counts.crossJoin(F.broadcast(total)).select(
-        "abc_code", "items", (F.col("items") / F.col("__all")).alias("share"))
+    total = classified.select(F.count(F.lit(1))).scalar()
+    return counts.select("abc_code", "items", (F.col("items") / total).alias("share"))
 
 
 ABC_MATRIX_COUNTS_SQL = _ITEMS_SQL + """

@@ -120,10 +120,9 @@ def listing_describe(spark: SparkSession, root: str) -> DataFrame:
 
 def brand_price_one_sample_ttest(spark: SparkSession, root: str) -> DataFrame:
     """Per brand, one-sided t-test that its mean price exceeds the mean price
-    of all priced listings (a one-row mean, broadcast)."""
+    of all priced listings (a scalar subquery)."""
     priced = _listings(spark, root).where(F.col("price") > 0)
-    mu = priced.agg(F.avg("price").alias("__mu_all"))
-    rows = priced.crossJoin(F.broadcast(mu))
+    rows = priced.withColumn("__mu_all", priced.select(F.avg("price")).scalar())
     return E.one_sample_ttest(rows, "price", "__mu_all", "greater", by=["brand"]).select(
         "brand", "n", "mean", "t_stat", "df", "p_value")
 
@@ -304,7 +303,6 @@ def title_status_logistic(spark: SparkSession, root: str, c: float = 1.0) -> Dat
     counts = pred.groupBy("actual", "predicted").agg(F.count(F.lit(1)).alias("count"))
     cells = spark.createDataFrame([(a, p) for a in (0, 1) for p in (0, 1)], "actual int, predicted int")
     full = cells.join(counts, ["actual", "predicted"], "left").na.fill(0, ["count"])
-    acc = full.agg((F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("count"))) / F.sum("count")).alias("accuracy"))
-    return full.crossJoin(F.broadcast(acc)).select("actual", "predicted", F.col("count").cast("long").alias("count"),
-                                                   "accuracy")
+    acc = full.select(F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("count"))) / F.sum("count")).scalar()
+    return full.select("actual", "predicted", F.col("count").cast("long").alias("count"), acc.alias("accuracy"))
 

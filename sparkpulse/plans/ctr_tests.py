@@ -59,12 +59,10 @@ def user_ctr_by_group(spark: SparkSession, root: str, start: dt.date = AB_START,
 
 def smooth(users: DataFrame, alpha: float = 5.0) -> DataFrame:
     """Adds ``smoothed_ctr = (likes + alpha * g) / (views + alpha)`` with ``g``
-    the pooled CTR of all rows of ``users``; the one-row pooled rate is
-    broadcast."""
-    pooled = users.agg(safe_ratio(F.sum("likes"), F.sum("views")).alias("__g"))
-    return users.crossJoin(F.broadcast(pooled)).withColumn(
-        "smoothed_ctr", (F.col("likes") + F.lit(alpha) * F.col("__g")) / (F.col("views") + F.lit(alpha))
-    ).drop("__g")
+    the pooled CTR of all rows of ``users``; the pooled rate is a scalar
+    subquery, computed once."""
+    g = users.select(safe_ratio(F.sum("likes"), F.sum("views"))).scalar()
+    return users.withColumn("smoothed_ctr", (F.col("likes") + F.lit(alpha) * g) / (F.col("views") + F.lit(alpha)))
 
 
 SMOOTHED_CTR_SQL = f"""
@@ -113,10 +111,11 @@ def ctr_split_test(spark: SparkSession, root: str, alpha: float = 5.0) -> DataFr
         w = E.welch_ttest(vals, measure, "exp_group", a, b).select(
             F.lit(measure).alias("measure"), F.lit("welch").alias("test"), "n_a", "n_b", "mean_a", "mean_b",
             F.col("t_stat").alias("statistic"), "df", "p_value")
-        means = vals.agg(F.avg(F.when(F.col("exp_group") == a, F.col(measure))).alias("mean_a"),
-                         F.avg(F.when(F.col("exp_group") == b, F.col(measure))).alias("mean_b"))
-        mw = E.mann_whitney(vals, measure, "exp_group", a, b).crossJoin(F.broadcast(means)).select(
-            F.lit(measure).alias("measure"), F.lit("mann_whitney").alias("test"), "n_a", "n_b", "mean_a", "mean_b",
+        mean_a = vals.select(F.avg(F.when(F.col("exp_group") == a, F.col(measure)))).scalar()
+        mean_b = vals.select(F.avg(F.when(F.col("exp_group") == b, F.col(measure)))).scalar()
+        mw = E.mann_whitney(vals, measure, "exp_group", a, b).select(
+            F.lit(measure).alias("measure"), F.lit("mann_whitney").alias("test"), "n_a", "n_b",
+            mean_a.alias("mean_a"), mean_b.alias("mean_b"),
             F.col("u").alias("statistic"), F.lit(None).cast("double").alias("df"), "p_value")
         parts += [w, mw]
     out = parts[0]

@@ -55,9 +55,9 @@ def gate_rounds_rank_test(spark: SparkSession, root: str) -> DataFrame:
     players = read_table(spark, root, "game_players")
     mw = E.mann_whitney(players, "sum_gamerounds", "version", GATE_A, GATE_B)
     med = exact_quantiles(players, "sum_gamerounds", [0.5], ["version"], names=["median"])
-    meds = med.agg(F.max(F.when(F.col("version") == GATE_A, F.col("median"))).alias("median_a"),
-                   F.max(F.when(F.col("version") == GATE_B, F.col("median"))).alias("median_b"))
-    return mw.crossJoin(F.broadcast(meds)).select("n_a", "n_b", "median_a", "median_b", "u", "p_value")
+    median_a = med.select(F.max(F.when(F.col("version") == GATE_A, F.col("median")))).scalar()
+    median_b = med.select(F.max(F.when(F.col("version") == GATE_B, F.col("median")))).scalar()
+    return mw.select("n_a", "n_b", median_a.alias("median_a"), median_b.alias("median_b"), "u", "p_value")
 
 
 ROUNDS_IQR_OUTLIERS_SQL = """

@@ -116,12 +116,11 @@ FROM dl GROUP BY 1, 2
 
 def weekday_profile(spark: SparkSession, root: str) -> DataFrame:
     """Mean workouts per calendar day for each weekday, empty days counted,
-    beside the overall daily mean (a one-row broadcast)."""
+    beside the overall daily mean (a scalar subquery)."""
     days = daily_load(read_table(spark, root, "workouts")).cache()
-    overall = days.agg(F.avg("workouts").alias("overall_mean"))
     per = days.groupBy(weekday_monday1("day").cast("int").alias("weekday"), day_name("day").alias("day_name")).agg(
         F.count(F.lit(1)).alias("days"), F.avg("workouts").alias("mean_workouts"))
-    return per.crossJoin(F.broadcast(overall))
+    return per.withColumn("overall_mean", days.select(F.avg("workouts")).scalar())
 
 
 TRAINER_WEEKDAY_MATRIX_SQL = """
