@@ -129,11 +129,14 @@ def alerts_for_new_buckets(new: DataFrame, history: DataFrame, history_days: int
     band of its slot over the ``history_days`` days before the bucket's date,
     from the stored bucket history."""
     new_long = MON.to_long(new).withColumn("__day", F.to_date("bucket_start"))
+    # each stored value serves the ``history_days`` dates after its own, so
+    # the join is an equi-join on (metric, slot, date) and grows linearly
+    # with the history instead of pairing every bucket with every day
     hist_long = MON.to_long(history).select(
-        "metric", "slot", F.col("bucket_start").alias("__hb"), F.col("value").alias("__hv"))
-    joined = new_long.join(hist_long, ["metric", "slot"]).where(
-        (F.col("__hb") >= F.col("__day").cast("timestamp") - F.make_interval(days=F.lit(history_days)))
-        & (F.col("__hb") < F.col("__day").cast("timestamp")))
+        "metric", "slot", F.col("value").alias("__hv"),
+        F.explode(F.sequence(F.date_add(F.to_date("bucket_start"), 1),
+                             F.date_add(F.to_date("bucket_start"), history_days))).alias("__day"))
+    joined = new_long.join(hist_long, ["metric", "slot", "__day"])
     base = joined.groupBy("bucket_start", "metric", "slot", "value").agg(
         F.percentile("__hv", F.array(F.lit(0.1), F.lit(0.5), F.lit(0.9))).alias("q"))
     banded = MON.with_band(base.select("bucket_start", "metric", "slot", "value", F.col("q")[0].alias("lower"),

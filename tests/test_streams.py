@@ -66,3 +66,36 @@ def test_stream_alerts_restart(spark, root):
     b = to_pandas(ST.stream_alerts(spark, root))
     assert len(a) == len(b)
     assert not a.duplicated(["bucket_start", "metric"]).any()
+
+
+
+def test_alerts_for_new_buckets_brute_force(spark, root):
+    """Each new bucket's band comes from the same slot on exactly the eight
+    previous dates; checked against a direct pandas computation."""
+    import numpy as np
+
+    from sparkpulse.operators import monitoring as MON
+    from sparkpulse.sources.tables import read_table
+
+    metrics = MON.bucket_metrics(read_table(spark, root, "feed_actions"),
+                                 read_table(spark, root, "message_actions")).cache()
+    last_day = metrics.agg({"bucket_start": "max"}).collect()[0][0].date()
+    new = metrics.where(metrics.bucket_start >= pd.Timestamp(last_day).to_pydatetime())
+    got = to_pandas(S.alerts_for_new_buckets(new, metrics))
+
+    long = to_pandas(MON.to_long(metrics))
+    long["day"] = pd.to_datetime(long.bucket_start).dt.normalize()
+    today = long[long.day == pd.Timestamp(last_day)]
+    rows = []
+    for r in today.itertuples():
+        hist = long[(long.metric == r.metric) & (long.slot == r.slot) & (long.day >= r.day - pd.Timedelta(days=8))
+                    & (long.day < r.day)].value.dropna()
+        if hist.empty:
+            continue
+        lo, med, hi = np.percentile(hist, [10, 50, 90])
+        k = MON.DEFAULT_K[r.metric]
+        low, high = lo - k * (hi - lo), hi + k * (hi - lo)
+        if r.value is not None and not pd.isna(r.value) and (r.value < low or r.value > high):
+            rows.append((r.bucket_start, r.metric, r.value, med, low, high))
+    expected = pd.DataFrame(rows, columns=["bucket_start", "metric", "value", "median", "band_low", "band_high"])
+    assert_same_rows(got[list(expected.columns)], expected)
