@@ -98,4 +98,5 @@ def test_alerts_for_new_buckets_brute_force(spark, root):
         if r.value is not None and not pd.isna(r.value) and (r.value < low or r.value > high):
             rows.append((r.bucket_start, r.metric, r.value, med, low, high))
     expected = pd.DataFrame(rows, columns=["bucket_start", "metric", "value", "median", "band_low", "band_high"])
+    assert len(expected) > 0
     assert_same_rows(got[list(expected.columns)], expected)
