@@ -39,7 +39,7 @@ def stream_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
 def stream_bucket_metrics(spark: SparkSession, root: str, lateness: str = "1 hour") -> DataFrame:
     """15-minute metrics emitted as buckets close (append mode)."""
     feed, msgs = S.table_glob(root, "feed_actions"), S.table_glob(root, "message_actions")
-    base = S.stream_dirs(spark, "bucket_metrics", feed + msgs)
+    base = S.stream_dirs(spark, "bucket_metrics_by_user", feed + msgs)
     S.run_bucket_metrics(spark, feed, msgs, f"{base}/out", f"{base}/checkpoint", lateness)
     return spark.read.parquet(f"{base}/out").drop("has_feed", "has_msg")
 
@@ -47,7 +47,7 @@ def stream_bucket_metrics(spark: SparkSession, root: str, lateness: str = "1 hou
 def stream_alerts(spark: SparkSession, root: str, lateness: str = "1 hour") -> DataFrame:
     """Alerts of each newly closed bucket against its seasonal band."""
     feed, msgs = S.table_glob(root, "feed_actions"), S.table_glob(root, "message_actions")
-    base = S.stream_dirs(spark, "alerts", feed + msgs)
+    base = S.stream_dirs(spark, "alerts_by_user", feed + msgs)
     outbox = f"{base}/outbox"
     S.run_stream_alerts(spark, feed, msgs, f"{base}/state", f"{base}/checkpoint", outbox, lateness)
     cols = ["bucket_start", "metric", "value", "median", "band_low", "band_high", "deviation_pct", "message"]

@@ -96,17 +96,22 @@ def _message_side(messages: DataFrame, lateness: str) -> DataFrame:
 def bucket_metrics_stream(feed: DataFrame, messages: DataFrame, minutes: int = 15, lateness: str = "1 hour") -> DataFrame:
     """Six metrics per bucket from two event streams, emitted once the
     watermark passes the bucket's end; rows older than the watermark are
-    dropped. The streams are unioned before one aggregation (no
-    stream-stream join); exact distinct users come from per-bucket sets,
-    whose state is bounded by the users of an open bucket."""
+    dropped. The streams are unioned before aggregating (no stream-stream
+    join). Exact distinct users come from two chained aggregations: the
+    first keeps one state row per (bucket, side, user), spread over the
+    state partitions by user, and the second counts those rows per bucket,
+    so no single state row holds the users of a bucket."""
     events = _feed_side(feed, lateness).unionByName(_message_side(messages, lateness))
     is_feed, is_msg = F.col("side") == "feed", F.col("side") == "msg"
-    agg = events.groupBy(F.window("time", f"{minutes} minutes")).agg(
-        F.size(F.collect_set(F.when(is_feed, F.col("user_id")))).cast("long").alias("users_feed"),
+    per_user = events.groupBy(F.window("time", f"{minutes} minutes").alias("w"), "side", "user_id").agg(
         F.count_if(is_feed & (F.col("action") == "like")).alias("likes"),
         F.count_if(is_feed & (F.col("action") == "view")).alias("views"),
-        F.size(F.collect_set(F.when(is_msg, F.col("user_id")))).cast("long").alias("users_msg"),
-        F.count_if(is_msg).alias("msgs"),
+        F.count_if(is_msg).alias("msgs"))
+    agg = per_user.groupBy(F.window("w", f"{minutes} minutes")).agg(
+        F.count_if(is_feed & F.col("user_id").isNotNull()).alias("users_feed"),
+        F.sum("likes").alias("likes"), F.sum("views").alias("views"),
+        F.count_if(is_msg & F.col("user_id").isNotNull()).alias("users_msg"),
+        F.sum("msgs").alias("msgs"),
         F.max(is_feed.cast("int")).alias("__f"), F.max(is_msg.cast("int")).alias("__m"))
     return agg.select(
         F.col("window.start").alias("bucket_start"), slot_label(F.col("window.start")).alias("slot"),
