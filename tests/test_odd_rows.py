@@ -33,3 +33,19 @@ def odd_root():
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_odd_rows_match_sql(spark, odd_root, job, sql):
     assert_same_rows(to_pandas(job(spark, odd_root)), duck(odd_root, sql))
+
+
+def test_odd_rows_stream_buckets_equal_batch(spark, odd_root):
+    """Streaming bucket metrics, counted per user and then per bucket, equal
+    the batch metrics on every closed bucket of tables with repeated rows."""
+    import pandas as pd
+
+    from sparkpulse.plans import alerts, streams
+
+    got = to_pandas(streams.stream_bucket_metrics(spark, odd_root))
+    batch = to_pandas(alerts.bucket_metrics_15min(spark, odd_root))
+    newest = duck(odd_root, """SELECT min(t) AS t FROM (SELECT max(time) AS t FROM feed_actions
+                               UNION ALL SELECT max(time) FROM message_actions)""").t[0]
+    newest = newest.tz_convert("UTC").tz_localize(None) if newest.tzinfo else newest
+    closed = batch[batch.bucket_start + pd.Timedelta(minutes=15) <= newest - pd.Timedelta(hours=1)]
+    assert_same_rows(got, closed)
