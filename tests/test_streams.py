@@ -100,3 +100,35 @@ def test_alerts_for_new_buckets_brute_force(spark, root):
     expected = pd.DataFrame(rows, columns=["bucket_start", "metric", "value", "median", "band_low", "band_high"])
     assert len(expected) > 0
     assert_same_rows(got[list(expected.columns)], expected)
+
+
+def test_stream_buckets_null_users_and_repeats(spark):
+    """Rows without a user count toward likes, views and messages but not
+    toward distinct users; an exact repeat of a row counts once. The events
+    are made up for the test; the noon rows only move the watermark past the
+    ten o'clock bucket."""
+    from pyspark.sql import functions as F
+
+    from sparkpulse.sources.tables import FEED_ACTIONS, MESSAGE_ACTIONS
+
+    base = work_dir(spark, "null_user_buckets", fresh=True)
+    feed_rows = [(1, "like", "10:01"), (1, "view", "10:02"), (2, "view", "10:03"), (2, "view", "10:03"),
+                 (None, "like", "10:04"), (3, "view", "12:00")]
+    msg_rows = [(1, "10:05"), (1, "10:07"), (None, "10:08"), (3, "12:00")]
+    feed = spark.createDataFrame([(u, 7, a, "2024-05-01 " + t) for u, a, t in feed_rows],
+                                 "user_id long, post_id long, action string, t string")
+    feed = feed.select(*[F.to_timestamp("t").alias("time") if f.name == "time" else
+                         (F.col(f.name) if f.name in feed.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                         for f in FEED_ACTIONS.fields])
+    msgs = spark.createDataFrame([(u, "2024-05-01 " + t) for u, t in msg_rows], "user_id long, t string")
+    msgs = msgs.select(*[F.to_timestamp("t").alias("time") if f.name == "time" else
+                         (F.col(f.name) if f.name in msgs.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                         for f in MESSAGE_ACTIONS.fields])
+    feed.coalesce(1).write.parquet(f"{base}/feed")
+    msgs.coalesce(1).write.parquet(f"{base}/msgs")
+    S.run_bucket_metrics(spark, f"{base}/feed", f"{base}/msgs", f"{base}/out", f"{base}/ck")
+    rows = spark.read.parquet(f"{base}/out").collect()
+    assert [r.slot for r in rows] == ["10:00"]
+    r = rows[0]
+    assert (r.users_feed, r.likes, r.views, r.ctr, r.users_msg, r.msgs) == (2, 2, 2, 100.0, 1, 3)
+    assert r.has_feed and r.has_msg
