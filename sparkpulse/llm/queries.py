@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkpulse.llm import line_runs, simhash
+from sparkpulse.llm import decontaminate, line_runs, simhash
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,3 +21,14 @@ def common_line_removal(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.col("line_count").alias("n_lines"), F.col("dropped_lines").alias("n_dropped"),
         F.sha2("text", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages of ten words or more in every document."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return decontaminate.benchmark_overlap(docs, items, window=10).select(
+        "doc_id", F.col("word_count").alias("n_words"), F.col("hit_words").alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"), F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("hit_words") > 0).alias("contaminated"),
+    )
