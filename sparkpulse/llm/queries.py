@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkpulse.llm import decontaminate, line_runs, simhash
+from sparkpulse.llm import decontaminate, line_runs, repeated_spans, simhash
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,3 +32,12 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"), F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("hit_words") > 0).alias("contaminated"),
     )
+
+
+def repeated_span_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document after losing the spans of 50 words that an earlier document holds."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    return repeated_spans.drop_repeated_spans(docs, window=50).select(
+        "doc_id", F.col("word_count").alias("n_words"), F.col("removed_words").alias("n_removed"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )

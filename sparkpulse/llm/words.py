@@ -117,6 +117,12 @@ def run_hashes(words: Words, size: int, base: int = RUN_BASES[0]) -> tuple[np.nd
     return scrambled(_run_sums(words.hash, starts, starts + size, base) + np.uint64(size)), whole
 
 
+def text_hashes(words: Words, base: int = RUN_BASES[0]) -> np.ndarray:
+    """Hash of the whole word sequence of each text."""
+    ends = np.cumsum(words.counts)
+    return scrambled(_run_sums(words.hash, ends - words.counts, ends, base) + words.counts.astype(np.uint64))
+
+
 def sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
     """``pick`` (np.minimum or np.maximum) over each ``width`` neighbouring values."""
     out, covered = values, 1
