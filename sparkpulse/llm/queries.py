@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkpulse.llm import decontaminate, line_runs, repeated_spans, simhash
+from sparkpulse.llm import decontaminate, lattice_score, line_runs, repeated_spans, simhash
+
+
+def _fold(parts: int) -> Column:
+    """A fixed split of the documents into equal parts by their id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,3 +48,13 @@ def repeated_span_removal(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.col("word_count").alias("n_words"), F.col("removed_words").alias("n_removed"),
         F.sha2("text", 256).alias("kept_sha256"),
     )
+
+
+def language_model_scores(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Log-probability of every document under models learned from six sevenths of them."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", (_fold(7) != 2).alias("training"))
+    model = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return lattice_score.score_documents(docs, model).select(
+        "doc_id", F.coalesce(_fold(7) == 2, F.lit(False)).alias("held_out"), F.col("tokens").alias("n_tokens"),
+        F.col("known_tokens").alias("n_known"), "train_tokens", "base_score", "score",
+    )
