@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkpulse.llm import decontaminate, lattice_score, line_runs, repeated_spans, simhash
+from sparkpulse.llm import decontaminate, language_spans, lattice_score, line_runs, repeated_spans, simhash
 
 
 def _fold(parts: int) -> Column:
@@ -58,3 +58,11 @@ def language_model_scores(spark: SparkSession, folder: str, tokenizer_folder: st
         "doc_id", F.coalesce(_fold(7) == 2, F.lit(False)).alias("held_out"), F.col("tokens").alias("n_tokens"),
         F.col("known_tokens").alias("n_known"), "train_tokens", "base_score", "score",
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    model = language_spans.learn_languages(docs.where(_fold(5) != 0).select("text", "lang"))
+    found = language_spans.identify_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "lang_pred", "score", "spans")
