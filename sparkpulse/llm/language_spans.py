@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sparkpulse.llm.words import SPACED_WORD, blocks, text_bytes
 
@@ -150,24 +151,27 @@ def _spans(label: np.ndarray, languages: list[str]) -> list[dict]:
     return [{"start": a, "end": b, "lang": languages[label[a]]} for a, b in zip(starts, ends)] if len(label) else []
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 12.0) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, penalty: float = 12.0, keep: tuple[str, ...] = ("doc_id",)
+) -> DataFrame:
     """The language of every text and of its spans.
 
-    Only ``text`` is looked at; ``doc_id`` is passed on. Returns ``doc_id``,
-    ``lang_pred``, ``score`` and ``spans`` (first word, word after the last,
-    language). ``lang_pred`` is the language of most words with letters, the
+    Only ``text`` is looked at; the columns in ``keep`` are passed on. Returns
+    them with ``lang_pred``, ``score`` and ``spans`` (first word, word after
+    the last, language), which replace columns of the same names. ``lang_pred`` is the language of most words with letters, the
     first by name in a tie, and ``score`` is its share of them. A text that is
     null or has no letter is ``und`` with score 0, and so is every text if the
     model has learned no language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    kept = [c for c in keep if c not in ("lang_pred", "score", "spans")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         size = len(known.languages)
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())]))
         for batch in batches:
-            content = text_bytes(batch.column(1))
+            content = text_bytes(batch.column("text"))
             for a, b in blocks(content):
                 names, shares, spans = [], [], []
                 counts = np.zeros(b - a, np.int64)
@@ -185,10 +189,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 1
                     shares.append(float(votes.max() / votes.sum()))
                     spans.append(_spans(label, known.languages))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), pa.array(names, pa.string()), pa.array(shares, pa.float64()), pa.array(spans, kind)],
-                    ["doc_id", "lang_pred", "score", "spans"],
+                    [*(batch.column(c).slice(a, b - a) for c in kept), pa.array(names, pa.string()),
+                     pa.array(shares, pa.float64()), pa.array(spans, kind)],
+                    [*kept, "lang_pred", "score", "spans"],
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, lang_pred string, score double, spans array<struct<start:int,end:int,lang:string>>"
-    )
+    added = StructType.fromDDL("lang_pred string, score double, spans array<struct<start:int,end:int,lang:string>>")
+    schema = StructType([*docs.select(*kept).schema, *added])
+    return docs.select(*dict.fromkeys([*kept, "text"])).mapInArrow(run, schema)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkpulse.llm import decontaminate, language_spans, lattice_score, line_runs, repeated_spans, simhash
+from sparkpulse.llm import decontaminate, language_spans, lattice_score, line_runs, repeated_spans, simhash, source_mix
 
 
 def _fold(parts: int) -> Column:
@@ -66,3 +66,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_spans.learn_languages(docs.where(_fold(5) != 0).select("text", "lang"))
     found = language_spans.identify_languages(docs.select("doc_id", "text"), model)
     return found.select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "lang_pred", "score", "spans")
+
+
+def source_mix_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that a mix with source weights 5, 2 and 1 takes from every document."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return source_mix.mix_sources(docs, weights=(5, 2, 1), share=1.5, epochs=2).drop("text_hash")
