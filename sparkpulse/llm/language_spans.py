@@ -24,6 +24,8 @@ UNKNOWN = "und"
 _ASCII_LETTERS = re.compile(rb"[A-Za-z]")
 SLOTS = 1 << 16
 SMOOTHING = 0.5
+# Texts that take their steps together; larger blocks need fewer steps in all.
+BLOCK_BYTES = 1 << 20
 # A script belongs to a language if this share of its training words is written in it.
 SCRIPT_SHARE = 0.01
 
@@ -172,7 +174,7 @@ def identify_languages(
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())]))
         for batch in batches:
             content = text_bytes(batch.column("text"))
-            for a, b in blocks(content):
+            for a, b in blocks(content, BLOCK_BYTES):
                 names, shares, spans = [], [], []
                 counts = np.zeros(b - a, np.int64)
                 if size:

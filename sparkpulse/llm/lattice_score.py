@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from math import exp, inf, log, log10
+from math import exp, log, log10
 
 import pyarrow as pa
 import sentencepiece
@@ -26,28 +26,40 @@ END = "\n"  # the token after a document's last word; no word holds it
 WORD_START = "▁"
 # A word is frequent if it is at least this share of all tokens, so at most this many are.
 FREQUENT = 1 << 17
-KEY = ["_row", "_text"]
 
 
-def word_probability(word: str, scores: dict[str, float], longest: int, bytes_of: dict[int, float]) -> float:
+def with_prefixes(pieces: dict[str, float]) -> dict[str, float | None]:
+    """``pieces`` and all their prefixes; a prefix that is no piece has no score."""
+    table: dict[str, float | None] = {piece[:n]: None for piece in pieces for n in range(1, len(piece))}
+    return table | pieces
+
+
+def word_probability(word: str, pieces: dict[str, float | None], bytes_of: dict[int, float]) -> float:
     """Natural log of the summed probability of all segmentations of ``word``.
 
-    A character that is no piece itself is spelled with the byte pieces.
+    ``pieces`` comes from ``with_prefixes``. A character that is no piece
+    itself is spelled with the byte pieces.
     """
     marked = WORD_START + word
-    reach = [0.0]
-    for end in range(1, len(marked) + 1):
-        terms = []
-        for start in range(max(0, end - longest), end):
-            score = scores.get(marked[start:end])
-            if score is not None:
-                terms.append(reach[start] + score)
-        last = marked[end - 1]
-        if last not in scores:
-            terms.append(reach[end - 1] + sum(bytes_of[b] for b in last.encode("utf-8", "replace")))
-        top = max(terms)
-        reach.append(top + log(sum(exp(t - top) for t in terms)) if len(terms) > 1 else top)
-    return reach[-1]
+    size, find = len(marked), pieces.get
+    arriving: list[list[float]] = [[] for _ in range(size + 1)]
+    arriving[0].append(0.0)
+    for start, terms in enumerate(arriving):
+        reach = terms[0]
+        if len(terms) > 1:
+            top = max(terms)
+            reach = top + log(sum([exp(t - top) for t in terms]))
+        if start == size:
+            return reach
+        letter = marked[start]
+        if find(letter) is None:
+            arriving[start + 1].append(reach + sum(bytes_of[b] for b in letter.encode("utf-8", "replace")))
+        for end in range(start + 1, size + 1):
+            score = find(marked[start:end], 0)
+            if score:
+                arriving[end].append(reach + score)
+            elif score == 0:
+                break
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
@@ -56,7 +68,7 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: tuple[Counter, Counter] = (Counter(), Counter())
-            for text, training in zip(text_bytes(batch.column(2)), batch.column(3).to_pylist()):
+            for text, training in zip(text_bytes(batch.column(1)), batch.column(2).to_pylist()):
                 tally = seen[bool(training)]
                 tally.update(text.lower().split())
                 tally[END.encode()] += 1
@@ -110,14 +122,13 @@ def _piece_scores(words: DataFrame, model: bytes) -> tuple[dict[str, float], dic
 
 def _scored_words(words: DataFrame, scores: dict[str, float], bytes_of: dict[int, float]) -> DataFrame:
     """Adds ``score``, the log10 probability of each word."""
-    longest = max(map(len, scores))
-    shared = words.sparkSession.sparkContext.broadcast((scores, bytes_of))
+    shared = words.sparkSession.sparkContext.broadcast((with_prefixes(scores), bytes_of))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, spelled = shared.value
         for batch in batches:
             found = [
-                (pieces[END] if word == END else word_probability(word, pieces, longest, spelled)) / log(10)
+                (pieces[END] if word == END else word_probability(word, pieces, spelled)) / log(10)
                 for word in batch.column(0).to_pylist()
             ]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], [*batch.schema.names, "score"])
@@ -131,29 +142,33 @@ def _looked_up(docs: DataFrame, frequent: dict[bytes, tuple[int, float, float]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
-        rest = pa.list_(pa.struct([("word", pa.string()), ("n", pa.int64())]))
         for batch in batches:
-            rows = []
-            for text in text_bytes(batch.column(2)):
+            sums, words_left, counts_left, offsets = [], [], [], [0]
+            for text in text_bytes(batch.column(1)):
                 words = text.lower().split()
-                known, base, score, others = 0, 0.0, 0.0, []
-                for word, n in Counter([*words, END.encode()]).items():
+                words.append(END.encode())
+                known, base, score = 0, 0.0, 0.0
+                for word, n in Counter(words).items():
                     entry = table.get(word)
                     if entry is None:
-                        others.append({"word": word.decode("utf-8", "replace"), "n": n})
+                        words_left.append(word)
+                        counts_left.append(n)
                     else:
                         known += n * entry[0]
                         base += n * entry[1]
                         score += n * entry[2]
-                rows.append((len(words) + 1, known, base, score, others))
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.float64(), pa.float64(), rest))]
-            if rows:
+                sums.append((len(words), known, base, score))
+                offsets.append(len(words_left))
+            if sums:
+                others = pa.StructArray.from_arrays([pa.array(words_left, pa.binary()).cast(pa.string()), pa.array(counts_left, pa.int32())], ["word", "n"])
+                columns = [pa.array(c, t) for c, t in zip(zip(*sums), (pa.int64(), pa.int64(), pa.float64(), pa.float64()))]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(1), *columns], [*KEY, "tokens", "known", "base", "score", "others"]
+                    [batch.column(0), *columns, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), others)],
+                    ["doc_id", "tokens", "known", "base", "score", "others"],
                 )
 
-    return docs.select(*KEY, "text").mapInArrow(
-        run, "_row long, _text long, tokens long, known long, base double, score double, others array<struct<word:string,n:long>>"
+    return docs.select("doc_id", "text").mapInArrow(
+        run, "doc_id long, tokens long, known long, base double, score double, others array<struct<word:string,n:int>>"
     )
 
 
@@ -173,8 +188,7 @@ def score_documents(docs: DataFrame, tokenizer_file: str, training: str = "train
     with open(tokenizer_file, "rb") as file:
         model = file.read()
     keyed = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("_row"), F.xxhash64("text").alias("_text"), "text",
-        F.coalesce(F.col(training), F.lit(False)).alias("training"),
+        F.col("doc_id").cast("long"), "text", F.coalesce(F.col(training), F.lit(False)).alias("training"),
     )
     counts = staged(_word_counts(keyed), "word-counts")
     sums = counts.agg(F.sum("total").alias("total"), F.sum("trained").alias("trained"), F.count_if(F.col("trained") > 0).alias("distinct")).first()
@@ -186,15 +200,16 @@ def score_documents(docs: DataFrame, tokenizer_file: str, training: str = "train
         for r in words.where(F.col("total") * FREQUENT >= (sums.total or 0)).collect()
     }
 
-    found = staged(_looked_up(keyed, frequent), "looked-up")
+    # The row number is written with the row, so it stays the same for every later reader.
+    found = staged(_looked_up(keyed, frequent).withColumn("row", F.monotonically_increasing_id()), "looked-up")
     rest = (
-        found.dropDuplicates(KEY).select(*KEY, F.inline("others")).join(words, "word").groupBy(KEY)
+        found.select("row", F.inline("others")).join(words.drop("total"), "word").groupBy("row")
         .agg(F.sum(F.when(F.col("trained") > 0, F.col("n")).otherwise(0)).alias("_known"),
              F.sum(F.col("n") * F.log10(F.col("trained") + 1)).alias("_base"), F.sum(F.col("n") * F.col("score")).alias("_score"))
     )
     plus = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
-    return found.drop("others").join(rest, KEY, "left").select(
-        F.expr("nullif(_row, -1)").alias("doc_id"), "tokens", plus("known", "_known").alias("known_tokens"),
+    return found.drop("others").join(rest, "row", "left").select(
+        "doc_id", "tokens", plus("known", "_known").alias("known_tokens"),
         F.lit(trained).cast("long").alias("train_tokens"),
         (plus("base", "_base") - F.col("tokens") * F.lit(norm)).alias("base_score"), plus("score", "_score").alias("score"),
     )

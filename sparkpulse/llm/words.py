@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text handled at a time; a longer text is a block of its own.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _CODES = np.arange(256)
 # Words end at ASCII white space only.
@@ -76,11 +76,11 @@ def _run_sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: in
     return (sums[ends] - sums[starts]) * down[starts]
 
 
-def blocks(texts: list[bytes]) -> Iterator[tuple[int, int]]:
-    """Ranges of ``texts`` of about ``BLOCK_BYTES`` each."""
+def blocks(texts: list[bytes], block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of ``texts`` of about ``block_bytes`` each."""
     first = size = 0
     for i, text in enumerate(texts):
-        if size and size + len(text) > BLOCK_BYTES:
+        if size and size + len(text) > block_bytes:
             yield first, i
             first, size = i, 0
         size += len(text) + 1
