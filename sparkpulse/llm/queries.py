@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkpulse.llm import decontaminate, language_spans, lattice_score, line_runs, repeated_spans, simhash, source_mix
+from sparkpulse.llm import decontaminate, language_spans, lattice_score, line_runs, personal_data, quality_outliers, repeated_spans, simhash, source_mix
 
 
 def _fold(parts: int) -> Column:
@@ -72,3 +72,29 @@ def source_mix_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a mix with source weights 5, 2 and 1 takes from every document."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     return source_mix.mix_sources(docs, weights=(5, 2, 1), share=1.5, epochs=2).drop("text_hash")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality statistics of every document and whether it is kept."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return quality_outliers.judge_quality(docs).select(
+        "doc_id", F.col("words").alias("n_words"), "word_chars", F.col("symbols").alias("n_symbols"),
+        F.col("duplicate_lines").alias("n_dup_lines"), F.col("repeated_words").alias("n_repeat_words"),
+        "base_failed", "kept", "distance",
+    )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mail and network addresses, card and phone numbers in every document."""
+    found = personal_data.find_personal_data(spark.read.parquet(f"{folder}/documents.parquet"))
+
+    def written(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *[count(kind) for kind in personal_data.KINDS], F.sha2(written("base"), 256).alias("base_sha256"),
+        written("spans").alias("spans"),
+    )
