@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkpulse.llm.rows import KEY, packed
 from sparkpulse.llm.staging import staged
 from sparkpulse.llm.words import ALNUM_WORD, blocks, hashed_words, text_bytes, winnowed
 
@@ -144,5 +145,4 @@ def clean_documents(docs: DataFrame, items: DataFrame, window: int = 10) -> Data
     hit = benchmark_overlap(docs, items, window).where("hit_words > 0").select(
         F.coalesce("doc_id", F.lit(-1)).alias("_row"), F.col("text_hash").alias("_text")
     )
-    keyed = docs.withColumn("_row", F.coalesce(F.col("doc_id").cast("long"), F.lit(-1))).withColumn("_text", F.xxhash64("text"))
-    return keyed.join(hit, ["_row", "_text"], "left_anti").select(docs.columns)
+    return packed(docs).join(hit, KEY, "left_anti").select("doc.*")

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkpulse.llm.rows import KEY, key_columns, packed
 from sparkpulse.llm.staging import staged
 from sparkpulse.llm.words import text_bytes
 
@@ -83,36 +84,35 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, batches: int = 4) ->
     The table is counted in ``batches`` batches, the way a growing corpus
     would arrive.
     """
-    row = [F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("_row"), F.xxhash64("text").alias("_text")]
     keys = staged(
-        docs.select(*row, line_keys(F.col("text")).alias("keys"))
-        .withColumn("batch", F.pmod(F.xxhash64("_row", "_text"), F.lit(batches))),
+        docs.select(*key_columns(), line_keys(F.col("text")).alias("keys"))
+        .withColumn("batch", F.pmod(F.xxhash64(*KEY), F.lit(batches))),
         "line-keys",
     )
     runs = LineRuns(min_docs)
     for batch in range(batches):
         runs.add(keys.where(F.col("batch") == batch).select(F.explode(F.array_distinct("keys")).alias("key")).where("key is not null"))
     dropped = (
-        keys.dropDuplicates(["_row", "_text"]).select("_row", "_text", F.posexplode("keys").alias("line", "key"))
-        .join(runs.common(), "key").groupBy("_row", "_text").agg(F.collect_list("line").alias("_lines"))
+        keys.dropDuplicates(KEY).select(*KEY, F.posexplode("keys").alias("line", "key"))
+        .join(runs.common(), "key").groupBy(KEY).agg(F.collect_list("line").alias("_lines"))
     )
 
     names = [c for c in docs.columns if c not in ("line_count", "dropped_lines")]
-    wide = docs.select(*names, *row).join(dropped, ["_row", "_text"], "left").select(*names, "_lines")
+    wide = packed(docs, names).join(dropped, KEY, "left").select("doc", "_lines")
     at = names.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            columns = batch.column(0).flatten()
             texts, counts, lost = [], [], []
-            for text, gone in zip(text_bytes(batch.column(at)), batch.column(len(names)).to_pylist()):
+            for text, gone in zip(text_bytes(columns[at]), batch.column(1).to_pylist()):
                 lines, gone = text.split(b"\n"), set(gone or ())
                 counts.append(len(lines))
                 lost.append(len(gone))
                 texts.append(b"\n".join(x for i, x in enumerate(lines) if i not in gone) if gone else text)
-            columns = [batch.column(i) for i in range(len(names))]
             columns[at] = pa.array(texts, pa.binary()).cast(pa.string())
             columns += [pa.array(counts, pa.int64()), pa.array(lost, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, [*names, "line_count", "dropped_lines"])
 
-    schema = wide.drop("_lines").schema.add("line_count", "long").add("dropped_lines", "long")
+    schema = wide.select("doc.*").schema.add("line_count", "long").add("dropped_lines", "long")
     return wide.mapInArrow(run, schema)

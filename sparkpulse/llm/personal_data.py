@@ -36,7 +36,7 @@ LOOSE = {
 }
 # What a text must hold for either pattern of a kind to match.
 HINT = {"email": "@", "ip": r"[0-9][.,:][0-9]", "card": r"[0-9][\x20./-]?[0-9]", "phone": r"[0-9][\x20()./-]{0,2}[0-9]"}
-OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 CONTEXT = 16  # characters before and after a candidate that its features see
 
 

@@ -80,29 +80,30 @@ def _features() -> list[Column]:
     return [value.alias(name) for name, value in zip(FEATURES, values)]
 
 
-def _triangle(entry) -> list[Column]:
-    """Cholesky factor of a covariance matrix; ``entry(i, j)`` is its column for j <= i."""
-    factor: dict[tuple[int, int], Column] = {}
-    for i in range(len(FEATURES)):
+def _with_spread(moments: DataFrame, floors: list[float]) -> DataFrame:
+    """Replaces the covariances ``c0_0``, ``c1_0``, ... by their Cholesky factor ``spread``, row by row.
+
+    Each entry is a column of its own, so that later ones refer to it.
+    """
+    names = [f"c{i}_{j}" for i in range(len(floors)) for j in range(i + 1)]
+    for i, floor in enumerate(floors):
         for j in range(i + 1):
-            rest = entry(i, j)
-            for k in range(j):
-                rest = rest - factor[i, k] * factor[j, k]
-            factor[i, j] = F.sqrt(F.greatest(rest, F.lit(1e-9))) if i == j else rest / factor[j, j]
-    return list(factor.values())
+            rest = sum((-F.col(f"c{i}_{k}") * F.col(f"c{j}_{k}") for k in range(j)), F.col(f"c{i}_{j}"))
+            moments = moments.withColumn(
+                f"c{i}_{j}", F.sqrt(F.greatest(rest + floor**2, F.lit(1e-9))) if i == j else rest / F.col(f"c{j}_{j}")
+            )
+    return moments.select("group", "center", F.array(*names).alias("spread"))
 
 
-def _distance() -> Column:
-    """Squared Mahalanobis distance of a row from ``center`` under the factor ``spread``."""
-    solved: list[Column] = []
-    at = 0
+def _with_distance(rows: DataFrame) -> DataFrame:
+    """Adds the squared Mahalanobis distance from ``center`` under the factor ``spread``."""
+    solved, at = [], 0
     for i, name in enumerate(FEATURES):
-        rest = F.col(name) - F.col("center")[i]
-        for j in range(i):
-            rest = rest - F.col("spread")[at + j] * solved[j]
-        solved.append(rest / F.col("spread")[at + i])
+        rest = sum((-F.col("spread")[at + j] * F.col(z) for j, z in enumerate(solved)), F.col(name) - F.col("center")[i])
+        rows = rows.withColumn(f"z{i}", rest / F.col("spread")[at + i])
+        solved.append(f"z{i}")
         at += i + 1
-    return sum((x * x for x in solved[1:]), solved[0] * solved[0])
+    return rows.withColumn("distance", sum((F.col(z) * F.col(z) for z in solved), F.lit(0.0))).drop(*solved)
 
 
 def outlier_distances(stats: DataFrame) -> DataFrame:
@@ -130,16 +131,15 @@ def outlier_distances(stats: DataFrame) -> DataFrame:
     )
     for _ in range(STEPS):
         estimate = staged(estimate, "estimate")
-        near = rows.join(estimate, "group").withColumn("distance", _distance())
+        near = _with_distance(rows.join(estimate, "group"))
         limits = staged(near.groupBy("group").agg(F.percentile_approx("distance", CORE).alias("limit")), "limits")
         core = near.join(limits, "group").where("distance <= limit")
         moments = core.groupBy("group").agg(
             F.array(*[F.avg(n) for n in names]).alias("center"),
             *[F.covar_pop(a, names[j]).alias(f"c{i}_{j}") for i, a in enumerate(names) for j in range(i + 1)],
         )
-        entry = lambda i, j: F.col(f"c{i}_{j}") + F.lit(floors[i] ** 2 if i == j else 0.0)
-        estimate = moments.select("group", "center", F.array(*_triangle(entry)).alias("spread"))
-    measured = rows.join(staged(estimate, "estimate"), "group").withColumn("distance", _distance())
+        estimate = _with_spread(moments, floors)
+    measured = _with_distance(rows.join(staged(estimate, "estimate"), "group"))
     scale = staged(measured.groupBy("group").agg(F.percentile_approx("distance", 0.5).alias("half")), "scale")
     return measured.join(scale, "group").withColumn(
         "distance", F.col("distance") / F.greatest(F.lit(1.0), F.col("half") / CHI_SQUARE_MEDIAN)

@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkpulse.llm.rows import KEY, key_columns, packed
 from sparkpulse.llm.staging import staged
 from sparkpulse.llm.words import (RUN_BASES, SPACED_WORD, blocks, hashed_words, run_hashes, sliding, text_bytes,
                                   text_hashes, winnowed)
 
-KEY = ["_row", "_text"]
 LAST_ID = (1 << 63) - 1
 # A k-mer takes this share of a window; the rest is the room in which one is kept.
 KMER_SHARE = 0.4
@@ -90,8 +90,7 @@ def drop_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     kmer = max(1, int(window * KMER_SHARE))
     room = window - kmer + 1
-    row = [F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("_row"), F.xxhash64("text").alias("_text")]
-    texts = docs.select(*row, "text")
+    texts = docs.select(*key_columns(LAST_ID), "text")
     edges = staged(_edges(texts, kmer, room), "edges")
 
     # A copy of a whole earlier document goes at once; its first copy stands for it from here on.
@@ -115,19 +114,20 @@ def drop_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     )
     repeated = windows.join(sources, ["hash", "hash2"]).where("source < _row").groupBy(KEY).agg(F.collect_set("start").alias("_starts"))
     gone = repeated.union(copies.withColumn("_starts", F.array(F.lit(-1))))
-    return _without(docs, row, gone, window)
+    return _without(docs, gone, window)
 
 
-def _without(docs: DataFrame, row: list, gone: DataFrame, window: int) -> DataFrame:
+def _without(docs: DataFrame, gone: DataFrame, window: int) -> DataFrame:
     """Drops the windows that start at ``_starts``; -1 stands for all words."""
     names = [c for c in docs.columns if c not in ("word_count", "removed_words")]
     at = names.index("text")
-    wide = docs.select(*names, *row).join(gone, KEY, "left").select(*names, "_starts")
+    wide = packed(docs, names, LAST_ID).join(gone, KEY, "left").select("doc", "_starts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            columns = batch.column(0).flatten()
             texts, counts, removed = [], [], []
-            for text, starts in zip(text_bytes(batch.column(at)), batch.column(len(names))):
+            for text, starts in zip(text_bytes(columns[at]), batch.column(1)):
                 words = text.split()
                 counts.append(len(words))
                 if starts.is_valid:
@@ -141,10 +141,9 @@ def _without(docs: DataFrame, row: list, gone: DataFrame, window: int) -> DataFr
                     words = [w for w, c in zip(words, np.cumsum(cover).tolist()) if not c]
                 removed.append(counts[-1] - len(words))
                 texts.append(b" ".join(words))
-            columns = [batch.column(i) for i in range(len(names))]
             columns[at] = pa.array(texts, pa.binary()).cast(pa.string())
             columns += [pa.array(counts, pa.int64()), pa.array(removed, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, [*names, "word_count", "removed_words"])
 
-    schema = wide.drop("_starts").schema.add("word_count", "long").add("removed_words", "long")
+    schema = wide.select("doc.*").schema.add("word_count", "long").add("removed_words", "long")
     return wide.mapInArrow(run, schema)

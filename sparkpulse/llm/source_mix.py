@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkpulse.llm.rows import KEY, packed
 from sparkpulse.llm.staging import staged
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -98,8 +99,6 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mix itself: every taken document once per ``epoch``, counted from 1."""
     chosen = mix_sources(docs, **settings).where("taken > 0").select(
         F.coalesce("doc_id", F.lit(-1)).alias("_row"), F.col("text_hash").alias("_text"), (F.col("taken") / F.col("size")).cast("int").alias("_rounds")
-    ).groupBy("_row", "_text").agg(F.max("_rounds").alias("_rounds"))
-    keyed = docs.withColumn("_row", F.coalesce(F.col("doc_id").cast("long"), F.lit(-1))).withColumn("_text", F.xxhash64("text"))
-    return keyed.join(chosen, ["_row", "_text"]).select(
-        *[c for c in docs.columns if c != "epoch"], F.explode(F.sequence(F.lit(1), F.col("_rounds"))).alias("epoch")
-    )
+    ).groupBy(KEY).agg(F.max("_rounds").alias("_rounds"))
+    names = [c for c in docs.columns if c != "epoch"]
+    return packed(docs, names).join(chosen, KEY).select("doc.*", F.explode(F.sequence(F.lit(1), F.col("_rounds"))).alias("epoch"))
