@@ -1,96 +1,3 @@
-import datetime
-import math
-import os
-import tempfile
+from library_fixtures import root, spark
 
-import duckdb
-import pandas as pd
-import pytest
-from pyspark.sql import SparkSession
-
-from sparkpulse.session import SESSION_DEFAULTS
-
-TABLES = [
-    "feed_actions", "message_actions", "invoice_lines", "experiment_users", "game_players",
-    "gym_clients", "workouts", "car_listings", "api_responses", "web_pages", "sms_messages",
-    "word_forms",
-]
-
-
-def data_root(sf: str = "sf0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
-
-@pytest.fixture(scope="session")
-def spark():
-    builder = SparkSession.builder.master("local[*]").config("spark.sql.shuffle.partitions", "8")
-    for key, value in SESSION_DEFAULTS.items():
-        builder = builder.config(key, value)
-    builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    session = builder.getOrCreate()
-    yield session
-
-
-@pytest.fixture(scope="session")
-def root():
-    return data_root("sf0.01")
-
-
-def duck(root: str, sql: str) -> pd.DataFrame:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
-
-
-def _norm(v):
-    if v is None or v is pd.NA or v is pd.NaT:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
-    if hasattr(v, "tolist"):
-        v = v.tolist()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_pydatetime()
-    if isinstance(v, datetime.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, datetime.date):
-        return datetime.datetime(v.year, v.month, v.day)
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        return _norm(v.item())
-    return v
-
-
-def rows_of(pdf: pd.DataFrame, columns) -> list:
-    out = []
-    for rec in pdf[list(columns)].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
-
-
-def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-6):
-    cols = list(expected.columns)
-    assert list(actual.columns) == cols, (list(actual.columns), cols)
-    a, e = rows_of(actual, cols), rows_of(expected, cols)
-    assert len(a) == len(e), (len(a), len(e))
-    for ra, re_ in zip(a, e):
-        for x, y in zip(ra, re_):
-            if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-6), (ra, re_)
-            else:
-                assert x == y, (ra, re_)
-
-
-def to_pandas(df) -> pd.DataFrame:
-    return df.toPandas()
+__all__ = ["root", "spark"]

@@ -2,7 +2,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_same_rows, duck, to_pandas
+from table_checks import assert_same_rows, duck, to_pandas
 from sparkpulse.operators import monitoring as MON
 from sparkpulse.plans import alerts as A
 

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from conftest import assert_same_rows, duck, to_pandas
+from table_checks import assert_same_rows, duck, to_pandas
 from sparkpulse.plans import cars as C
 
 CASES = [

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from conftest import assert_same_rows, duck, to_pandas
+from table_checks import assert_same_rows, duck, to_pandas
 from sparkpulse.operators.pareto import abc_classify
 from sparkpulse.plans import abc as B
 from sparkpulse.plans import games as G

@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import TABLES, assert_same_rows, duck, to_pandas
+from table_checks import TABLES, assert_same_rows, duck, to_pandas
 from sparkpulse.plans import gym as G
 from sparkpulse.plans import ingest as I
 from sparkpulse.plans import profile as P

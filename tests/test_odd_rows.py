@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, duck, to_pandas
+from table_checks import assert_same_rows, duck, to_pandas
 from sparkpulse.plans import abc, cars, ctr_tests, feed_reports, games, gym, ingest
 
 CASES = [

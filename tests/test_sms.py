@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck, to_pandas
+from table_checks import duck, to_pandas
 from sparkpulse.functions.text import tokenize
 from sparkpulse.operators.text import tfidf
 from sparkpulse.plans import sms as S

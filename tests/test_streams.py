@@ -3,7 +3,7 @@ import os
 import pandas as pd
 import pyarrow.parquet as pq
 
-from conftest import assert_same_rows, duck, to_pandas
+from table_checks import assert_same_rows, duck, to_pandas
 from sparkpulse.plans import alerts as A
 from sparkpulse.plans import ingest as I
 from sparkpulse.plans import streams as ST

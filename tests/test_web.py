@@ -5,7 +5,7 @@ from urllib.parse import urljoin, urlparse
 import pandas as pd
 import pytest
 
-from conftest import duck, to_pandas
+from table_checks import duck, to_pandas
 from sparkpulse.operators.html import article_fields, listing_cards
 from sparkpulse.plans import web as W
 
