@@ -45,7 +45,8 @@ def welch_from_moments(n_a, n_b, m_a, m_b, v_a, v_b) -> tuple[Column, Column]:
 def welch_ttest(df: DataFrame, value: str, group: str, a, b, by: Sequence[str] = ()) -> DataFrame:
     """Two-sided Welch test of the mean of ``value`` between groups ``a`` and
     ``b``: n, mean per arm, t, df and p per segment, in one pass."""
-    df, keys = _global_key(df.where(F.col(value).isNotNull()), by)
+    # without ``by`` this is a global aggregate, which has a row for empty input too
+    df, keys = df.where(F.col(value).isNotNull()), list(by)
     x = F.col(value).cast("double")
     in_a, in_b = F.col(group) == F.lit(a), F.col(group) == F.lit(b)
     mom = df.groupBy(*keys).agg(
@@ -56,8 +57,7 @@ def welch_ttest(df: DataFrame, value: str, group: str, a, b, by: Sequence[str] =
     t, dof = welch_from_moments(F.col("n_a"), F.col("n_b"), F.col("mean_a"), F.col("mean_b"),
                                    F.col("var_a"), F.col("var_b"))
     out = mom.select(*keys, "n_a", "n_b", "mean_a", "mean_b", t.alias("t_stat"), dof.alias("df"))
-    out = out.withColumn("p_value", D.t_two_sided_p(F.col("t_stat"), F.col("df")))
-    return _finish(out, by)
+    return out.withColumn("p_value", D.t_two_sided_p(F.col("t_stat"), F.col("df")))
 
 
 def one_sample_ttest(df: DataFrame, value: str, mu, alternative: str = "two-sided", by: Sequence[str] = ()) -> DataFrame:

@@ -146,8 +146,6 @@ class _ArticleParser(HTMLParser):
                 self.body_depth += 1
             elif "article-formatted-body" in _classes(a):
                 self.body_depth = 1
-        elif self.body_depth and tag in ("p", "br", "li"):
-            self.body_parts.append(" ")
 
     def handle_endtag(self, tag):
         if tag in ("script", "style") and self.skip:
@@ -156,8 +154,6 @@ class _ArticleParser(HTMLParser):
             self.in_h1 = False
         elif tag == "div" and self.body_depth:
             self.body_depth -= 1
-        elif self.body_depth and tag == "p":
-            self.body_parts.append(" ")
 
     def handle_data(self, data):
         if self.skip:

@@ -364,10 +364,13 @@ def nearest_center(centers: Sequence[Sequence[float]], features: Sequence[str])
     return best_i, best_d
 
 
-def lloyd_polish(df: DataFrame, features: Sequence[str], centers: list, max_rounds: int = 20) -> list:
+def lloyd_polish(df: DataFrame, features: Sequence[str], centers: list) -> list:
     """Lloyd steps in Spark from the given centres until the centres stop
-    moving, so each final centre is the mean of the rows nearest to it."""
-    for _ in range(max_rounds):
+    moving, so each final centre is the mean of the rows nearest to it. Every step
+    lowers the squared distances, so the steps end; centres that come back
+    after moving on would mean that rounding keeps them from settling."""
+    seen = set()
+    while True:
         idx, _ = nearest_center(centers, features)
         means = df.groupBy(idx.alias("c")).agg(*[F.avg(c).alias(c) for c in features]).collect()
         new = [list(c) for c in centers]
@@ -375,8 +378,10 @@ def lloyd_polish(df: DataFrame, features: Sequence[str], centers: list, max_roun
             new[r["c"]] = [float(r[c]) for c in features]
         if np.allclose(np.array(new), np.array(centers), rtol=1e-12, atol=0):
             return new
+        if str(new) in seen:
+            raise ArithmeticError("k-means centres do not settle")
+        seen.add(str(new))
         centers = new
-    return centers
 
 
 def silhouette_by_cells(df: DataFrame, features: Sequence[str], cluster: str, grid: int = 16) -> DataFrame:

@@ -80,10 +80,10 @@ def zero_filled(spark: SparkSession, metrics: DataFrame, start: dt.datetime, end
     return finish_metrics(joined.withColumn("has_feed", F.lit(True)).withColumn("has_msg", F.lit(True)))
 
 
-def to_long(metrics: DataFrame) -> DataFrame:
+def to_long(metrics: DataFrame, keep_null: bool = False) -> DataFrame:
     """(bucket_start, slot, metric, value): feed metrics only where the bucket
     had feed rows, message metrics only where it had message rows; a NULL
-    ctr is dropped."""
+    ctr is dropped unless ``keep_null`` is set."""
     entries = [
         F.when(F.col("has_feed"), F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")))
         for m in FEED_METRICS
@@ -92,7 +92,7 @@ def to_long(metrics: DataFrame) -> DataFrame:
         for m in MESSAGE_METRICS
     ]
     return (metrics.select("bucket_start", "slot", F.explode(F.array(*entries)).alias("e"))
-            .where(F.col("e").isNotNull() & F.col("e.value").isNotNull())
+            .where(F.col("e").isNotNull() & (F.lit(keep_null) | F.col("e.value").isNotNull()))
             .select("bucket_start", "slot", "e.metric", "e.value"))
 
 

@@ -1,17 +1,18 @@
 """Bootstrap and resampling with the replicate as a column.
 
 Randomness is hashed from ``(seed, id, replicate)``, so results do not depend
-on partitioning or task retries. Resampling a table with replacement is
-approximated by Poisson(1) weights per row and replicate (the Poisson
-bootstrap); only per-replicate partial sums leave each task. Draws of a
-fixed size use hashed indices into a numbered table instead.
+on partitioning or task retries. No bootstrap copies rows: means are treated
+through their moments, and tables with few distinct rows through the counts
+of those rows. Draws of a fixed size use hashed indices into a numbered table.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator
+from statistics import NormalDist
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,46 +27,60 @@ def uniform_hash(*cols: Column) -> Column:
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(_TWO53)
 
 
-def poisson1_weight(u: Column, max_k: int = 12) -> Column:
-    """Poisson(1) draw by inverting its CDF at the uniform ``u``."""
-    cdf, term = 0.0, math.exp(-1.0)
-    expr = None
-    for k in range(max_k):
-        cdf += term
-        cond = u < F.lit(cdf)
-        expr = F.when(cond, F.lit(k)) if expr is None else expr.when(cond, F.lit(k))
-        term /= (k + 1)
-    return expr.otherwise(F.lit(max_k))
-
-
-def replicate_sums(
-    df: DataFrame,
-    value: str,
-    id_col: str,
-    replicates: int,
-    seed: int,
-    keys: Sequence[str] = (),
-    stratum: Sequence[str] = (),
-) -> DataFrame:
-    """Per (replicate, keys): total weight ``w`` and weighted sum ``wx`` of
-    ``value`` under Poisson(1) weights hashed from (seed, stratum, id,
-    replicate). Rows with weight 0 are dropped before aggregation; the
-    aggregate is partial per task, so the shuffle carries at most
-    ``replicates x groups`` rows per task."""
-    rows = df.select(*keys, *[c for c in stratum if c not in keys], id_col, F.col(value).cast("double").alias("__x"))
-    exploded = rows.select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
-    u = uniform_hash(F.lit(seed), *[F.col(c) for c in stratum], F.col(id_col), F.col("replicate"))
-    weighted = exploded.withColumn("__w", poisson1_weight(u)).where(F.col("__w") > 0)
-    return weighted.groupBy("replicate", *keys).agg(
-        F.sum("__w").cast("double").alias("w"), F.sum(F.col("__w") * F.col("__x")).alias("wx"))
-
-
-def bootstrap_means(df: DataFrame, value: str, group: str, id_col: str, replicates: int = 1000,
-                    seed: int = 0, by: Sequence[str] = ()) -> DataFrame:
-    """Mean of ``value`` per (replicate, by, group) after resampling the whole
-    table with replacement; a replicate of total weight 0 gives NULL."""
-    sums = replicate_sums(df, value, id_col, replicates, seed, keys=[*by, group])
-    return sums.select("replicate", *by, group, F.try_divide(F.col("wx"), F.col("w")).alias("mean"))
+def mean_difference_bounds(values: DataFrame, value: str, group: str, a, b, by: str, level: float = 0.95) -> DataFrame:
+    """Bootstrap percentile interval of mean(``a``) - mean(``b``) per ``by``, without drawing.
+
+    Resampling each arm at its own size gives a difference whose cumulants
+    follow from the moments of the values. The Cornish-Fisher expansion turns
+    them into the percentiles that ever more replicates would approach, so one
+    aggregate serves any number of rows. An arm without values gives NULL; with
+    fewer than some 20 values in an arm the bounds are rough.
+    """
+    x = F.col(value).cast("double")
+    moments = []
+    for name, arm in (("a", a), ("b", b)):
+        own = F.when(F.col(group) == F.lit(arm), x)
+        moments += [F.count(own).alias(f"n_{name}"), F.avg(own).alias(f"mean_{name}"), F.var_pop(own).alias(f"var_{name}"),
+                    F.skewness(own).alias(f"skew_{name}"), F.kurtosis(own).alias(f"tail_{name}")]
+    m = values.groupBy(by).agg(*moments)
+    # an arm of equal values has no skewness; it adds nothing to the higher cumulants
+    shape = lambda c: F.when(F.col(c).isNull() | F.isnan(c), F.lit(0.0)).otherwise(F.col(c))
+    second = F.col("var_a") / F.col("n_a") + F.col("var_b") / F.col("n_b")
+    third = (shape("skew_a") * F.pow("var_a", F.lit(1.5)) / F.pow("n_a", F.lit(2))
+             - shape("skew_b") * F.pow("var_b", F.lit(1.5)) / F.pow("n_b", F.lit(2)))
+    fourth = (shape("tail_a") * F.pow("var_a", F.lit(2)) / F.pow("n_a", F.lit(3))
+              + shape("tail_b") * F.pow("var_b", F.lit(2)) / F.pow("n_b", F.lit(3)))
+    m = m.where((F.col("n_a") > 0) & (F.col("n_b") > 0)).select(
+        by, (F.col("mean_a") - F.col("mean_b")).alias("d"), F.sqrt(second).alias("se"),
+        F.coalesce(F.try_divide(third, F.pow(second, F.lit(1.5))), F.lit(0.0)).alias("skew"),
+        F.coalesce(F.try_divide(fourth, F.pow(second, F.lit(2))), F.lit(0.0)).alias("tail"))
+
+    def bound(p: float) -> Column:
+        z = NormalDist().inv_cdf(p)
+        shift = ((z**2 - 1) / 6 * F.col("skew") + (z**3 - 3 * z) / 24 * F.col("tail")
+                 - (2 * z**3 - 5 * z) / 36 * F.col("skew") * F.col("skew"))
+        return F.col("d") + F.col("se") * (F.lit(z) + shift)
+
+    return m.select(by, bound((1 - level) / 2).alias("ci_low"), bound((1 + level) / 2).alias("ci_high"))
+
+
+def resampled_cells(cells: DataFrame, replicates: int, seed: int) -> DataFrame:
+    """Counts of each cell after resampling the whole table with replacement.
+
+    ``cells`` has an integer ``cell`` and its row count ``n``; there must be
+    few cells, whatever the number of rows. Resampling rows is then one
+    multinomial draw over the cells per replicate. Returns ``replicate``,
+    ``cell`` and ``n``.
+    """
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = pd.concat(list(batches)).sort_values("cell")
+        total = int(known.n.sum())
+        if total:
+            drawn = np.random.default_rng(seed).multinomial(total, known.n / total, size=replicates)
+            yield pd.DataFrame({"replicate": np.repeat(np.arange(replicates), len(known)), "cell": np.tile(known.cell, replicates), "n": drawn.ravel()})
+
+    return cells.select("cell", "n").coalesce(1).mapInPandas(draw, "replicate long, cell int, n long")
 
 
 def hashed_draws(spark, sizes: dict, group: str, size: int, replicates: int, seed: int) -> DataFrame:

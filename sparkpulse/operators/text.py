@@ -7,13 +7,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# a lexicon above this many rows is joined by shuffle instead of broadcast
-BROADCAST_ROWS = 2_000_000
-
-
-def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
-
 
 def explode_tokens(docs: DataFrame, id_col: str, tokens: str) -> DataFrame:
     """(id, pos, token) for every token; documents without tokens keep one
@@ -30,11 +23,9 @@ def regroup_tokens(long: DataFrame, id_col: str, token: str = "token") -> DataFr
 
 def lexicon_lookup(long: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Left-joins each token to the lexicon row with ``form`` equal to it,
-    adding ``lemma`` and ``stopword``. The lexicon is counted first and
-    broadcast only below ``BROADCAST_ROWS``."""
+    adding ``lemma`` and ``stopword``."""
     lex = lexicon.select(F.col("form").alias("token"), "lemma", "stopword")
-    n = lex.count()
-    return long.join(_maybe_broadcast(lex, n), "token", "left")
+    return long.join(lex, "token", "left")
 
 
 def remove_stopwords(docs: DataFrame, id_col: str, tokens: str, lexicon: DataFrame) -> DataFrame:
@@ -72,8 +63,3 @@ def tfidf(docs: DataFrame, id_col: str, tokens: str, n_docs: int | None = None,
         "__w", F.col("tf") * (F.log((F.lit(1.0) + F.lit(float(n_docs))) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)))
     norms = weighted.groupBy(id_col).agg(F.sqrt(F.sum(F.col("__w") * F.col("__w"))).alias("__norm"))
     return weighted.join(norms, id_col).select(id_col, "term", "tf", (F.col("__w") / F.col("__norm")).alias("weight"))
-
-
-def document_frequencies(docs: DataFrame, id_col: str, tokens: str) -> DataFrame:
-    long = docs.select(id_col, F.explode(F.array_distinct(tokens)).alias("term"))
-    return long.groupBy("term").agg(F.count(F.lit(1)).alias("df"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkpulse.operators import experiments as E
+from sparkpulse.operators.distributions import iqr_outliers
 from sparkpulse.operators.pareto import abc_classify, money_amount
 from sparkpulse.session import work_dir
 from sparkpulse.sources.sinks import write_csv
@@ -142,3 +143,64 @@ def exclusive_cohort_spend(spark: SparkSession, root: str, product_a: str = HOT_
         "cohort", F.when(F.col("has_a") == 1, F.lit("a")).otherwise(F.lit("b")))
     return E.welch_ttest(cohorts, "spend", "cohort", "a", "b").select(
         "n_a", "n_b", "mean_a", "mean_b", "t_stat", "df", "p_value")
+
+
+INVOICE_MONTHLY_REVENUE_SQL = """
+SELECT CAST(date_trunc('month', timezone('UTC', invoice_date)) AS DATE) AS month, country, sum(price * quantity) AS revenue,
+       count(DISTINCT invoice_id) AS invoices, count(DISTINCT customer_id) AS customers,
+       count(DISTINCT invoice_id) FILTER (WHERE invoice_id LIKE 'C%') / count(DISTINCT invoice_id) AS cancelled_share
+FROM (SELECT DISTINCT * FROM invoice_lines) GROUP BY 1, 2
+"""
+
+
+def invoice_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, invoices, customers and the share of cancellations per month and country."""
+    lines = read_table(spark, root, "invoice_lines").dropDuplicates()
+    cancelled = F.count_distinct(F.when(F.col("invoice_id").startswith("C"), F.col("invoice_id")))
+    return lines.groupBy(F.trunc("invoice_date", "month").alias("month"), "country").agg(
+        F.sum(F.col("price") * F.col("quantity")).alias("revenue"), F.count_distinct("invoice_id").alias("invoices"),
+        F.count_distinct("customer_id").alias("customers"), F.try_divide(cancelled, F.count_distinct("invoice_id")).alias("cancelled_share"))
+
+
+ROWS_SEEN_ONCE_SQL = """
+WITH q AS (SELECT quantile_cont(quantity, 0.25) AS q1, quantile_cont(quantity, 0.75) AS q3 FROM invoice_lines)
+SELECT * FROM (SELECT * FROM invoice_lines UNION ALL
+               SELECT l.* FROM invoice_lines l, q WHERE quantity BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1))
+GROUP BY ALL HAVING count(*) = 1
+"""
+
+
+def seen_once(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Rows that occur exactly once in two tables taken together, NULL being equal to NULL."""
+    return a.unionByName(b).groupBy(*a.columns).agg(F.count("*").alias("__n")).where("__n = 1").drop("__n")
+
+
+def rows_seen_once(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice lines that the removal of quantity outliers takes out."""
+    lines = read_table(spark, root, "invoice_lines")
+    inliers = iqr_outliers(lines.withColumn("__all", F.lit(1)), "quantity", ["__all"], keep="inliers")
+    return seen_once(lines, inliers.select(lines.columns))
+
+
+ITEMS_BOUGHT_TOGETHER_SQL = """
+WITH i AS (SELECT DISTINCT invoice_id, trim(stock_code) AS item FROM invoice_lines WHERE invoice_id NOT LIKE 'C%'),
+n AS (SELECT item, count(*) AS invoices FROM i GROUP BY item)
+SELECT a.item AS item_a, b.item AS item_b, count(*) AS invoices_both, any_value(na.invoices) AS invoices_a,
+       any_value(nb.invoices) AS invoices_b,
+       count(*) * (SELECT count(DISTINCT invoice_id) FROM i) / (any_value(na.invoices) * any_value(nb.invoices)) AS lift
+FROM i a JOIN i b ON a.invoice_id = b.invoice_id AND a.item < b.item JOIN n na ON na.item = a.item JOIN n nb ON nb.item = b.item
+GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+
+def items_bought_together(spark: SparkSession, root: str, least: int = 2) -> DataFrame:
+    """Pairs of items found together on at least ``least`` invoices, with lift."""
+    items = read_table(spark, root, "invoice_lines").where(~F.col("invoice_id").startswith("C")).select(
+        "invoice_id", F.trim("stock_code").alias("item")).distinct()
+    counts = items.groupBy("item").agg(F.count("*").alias("invoices"))
+    pairs = items.withColumnRenamed("item", "item_a").join(items.withColumnRenamed("item", "item_b"), "invoice_id").where("item_a < item_b")
+    both = pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("invoices_both")).where(F.col("invoices_both") >= least)
+    total = items.agg(F.count_distinct("invoice_id")).scalar()
+    return (both.join(counts.toDF("item_a", "invoices_a"), "item_a").join(counts.toDF("item_b", "invoices_b"), "item_b")
+            .select("item_a", "item_b", "invoices_both", "invoices_a", "invoices_b",
+                    (F.col("invoices_both") * total / (F.col("invoices_a") * F.col("invoices_b"))).alias("lift")))

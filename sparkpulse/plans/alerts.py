@@ -170,8 +170,8 @@ def outage_zero_fill_alerts(spark: SparkSession, root: str, as_of: str = ALERT_A
     metrics = MON.zero_filled(spark, _metrics_since(spark, root, start, cutoff), start, cutoff)
     long = MON.to_long(metrics)
     baseline = MON.with_band(MON.seasonal_baseline(long, start, today))
-    todays = _today_values(long, today, cutoff)
-    tested = todays.join(baseline, ["metric", "slot"], "inner")
+    todays = _today_values(MON.to_long(metrics, keep_null=True), today, cutoff)
+    tested = todays.join(baseline, ["metric", "slot"], "left")
     return tested.select(
         "metric", "bucket_start", "band_low", "band_high", "value",
         MON.outside(F.col("value"), F.col("band_low"), F.col("band_high")).alias("is_anomaly"),

@@ -4,13 +4,13 @@ fences of their version."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkpulse.operators import experiments as E
 from sparkpulse.operators.distributions import iqr_outliers
-from sparkpulse.operators.ranking import exact_quantiles
-from sparkpulse.operators.resampling import poisson1_weight, uniform_hash
+from sparkpulse.operators.ranking import exact_quantiles, row_index
+from sparkpulse.operators.resampling import resampled_cells
 from sparkpulse.sources.tables import read_table
 
 GATE_A, GATE_B = "gate_30", "gate_40"
@@ -76,28 +76,23 @@ def rounds_iqr_outliers(spark: SparkSession, root: str, k: float = 1.5) -> DataF
         "userid", "version", "sum_gamerounds", "fence_low", "fence_high")
 
 
-def gate_retention_bootstrap(spark: SparkSession, root: str, replicates: int = 1000, seed: int = 11) -> DataFrame:
-    """Bootstrap of retention by version: the whole table is resampled with
-    Poisson(1) weights per (player, replicate), shared by both measures; per
-    replicate the difference gate_30 - gate_40 of mean retention. Reports
-    observed means, the 2.5 and 97.5 percentiles of the difference and the
-    share of replicates where gate_30 retains better."""
-    players = read_table(spark, root, "game_players").select(
-        "userid", "version", *[F.col(m).cast("double").alias(m) for m in MEASURES])
-    exploded = players.select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
-    w = poisson1_weight(uniform_hash(F.lit(seed), F.col("userid"), F.col("replicate")))
-    weighted = exploded.withColumn("__w", w).where(F.col("__w") > 0)
-    sums = weighted.groupBy("replicate", "version").agg(
-        F.sum("__w").cast("double").alias("w"),
-        *[F.sum(F.col("__w") * F.col(m)).alias(m) for m in MEASURES])
-    long = sums.select("replicate", "version", "w", F.explode(F.array(*[
-        F.struct(F.lit(m).alias("measure"), F.col(m).alias("wx")) for m in MEASURES])).alias("e")).select(
-        "replicate", "version", "w", "e.measure", "e.wx")
-    diffs = long.groupBy("measure", "replicate").agg(
-        (F.try_divide(F.sum(F.when(F.col("version") == GATE_A, F.col("wx"))),
-                      F.sum(F.when(F.col("version") == GATE_A, F.col("w"))))
-         - F.try_divide(F.sum(F.when(F.col("version") == GATE_B, F.col("wx"))),
-                        F.sum(F.when(F.col("version") == GATE_B, F.col("w"))))).alias("d"))
+def gate_retention_bootstrap(spark: SparkSession, root: str, replicates: int = 100_000, seed: int = 11) -> DataFrame:
+    """Bootstrap of retention by version: the whole table is resampled, and per
+    replicate the difference gate_30 - gate_40 of mean retention is taken.
+    Players fall into a few cells (version and both flags), so a replicate is
+    one draw over the cells. Reports observed means, the 2.5 and 97.5
+    percentiles of the difference and the share of replicates where gate_30
+    retains better."""
+    flags = [F.coalesce(F.col("version") == GATE_A, F.lit(False)), *[F.coalesce(m, F.lit(False)) for m in MEASURES]]
+    cell = sum((flag.cast("int") * 2**i for i, flag in enumerate(flags)), F.lit(0))
+    players = read_table(spark, root, "game_players").where(F.col("version").isin(GATE_A, GATE_B))
+    drawn = resampled_cells(players.groupBy(cell.alias("cell")).agg(F.count("*").alias("n")), replicates, seed)
+    holds = lambda i: F.col("cell").bitwiseAND(F.lit(2**i)) > 0
+    share = lambda kept, measure: F.try_divide(
+        F.sum(F.when(kept & measure, F.col("n")).otherwise(0)), F.sum(F.when(kept, F.col("n")).otherwise(0)))
+    wide = drawn.groupBy("replicate").agg(*[
+        (share(holds(0), holds(i)) - share(~holds(0), holds(i))).alias(m) for i, m in enumerate(MEASURES, 1)])
+    diffs = wide.select(F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("d")) for m in MEASURES])).alias("e")).select("e.*")
     # one row per replicate and measure: the percentile buffer is bounded by
     # the number of replicates
     ci = diffs.groupBy("measure").agg(
@@ -109,3 +104,34 @@ def gate_retention_bootstrap(spark: SparkSession, root: str, replicates: int = 1
     return obs.join(ci, "measure", "left").select(
         "measure", "mean_gate_30", "mean_gate_40", F.col("ci")[0].alias("diff_low"), F.col("ci")[1].alias("diff_high"),
         "prob_gate_30_better")
+
+
+PLAYER_LEADERBOARD_PAGE_SQL = """
+SELECT row_number() OVER (ORDER BY sum_gamerounds DESC, userid) AS rank, userid, version, sum_gamerounds
+FROM game_players QUALIFY rank BETWEEN 51 AND 100
+"""
+
+
+def player_leaderboard_page(spark: SparkSession, root: str, offset: int = 50, limit: int = 50) -> DataFrame:
+    """Players ``offset`` + 1 to ``offset`` + ``limit`` by rounds played, ties by id.
+    Each task keeps its best rows only, and the ranks are given to those."""
+    players = read_table(spark, root, "game_players").select("userid", "version", "sum_gamerounds")
+    order = [F.col("sum_gamerounds").desc(), F.col("userid")]
+    best = players.orderBy(*order).limit(offset + limit)
+    return best.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("rank"), "*").where(F.col("rank") > offset)
+
+
+GATE_ROUNDS_SIDE_BY_SIDE_SQL = """
+WITH r AS (SELECT version, sum_gamerounds, row_number() OVER (PARTITION BY version ORDER BY sum_gamerounds, userid) AS position
+           FROM game_players WHERE version IN ('gate_30', 'gate_40'))
+SELECT position, max(sum_gamerounds) FILTER (WHERE version = 'gate_30') AS gate_30,
+       max(sum_gamerounds) FILTER (WHERE version = 'gate_40') AS gate_40 FROM r GROUP BY position
+"""
+
+
+def gate_rounds_side_by_side(spark: SparkSession, root: str) -> DataFrame:
+    """Rounds of both versions, each sorted and paired position by position."""
+    players = read_table(spark, root, "game_players").where(F.col("version").isin(GATE_A, GATE_B))
+    placed = row_index(players.select("userid", "version", "sum_gamerounds"), "sum_gamerounds", by=["version"], tie_break=["userid"])
+    return placed.groupBy((F.col("idx") + 1).cast("long").alias("position")).agg(
+        *[F.max(F.when(F.col("version") == v, F.col("sum_gamerounds"))).alias(v) for v in (GATE_A, GATE_B)])

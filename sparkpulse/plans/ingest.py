@@ -2,9 +2,9 @@
 exact repeats, quarantine invalid rows with a reason and write clean tables
 partitioned by event date.
 
-Writes use dynamic partition overwrite, so a rerun (or a restart after a
-stop at any point) rewrites exactly the partitions its input covers and the
-table converges to the same content; nothing is appended twice.
+Each run writes a complete new version of its tables in a folder of its own,
+so a table holds exactly the rows of its input and earlier versions stay
+readable; nothing is appended twice.
 """
 
 from __future__ import annotations
@@ -75,7 +75,7 @@ WHERE user_id IS NOT NULL AND post_id IS NOT NULL AND time IS NOT NULL AND lower
 def feed_events_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Clean, deduplicated feed events in a table partitioned by event date."""
     clean, bad = clean_feed(read_table(spark, root, "feed_actions"))
-    base = work_dir(spark, "tables")
+    base = work_dir(spark, "tables", fresh=True)
     out = ingest(clean, bad, f"{base}/feed_events", f"{base}/feed_events_quarantine")
     return out.select(*FEED_COLUMNS, "event_date")
 
@@ -90,7 +90,7 @@ FROM message_actions WHERE user_id IS NOT NULL AND receiver_id IS NOT NULL AND t
 def message_events_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Clean, deduplicated messenger events partitioned by event date."""
     clean, bad = clean_messages(read_table(spark, root, "message_actions"))
-    base = work_dir(spark, "tables")
+    base = work_dir(spark, "tables", fresh=True)
     out = ingest(clean, bad, f"{base}/message_events", f"{base}/message_events_quarantine")
     return out.select(*MESSAGE_COLUMNS, "event_date")
 
@@ -122,7 +122,7 @@ def invoice_lines_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Clean invoice lines (trimmed codes, normalised descriptions, flagged
     cancellations); invalid lines are quarantined with a reason."""
     clean, bad = clean_invoice_lines(read_table(spark, root, "invoice_lines"))
-    base = work_dir(spark, "tables")
+    base = work_dir(spark, "tables", fresh=True)
     write_table(clean, f"{base}/invoice_lines_clean")
     write_table(bad, f"{base}/invoice_lines_quarantine")
     return spark.read.parquet(f"{base}/invoice_lines_clean")

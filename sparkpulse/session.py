@@ -62,13 +62,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def state_root(spark: SparkSession) -> str:
+    """The folder for tables, outboxes and stream state that outlive a session.
+
+    ``spark.sparkpulse.state.dir`` names it; without that setting it is the
+    configured ``spark.checkpoint.dir`` itself. Spark gives each session a
+    subfolder of its own there for checkpoints, which later sessions never see.
+    """
+    conf = spark.sparkContext.getConf()
+    return conf.get("spark.sparkpulse.state.dir", None) or conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+
+
 def work_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
-    """A folder under the checkpoint root for the job ``name``.
+    """A folder under the state root for the job ``name``.
 
     ``fresh`` gives a new folder for each call (for staged inputs); otherwise
     the folder is stable so that reruns find the state of earlier runs.
     """
-    root = checkpoint_root(spark).rstrip("/")
+    root = state_root(spark).rstrip("/")
     path = f"{root}/sparkpulse/{name}"
     if fresh:
         path = f"{path}/{uuid.uuid4().hex}"

@@ -24,14 +24,19 @@ from sparkpulse.sources.sinks import append_new_rows, write_partitioned
 from sparkpulse.sources.tables import FEED_ACTIONS, MESSAGE_ACTIONS
 
 
+HISTORY_DAYS = 8
+
+
 def table_glob(root: str, name: str) -> str:
     """A pattern matching the one file ``<root>/<name>.parquet``; the file
     source watches folders or patterns, not single files."""
     return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
-def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """``files_per_batch`` bounds a micro-batch; without it a batch takes all files that wait."""
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
 def stream_dirs(spark: SparkSession, job: str, source: str) -> str:
@@ -48,7 +53,7 @@ def run_until_caught_up(writer) -> None:
 
 
 def stream_feed_ingest(spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str,
-                       files_per_batch: int = 1) -> None:
+                       files_per_batch: int | None = None) -> None:
     """Continuous feed ingest into ``table`` partitioned by event date: the
     rules of the batch ingest, repeats dropped across batches, invalid rows
     written to ``quarantine`` under their batch id."""
@@ -62,7 +67,7 @@ def stream_feed_ingest(spark: SparkSession, source: str, table: str, quarantine:
     run_until_caught_up(raw.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
 
 
-def stream_daily_active(spark: SparkSession, source: str, state: str, checkpoint: str, files_per_batch: int = 1) -> None:
+def stream_daily_active(spark: SparkSession, source: str, state: str, checkpoint: str, files_per_batch: int | None = None) -> None:
     """Running distinct daily users and distinct rows per day. Each batch
     adds its new distinct rows to a state table partitioned by day and then
     recomputes exactly the days it touched, so late rows of any age count
@@ -120,7 +125,7 @@ def bucket_metrics_stream(feed: DataFrame, messages: DataFrame, minutes: int = 1
 
 
 def run_bucket_metrics(spark: SparkSession, feed_source: str, message_source: str, out: str, checkpoint: str,
-                       lateness: str = "1 hour", files_per_batch: int = 1) -> None:
+                       lateness: str = "1 hour", files_per_batch: int | None = None) -> None:
     feed = read_stream(spark, feed_source, FEED_ACTIONS, files_per_batch)
     messages = read_stream(spark, message_source, MESSAGE_ACTIONS, files_per_batch)
     stream = bucket_metrics_stream(feed, messages, lateness=lateness)
@@ -128,7 +133,7 @@ def run_bucket_metrics(spark: SparkSession, feed_source: str, message_source: st
                         .option("checkpointLocation", checkpoint).option("path", out))
 
 
-def alerts_for_new_buckets(new: DataFrame, history: DataFrame, history_days: int = 8,
+def alerts_for_new_buckets(new: DataFrame, history: DataFrame, history_days: int = HISTORY_DAYS,
                            k=MON.DEFAULT_K) -> DataFrame:
     """Alerts of newly closed buckets: each (metric, bucket) value against the
     band of its slot over the ``history_days`` days before the bucket's date,
@@ -153,7 +158,7 @@ def alerts_for_new_buckets(new: DataFrame, history: DataFrame, history_days: int
 
 
 def run_stream_alerts(spark: SparkSession, feed_source: str, message_source: str, state: str, checkpoint: str,
-                      outbox: str, lateness: str = "1 hour", files_per_batch: int = 1) -> None:
+                      outbox: str, lateness: str = "1 hour", files_per_batch: int | None = None) -> None:
     """Tests every newly closed bucket against its seasonal band and writes
     one alert per anomalous metric to the outbox. Buckets are kept in a
     history table (only unseen buckets appended); alerts are written to
@@ -165,7 +170,10 @@ def run_stream_alerts(spark: SparkSession, feed_source: str, message_source: str
         if closed.isEmpty():
             return
         append_new_rows(closed, history, "bucket_day")
-        hist = spark.read.parquet(history)
+        # only the days whose buckets can be in a band of the new buckets
+        days = closed.agg(F.min("bucket_day").alias("first_day"), F.max("bucket_day").alias("last_day")).first()
+        hist = spark.read.parquet(history).where(
+            F.col("bucket_day").between(F.date_sub(F.lit(days.first_day), HISTORY_DAYS), F.lit(days.last_day)))
         alerts = alerts_for_new_buckets(closed.drop("bucket_day"), hist.drop("bucket_day"))
         rows = alerts.select(F.lit("stream_alert").alias("kind"),
                              F.date_format("bucket_start", "yyyy-MM-dd'T'HH:mm:ss").alias("run_key"),

@@ -2,9 +2,10 @@ import datetime as dt
 
 import pytest
 
-from table_checks import assert_same_rows, duck, to_pandas
+from table_checks import assert_same_rows, data_root, duck, to_pandas
 from sparkpulse.operators import monitoring as MON
 from sparkpulse.plans import alerts as A
+from sparkpulse.plans.ingest import FEED_EVENTS_INGEST_SQL, feed_events_ingest
 
 CASES = [
     (A.bucket_metrics_15min, A.BUCKET_METRICS_15MIN_SQL),
@@ -58,3 +59,16 @@ def test_alert_rerun_no_duplicates(spark, root):
         n1 = sent()
         A.anomaly_alert_run(spark, root, as_of)
         assert sent() == n1 == n0
+
+
+def test_outage_rows_cover_every_closed_bucket(spark):
+    """On sparse tables some buckets have no click-through ratio; their rows stay."""
+    got = to_pandas(A.outage_zero_fill_alerts(spark, data_root("sf0.001")))
+    assert set(got.groupby("metric").size()) == {72} and got.metric.nunique() == 6
+
+
+def test_ingest_tables_hold_their_own_input_only(spark):
+    big = feed_events_ingest(spark, data_root("sf0.01"))
+    small = feed_events_ingest(spark, data_root("sf0.001"))
+    for table, scale in ((big, "sf0.01"), (small, "sf0.001")):
+        assert table.count() == len(duck(data_root(scale), FEED_EVENTS_INGEST_SQL))

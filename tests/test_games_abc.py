@@ -1,9 +1,10 @@
 import numpy as np
 import pytest
 
-from table_checks import assert_same_rows, duck, to_pandas
+from table_checks import assert_same_rows, data_root, duck, to_pandas
 from sparkpulse.operators.pareto import abc_classify
 from sparkpulse.plans import abc as B
+from sparkpulse.plans import feed_reports as R
 from sparkpulse.plans import games as G
 
 CASES = [
@@ -12,6 +13,14 @@ CASES = [
     (B.abc_matrix_counts, B.ABC_MATRIX_COUNTS_SQL),
     (B.abc_label_lines, B.ABC_LABEL_LINES_SQL),
     (G.rounds_iqr_outliers, G.ROUNDS_IQR_OUTLIERS_SQL),
+    (G.player_leaderboard_page, G.PLAYER_LEADERBOARD_PAGE_SQL),
+    (G.gate_rounds_side_by_side, G.GATE_ROUNDS_SIDE_BY_SIDE_SQL),
+    (B.invoice_monthly_revenue, B.INVOICE_MONTHLY_REVENUE_SQL),
+    (B.rows_seen_once, B.ROWS_SEEN_ONCE_SQL),
+    (B.items_bought_together, B.ITEMS_BOUGHT_TOGETHER_SQL),
+    (R.feed_source_funnel, R.FEED_SOURCE_FUNNEL_SQL),
+    (R.message_reach_daily, R.MESSAGE_REACH_DAILY_SQL),
+    (R.weekly_retention_cohorts, R.WEEKLY_RETENTION_COHORTS_SQL),
 ]
 
 
@@ -50,14 +59,23 @@ def test_rank_test_law(spark, root):
     assert got.median_a == pytest.approx(np.median(a)) and got.median_b == pytest.approx(np.median(b))
 
 
-def test_retention_bootstrap(spark, root):
-    got = to_pandas(G.gate_retention_bootstrap(spark, root, replicates=300)).set_index("measure")
-    players = duck(root, "SELECT * FROM game_players")
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_retention_bootstrap(spark, scale):
+    got = to_pandas(G.gate_retention_bootstrap(spark, data_root(scale))).set_index("measure")
+    players = duck(data_root(scale), "SELECT * FROM game_players")
+    rng, first = np.random.default_rng(8), (players.version == "gate_30").to_numpy()
     for m in G.MEASURES:
-        a = players[players.version == "gate_30"][m].astype(float)
-        b = players[players.version == "gate_40"][m].astype(float)
-        se = np.sqrt(a.var(ddof=0) / len(a) + b.var(ddof=0) / len(b))
-        d = a.mean() - b.mean()
-        assert got.loc[m].mean_gate_30 == pytest.approx(a.mean())
-        assert got.loc[m].diff_low == pytest.approx(d - 1.96 * se, abs=0.35 * se)
-        assert got.loc[m].diff_high == pytest.approx(d + 1.96 * se, abs=0.35 * se)
+        flags, diffs = players[m].to_numpy(bool), []
+        for _ in range(20_000):
+            rows = rng.integers(0, len(flags), len(flags))
+            a, b = first[rows], flags[rows]
+            diffs.append(b[a].mean() - b[~a].mean())
+        se = np.sqrt(flags[first].var() / first.sum() + flags[~first].var() / (~first).sum())
+        low, high = np.percentile(diffs, [2.5, 97.5])
+        assert got.loc[m].mean_gate_30 == pytest.approx(flags[first].mean())
+        assert abs(got.loc[m].diff_low - low) < 0.1 * se and abs(got.loc[m].diff_high - high) < 0.1 * se
+        assert abs(got.loc[m].prob_gate_30_better - np.mean(np.array(diffs) > 0)) < 0.03
+
+
+def test_cohorts_without_buyers_give_one_row(spark):
+    assert to_pandas(B.exclusive_cohort_spend(spark, data_root("sf0.001"), "no such item", "nor this")).n_a.tolist() == [0]
