@@ -9,12 +9,12 @@ against it.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkpulse.functions.columns import safe_ratio, slot_label, str_clean, time_bucket
+from sparkpulse.functions.columns import safe_ratio, slot_label, str_clean, time_bucket, utc_day
 from sparkpulse.operators.metrics import ts_lit
 
 FEED_METRICS = ("users_feed", "likes", "views", "ctr")
@@ -109,6 +109,31 @@ def seasonal_baseline(long: DataFrame, start: dt.datetime, end: dt.datetime, pro
     )
 
 
+def backtest(long: DataFrame, first_day: Column, factors: Sequence[float], history_days: int = 8) -> DataFrame:
+    """How often each metric would have left its band, for several band widths.
+
+    Each value is tested against the 10th and 90th percentiles of its slot on
+    the ``history_days`` dates before it, from the day on that has so many
+    dates behind ``first_day``. Returns every metric and ``k`` with the tested
+    ``buckets``, the ``alerts`` and the ``days_alerted``. A window holds one
+    value per date, however many events a bucket has.
+    """
+    slot = Window.partitionBy("metric", "slot").orderBy("day").rangeBetween(-history_days, -1)
+    # numbers of days since 1970 give the window its range
+    banded = long.withColumn("day", F.unix_date(utc_day("bucket_start"))).select(
+        "metric", "day", "value", F.percentile("value", F.lit(0.1)).over(slot).alias("lower"),
+        F.percentile("value", F.lit(0.9)).over(slot).alias("upper"))
+    tested = banded.where(F.col("lower").isNotNull() & (F.col("day") >= F.unix_date(first_day) + history_days))
+    widths = F.explode(F.array(*[F.lit(float(k)) for k in factors])).alias("k")
+    margin = F.col("k") * (F.col("upper") - F.col("lower")) + 1e-9
+    alert = (F.col("value") < F.col("lower") - margin) | (F.col("value") > F.col("upper") + margin)
+    counts = tested.select("*", widths).groupBy("metric", "k").agg(
+        F.count("*").alias("buckets"), F.count_if(alert).alias("alerts"),
+        F.count_distinct(F.when(alert, F.col("day"))).alias("days_alerted"))
+    grid = long.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, METRICS))).alias("metric")).select("metric", widths)
+    return grid.join(counts, ["metric", "k"], "left").fillna(0)
+
+
 def k_column(k: Mapping[str, float]) -> F.Column:
     expr = None
     for metric, factor in k.items():

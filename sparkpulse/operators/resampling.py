@@ -8,7 +8,7 @@ of those rows. Draws of a fixed size use hashed indices into a numbered table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from statistics import NormalDist
 
 import numpy as np
@@ -108,3 +108,29 @@ def numbered(df: DataFrame, group: str, id_col: str, seed: int = 0) -> DataFrame
     """Numbers the rows of each group 0..n-1 in a hashed order of ``id_col``."""
     keyed = df.withColumn("__h", F.xxhash64(F.lit(seed), F.col(id_col)))
     return row_index(keyed, "__h", by=[group], out="idx", tie_break=[id_col]).drop("__h")
+
+
+def poisson_sums(df: DataFrame, by: Sequence[str], sums: Sequence[str], replicates: int, seed: int) -> DataFrame:
+    """Sums of integer columns per group under independent Poisson(1) weights.
+
+    Equal rows are counted first: the weights of ``n`` equal rows add up to one
+    Poisson(n) draw, so the work grows with the distinct rows. Each task sends
+    on one row per group and replicate. The draws depend on the values alone.
+    Returns ``replicate``, ``by`` and ``sums`` (as doubles).
+    """
+    by, sums = list(by), list(sums)
+    cells = df.groupBy(*by, *sums).agg(F.count("*").alias("__n")).withColumn("__seed", F.abs(F.hash(*by, *sums)))
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict[tuple, np.ndarray] = {}
+        for pdf in batches:
+            values = pdf[sums].to_numpy(float)
+            for key, own, n, start in zip(pdf[by].itertuples(index=False, name=None), values, pdf["__n"], pdf["__seed"]):
+                weights = np.random.default_rng([seed, int(start)]).poisson(n, replicates)
+                totals[key] = totals.get(key, 0) + weights[:, None] * own
+        for key, total in totals.items():
+            yield pd.DataFrame({"replicate": np.arange(replicates), **dict(zip(by, key)), **dict(zip(sums, total.T))})
+
+    keys = ", ".join(f"{name} {kind}" for name, kind in df.select(*by).dtypes)
+    schema = f"replicate long, {keys}, " + ", ".join(f"{c} double" for c in sums)
+    return cells.mapInPandas(draw, schema).groupBy("replicate", *by).agg(*[F.sum(c).alias(c) for c in sums])

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkpulse.functions.columns import utc_day
 from sparkpulse.operators import monitoring as MON
 from sparkpulse.operators.metrics import as_timestamp, ts_lit
 from sparkpulse.session import work_dir
@@ -176,3 +177,37 @@ def outage_zero_fill_alerts(spark: SparkSession, root: str, as_of: str = ALERT_A
         "metric", "bucket_start", "band_low", "band_high", "value",
         MON.outside(F.col("value"), F.col("band_low"), F.col("band_high")).alias("is_anomaly"),
     )
+
+
+ALERT_THRESHOLD_BACKTEST_SQL = f"""
+WITH w AS ({_LONG_SQL}),
+long AS (
+  SELECT CAST(timezone('UTC', bucket_start) AS DATE) AS day, slot, metric, value FROM (
+    SELECT bucket_start, slot, 'users_feed' AS metric, CAST(users_feed AS DOUBLE) AS value FROM w WHERE has_feed
+    UNION ALL SELECT bucket_start, slot, 'likes', likes FROM w WHERE has_feed
+    UNION ALL SELECT bucket_start, slot, 'views', views FROM w WHERE has_feed
+    UNION ALL SELECT bucket_start, slot, 'ctr', ctr FROM w WHERE has_feed AND ctr IS NOT NULL
+    UNION ALL SELECT bucket_start, slot, 'users_msg', users_msg FROM w WHERE has_msg
+    UNION ALL SELECT bucket_start, slot, 'msgs', msgs FROM w WHERE has_msg)
+),
+tested AS (
+  SELECT t.metric, t.day, t.value, quantile_cont(h.value, 0.1) AS lower, quantile_cont(h.value, 0.9) AS upper
+  FROM long t JOIN long h ON h.metric = t.metric AND h.slot = t.slot AND h.day BETWEEN t.day - 8 AND t.day - 1
+  WHERE t.day >= (SELECT min(day) FROM long) + 8 GROUP BY t.metric, t.slot, t.day, t.value
+),
+judged AS (
+  SELECT metric, k, day, value < lower - k * (upper - lower) - 1e-9 OR value > upper + k * (upper - lower) + 1e-9 AS alert
+  FROM tested, (VALUES (1.5), (3.0)) ks(k)
+)
+SELECT metric, CAST(k AS DOUBLE) AS k, count(j.day) AS buckets, count(*) FILTER (WHERE alert) AS alerts,
+       count(DISTINCT j.day) FILTER (WHERE alert) AS days_alerted
+FROM (SELECT unnest(['users_feed', 'likes', 'views', 'ctr', 'users_msg', 'msgs']) AS metric) CROSS JOIN (VALUES (1.5), (3.0)) ks(k)
+LEFT JOIN judged j USING (metric, k) GROUP BY metric, k
+"""
+
+
+def alert_threshold_backtest(spark: SparkSession, root: str, factors: tuple[float, ...] = (1.5, 3.0)) -> DataFrame:
+    """How many alerts each band width would have raised over the whole history."""
+    feed, messages = read_table(spark, root, "feed_actions"), read_table(spark, root, "message_actions")
+    first = F.least(*[t.select(F.min(utc_day("time"))).scalar() for t in (feed, messages)])
+    return MON.backtest(MON.to_long(MON.bucket_metrics(feed, messages)), first, factors, HISTORY_DAYS)

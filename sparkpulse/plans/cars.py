@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkpulse.operators import experiments as E
 from sparkpulse.operators import ml as ML
-from sparkpulse.operators.distributions import box_stats, describe_long, pair_density, pearson_spearman
+from sparkpulse.operators.distributions import box_stats, describe_long, iqr_fences, line_fits, pair_density, pearson_spearman
 from sparkpulse.session import work_dir
 from sparkpulse.sources.sinks import write_table
 from sparkpulse.sources.tables import read_table
@@ -306,3 +306,41 @@ def title_status_logistic(spark: SparkSession, root: str, c: float = 1.0) -> Dat
     acc = full.select(F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("count"))) / F.sum("count")).scalar()
     return full.select("actual", "predicted", F.col("count").cast("long").alias("count"), acc.alias("accuracy"))
 
+
+
+STATE_PRICE_MILEAGE_REPORT_SQL = """
+WITH priced AS (SELECT * FROM car_listings WHERE price > 0 AND mileage IS NOT NULL),
+r AS (SELECT 'all' AS region, price, mileage FROM priced UNION ALL SELECT state, price, mileage FROM priced),
+q AS (SELECT region, quantile_cont(price, [0.25, 0.75]) AS p, quantile_cont(mileage, [0.25, 0.75]) AS m FROM r GROUP BY region),
+s AS (SELECT region, false AS cleaned, price, mileage FROM r
+      UNION ALL
+      SELECT r.region, true, price, mileage FROM r JOIN q ON r.region IS NOT DISTINCT FROM q.region
+      WHERE price BETWEEN p[1] - 1.5 * (p[2] - p[1]) AND p[2] + 1.5 * (p[2] - p[1])
+        AND mileage BETWEEN m[1] - 1.5 * (m[2] - m[1]) AND m[2] + 1.5 * (m[2] - m[1])),
+k AS (SELECT *, rank() OVER (PARTITION BY region, cleaned ORDER BY price)
+                + (count(*) OVER (PARTITION BY region, cleaned, price) - 1) / 2 AS rp,
+             rank() OVER (PARTITION BY region, cleaned ORDER BY mileage)
+                + (count(*) OVER (PARTITION BY region, cleaned, mileage) - 1) / 2 AS rm FROM s),
+f AS (SELECT region, cleaned, count(*) AS n, min(mileage) < max(mileage) AS line, min(price) < max(price) AS varied,
+             CASE WHEN line AND varied THEN corr(mileage, price) END AS pearson,
+             CASE WHEN line AND varied THEN corr(rm, rp) END AS spearman,
+             CASE WHEN line THEN regr_slope(price, mileage) END AS slope,
+             CASE WHEN line THEN regr_intercept(price, mileage) END AS intercept FROM k GROUP BY region, cleaned)
+SELECT region, cleaned, n, pearson, spearman, slope, intercept, pearson * pearson AS r2 FROM f
+"""
+
+
+def state_price_mileage_report(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation and regression line of price on mileage, overall and per
+    state, with all listings and without the outliers of each region."""
+    # marked keys tell the whole country, states and listings without a state apart
+    keys = F.array(F.lit("*"), F.coalesce(F.concat(F.lit("="), "state"), F.lit("-")))
+    rows = _priced_with_mileage(spark, root).select("price", "mileage", F.explode(keys).alias("key"))
+    kept = rows
+    for c in ("price", "mileage"):
+        fences = iqr_fences(rows, c, ["key"]).select("key", F.col("fence_low").alias("low"), F.col("fence_high").alias("high"))
+        kept = kept.join(fences, "key").where(F.col(c).between(F.col("low"), F.col("high"))).drop("low", "high")
+    both = rows.withColumn("cleaned", F.lit(False)).unionByName(kept.withColumn("cleaned", F.lit(True)))
+    region = F.when(F.col("key") == "*", "all").when(F.col("key") != "-", F.substr("key", F.lit(2)))
+    return line_fits(both, "mileage", "price", ["key", "cleaned"]).select(
+        region.alias("region"), "cleaned", "n", "pearson", "spearman", "slope", "intercept", "r2")

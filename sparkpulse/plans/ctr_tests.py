@@ -6,13 +6,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkpulse.operators import experiments as E
 from sparkpulse.operators.distributions import histogram
 from sparkpulse.operators.metrics import between_days, normalise_actions
-from sparkpulse.operators.resampling import hashed_draws, numbered
+from sparkpulse.operators.resampling import hashed_draws, numbered, poisson_sums
 from sparkpulse.functions.columns import safe_ratio
 from sparkpulse.sources.tables import read_table
 
@@ -193,3 +193,29 @@ def ctr_histogram(spark: SparkSession, root: str, bins: int = 50) -> DataFrame:
     """50 equal-width bins of per-user CTR for groups 0 and 1."""
     users = user_ctr_by_group(spark, root).where(F.col("ctr").isNotNull())
     return histogram(users, "ctr", ["exp_group"], bins)
+
+
+def exp_group_ctr_bootstrap(spark: SparkSession, root: str, replicates: int = 10000, level: float = 0.95, seed: int = 11) -> DataFrame:
+    """Bootstrap interval of the pooled CTR of group 1 minus that of group 0,
+    beside the p-values of the Welch and rank tests on per-user CTR."""
+    control, test = AB_GROUPS
+    users = user_ctr_by_group(spark, root).cache()
+    rated = users.where("ctr is not null")
+
+    def ratio(arm: int, likes: str = "likes", views: str = "views") -> Column:
+        own = F.col("exp_group") == arm
+        return safe_ratio(F.sum(F.when(own, F.col(likes))), F.sum(F.when(own, F.col(views))))
+
+    drawn = poisson_sums(users, ["exp_group"], ["views", "likes"], replicates, seed)
+    diffs = drawn.groupBy("replicate").agg((ratio(test) - ratio(control)).alias("diff")).where("diff is not null")
+    edges = diffs.select(F.percentile("diff", F.array(F.lit((1 - level) / 2), F.lit((1 + level) / 2)))).scalar()
+    p_value = lambda test_of: test_of(rated, "ctr", "exp_group", control, test).select("p_value").scalar()
+    return users.agg(
+        F.count_if(F.col("exp_group") == control).alias("n_control"), F.count_if(F.col("exp_group") == test).alias("n_test"),
+        ratio(control).alias("ctr_control"), ratio(test).alias("ctr_test"),
+    ).withColumn("diff", F.col("ctr_test") - F.col("ctr_control")).select(
+        "*", F.when(F.col("diff").isNotNull(), edges).alias("edges"),
+    ).select(
+        "n_control", "n_test", "ctr_control", "ctr_test", "diff", F.col("edges")[0].alias("ci_low"), F.col("edges")[1].alias("ci_high"),
+        ((F.col("edges")[0] > 0) | (F.col("edges")[1] < 0)).alias("significant"),
+        p_value(E.welch_ttest).alias("welch_p"), p_value(E.mann_whitney).alias("rank_p"))
