@@ -16,8 +16,9 @@ from sparkpulse.llm.rows import KEY, packed
 from sparkpulse.llm.staging import staged
 
 WORD = r"[^\x20\x09-\x0D]+"
-# Key ranges per source; a task sorts one range.
+# Key ranges per source: this many, or more where they would hold too many rows for a task to sort.
 RANGES = 1024
+RANGE_ROWS = 100_000
 SEED = 20
 
 
@@ -72,24 +73,26 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
         docs.select(
             F.col("doc_id").cast("long"), "source", F.xxhash64("text").alias("text_hash"),
             F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"), (-F.log(uniform) / quality_weight(text)).alias("key"),
-        ).withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * RANGES).cast("int")),
+        ),
         "sizes",
     )
+    ranges = max(RANGES, sized.count() // RANGE_ROWS)
+    sized = sized.withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * ranges).cast("int"))
     targets = staged(source_targets(sized, weights, share, epochs), "targets")
     upto = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = staged(
+    offsets = staged(
         sized.groupBy("source", "range").agg(F.sum("size").alias("words"))
         .withColumn("before", F.coalesce(F.sum("words").over(upto), F.lit(0)))
         .join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
         .select(F.col("source").alias("name"), F.col("range").alias("part"), "before", "source_size", "target"),
-        "ranges",
+        "offsets",
     )
     inside = Window.partitionBy("source", "range").orderBy("key", "doc_id", "text_hash").rowsBetween(Window.unboundedPreceding, -1)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     middle = F.col("before") + F.coalesce(F.col("earlier"), F.lit(0)) + F.col("size") / 2
     return (
         sized.withColumn("earlier", F.sum("size").over(inside))
-        .join(ranges, F.col("source").eqNullSafe(F.col("name")) & (F.col("range") == F.col("part")))
+        .join(offsets, F.col("source").eqNullSafe(F.col("name")) & (F.col("range") == F.col("part")))
         .withColumn("rounds", whole + (middle <= F.col("target") - whole * F.col("source_size")).cast("int"))
         .select("doc_id", "text_hash", "size", "source_size", "target", (F.col("rounds") * F.col("size")).cast("long").alias("taken"))
     )
