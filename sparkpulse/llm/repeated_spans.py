@@ -17,12 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkpulse.llm.rows import KEY, key_columns, packed
+from sparkpulse.llm.rows import KEY, LAST_ID, key_columns, packed
 from sparkpulse.llm.staging import staged
 from sparkpulse.llm.words import (RUN_BASES, SPACED_WORD, blocks, hashed_words, run_hashes, sliding, text_bytes,
                                   text_hashes, winnowed)
 
-LAST_ID = (1 << 63) - 1
 # A k-mer takes this share of a window; the rest is the room in which one is kept.
 KMER_SHARE = 0.4
 

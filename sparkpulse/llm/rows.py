@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # Id and text hash: repeated rows share a key, and with it their results.
 KEY = ["_row", "_text"]
+LAST_ID = (1 << 63) - 1  # stands for a null id where it must come last
 
 
 def key_columns(null_id: int = -1) -> list[Column]:

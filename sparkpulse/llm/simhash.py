@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkpulse.llm.components import component_members
+from sparkpulse.llm.rows import KEY, LAST_ID, packed
 from sparkpulse.llm.staging import staged
 from sparkpulse.llm.words import text_bytes
 
@@ -58,7 +59,7 @@ def text_fingerprint(text: bytes, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """``doc_id`` and the 64-bit ``fingerprint`` of each text, as a signed integer.
+    """``doc_id``, ``text_hash`` and the 64-bit ``fingerprint`` of each text, as a signed integer.
 
     Words are runs without ASCII white space, lower-cased in A-Z. A null text
     and one without words have the fingerprint 0.
@@ -66,10 +67,13 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = [text_fingerprint(t, shingle) for t in text_bytes(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64())], ["doc_id", "fingerprint"])
+            prints = [text_fingerprint(t, shingle) for t in text_bytes(batch.column(2))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(prints, pa.int64())], ["doc_id", "text_hash", "fingerprint"]
+            )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    return rows.mapInArrow(run, "doc_id long, text_hash long, fingerprint long")
 
 
 def _grid(count: int, max_bits: int) -> list[int]:
@@ -158,6 +162,17 @@ def close_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     return pairs.union(members.mapInArrow(run, "a long, b long"))
 
 
+def _grouped(docs: DataFrame, shingle: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The fingerprint of every row, and the ``group`` of every fingerprint.
+
+    Groups are named by a fingerprint, so ids that are null or repeated link nothing.
+    """
+    prints = staged(fingerprints(docs, shingle), "fingerprints")
+    nodes = staged(prints.select("fingerprint", F.col("fingerprint").alias("node")).distinct(), "distinct-fingerprints")
+    members = component_members(close_links(nodes, max_bits))
+    return prints, nodes.join(members, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("group"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """Groups of documents linked by fingerprints at most ``max_bits`` apart.
 
@@ -168,14 +183,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
     a group. An empty table gives an empty result, and other columns of
     ``docs`` are ignored.
     """
-    prints = staged(fingerprints(docs, shingle), "fingerprints")
-    groups = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "groups")
-    members = component_members(close_links(groups.where("node is not null"), max_bits))
-    named = groups.join(members, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    prints, groups = _grouped(docs, shingle, max_bits)
+    lowest = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("low")).join(groups, "fingerprint")
+    named = staged(groups.join(lowest.groupBy("group").agg(F.min("low").alias("component_id")), "group"), "groups")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` with only the smallest ``doc_id`` of each near-duplicate group, once."""
-    kept = near_duplicates(docs, shingle, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """``docs`` with one row of each near-duplicate group, that with the smallest ``doc_id``.
+
+    Rows without an id come last, and equal ids are decided by a hash of the text.
+    """
+    prints, groups = _grouped(docs, shingle, max_bits)
+    first = F.min(F.struct(F.coalesce("doc_id", F.lit(LAST_ID)).alias("_row"), F.col("text_hash").alias("_text")))
+    firsts = prints.groupBy("fingerprint").agg(first.alias("first")).join(groups, "fingerprint")
+    kept = staged(firsts.groupBy("group").agg(F.min("first").alias("first")).select("first.*"), "kept")
+    return packed(docs, null_id=LAST_ID).join(kept, KEY, "left_semi").dropDuplicates(KEY).select("doc.*")

@@ -1,13 +1,14 @@
 """Document operators against plain Python on small made-up rows."""
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
 import pytest
-from made_documents import SCHEMA, made_rows
+from made_documents import SCHEMA, made_rows, prose
 
 from sparkpulse.llm import decontaminate, language_spans, line_runs, quality_outliers, repeated_spans, simhash, source_mix
 
@@ -108,6 +109,17 @@ def test_near_duplicates(docs, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_odd_ids_link_nothing(spark):
+    # Four different texts; two share an id and two have none.
+    rng = random.Random(8)
+    a, b, c, d = (prose(rng, 80) for _ in range(4))
+    rows = [(5, a), (5, b), (None, c), (None, d), (None, a), (9, b), (5, a)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, r.component_id) for r in simhash.near_duplicates(table).collect()}
+    assert found == {(5, 5), (9, 5), (None, None), (None, 5)}
+    assert sorted(simhash.one_of_each_group(table).collect(), key=str) == sorted(table.limit(4).collect(), key=str)
+
+
 def test_large_cells_are_cut_into_blocks(spark, monkeypatch):
     monkeypatch.setattr(simhash, "BLOCK", 4)
     near = [(1 << a) | (1 << b) for a in range(12) for b in range(a, 12)]
