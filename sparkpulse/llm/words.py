@@ -117,6 +117,11 @@ def run_hashes(words: Words, size: int, base: int = RUN_BASES[0]) -> tuple[np.nd
     return scrambled(_run_sums(words.hash, starts, starts + size, base) + np.uint64(size)), whole
 
 
+def span_hashes(words: Words, starts: np.ndarray, ends: np.ndarray, base: int = RUN_BASES[0]) -> np.ndarray:
+    """Hash of the words from each start up to its end."""
+    return scrambled(_run_sums(words.hash, starts, ends, base) + (ends - starts).astype(np.uint64))
+
+
 def text_hashes(words: Words, base: int = RUN_BASES[0]) -> np.ndarray:
     """Hash of the whole word sequence of each text."""
     ends = np.cumsum(words.counts)

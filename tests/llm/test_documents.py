@@ -67,6 +67,31 @@ def test_repeated_spans(docs, empty):
     assert repeated_spans.drop_repeated_spans(empty).count() == 0
 
 
+def test_repeated_spans_where_paths_branch(spark):
+    # Texts put together from a few passages, cut anywhere, so that paths branch, end and return.
+    rng = random.Random(4)
+    passages = [prose(rng, rng.randint(8, 90)).split() for _ in range(9)]
+    rows = []
+    for i in range(150):
+        text = []
+        for _ in range(rng.randint(1, 6)):
+            passage = rng.choice(passages)
+            start = rng.choice([0, 0, rng.randrange(len(passage))])
+            text += passage[start : rng.choice([len(passage), rng.randint(start, len(passage))])]
+        rows.append((rng.choice([i, i // 2, -i]), " ".join(text)))
+    window, first, expected = 10, {}, Counter()
+    for i, text in sorted(rows):
+        w = text.split()
+        for s in range(len(w) - window + 1):
+            first.setdefault(tuple(w[s : s + window]), i)
+    for i, text in rows:
+        w = text.split()
+        gone = {x for s in range(len(w) - window + 1) if first[tuple(w[s : s + window])] < i for x in range(s, s + window)}
+        expected[i, " ".join(x for n, x in enumerate(w) if n not in gone)] += 1
+    got = repeated_spans.drop_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string"), window)
+    assert Counter(map(tuple, got.select("doc_id", "text").collect())) == expected
+
+
 def test_benchmark_overlap(spark, docs, empty):
     find = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+").findall
     texts = [t for _, t, *_ in made_rows()]
