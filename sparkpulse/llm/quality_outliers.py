@@ -4,7 +4,8 @@ Documents that pass the fixed limits are compared with others of their
 language and source. Mean and covariance of their statistics come from the
 minimum-covariance-determinant estimate: starting from medians, the three
 quarters of the rows nearest to the estimate give the next one, so junk cannot
-bend it. Documents far away in Mahalanobis distance are rejected.
+bend it. The fewer rows a group has, the more its covariance leans on that of
+its language. Documents far away in Mahalanobis distance are rejected.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ FEATURES = {"word_length": 0.08, "words_per_line": 0.6, "symbol_share": 0.15, "c
             "stutter_share": 0.15}
 CORE = 0.75  # share of a group's rows that the estimate rests on
 STEPS = 4
-LEAST_ROWS = 200  # smaller groups are judged together
+LANGUAGE_ROWS = 50  # rows that the covariance of the language counts as in each of its groups
 CHI_SQUARE_MEDIAN = 5.348  # of six degrees of freedom
 
 
@@ -80,19 +81,24 @@ def _features() -> list[Column]:
     return [value.alias(name) for name, value in zip(FEATURES, values)]
 
 
-def _with_spread(moments: DataFrame, floors: list[float]) -> DataFrame:
-    """Replaces the covariances ``c0_0``, ``c1_0``, ... by their Cholesky factor ``spread``, row by row.
+def _entries() -> list[str]:
+    """Names of the covariances, those of a symmetric matrix once."""
+    return [f"c{i}_{j}" for i in range(len(FEATURES)) for j in range(i + 1)]
+
+
+def _with_spread(moments: DataFrame) -> DataFrame:
+    """``group`` and ``center`` with ``covariance`` and its Cholesky factor ``spread``, row by row.
 
     Each entry is a column of its own, so that later ones refer to it.
     """
-    names = [f"c{i}_{j}" for i in range(len(floors)) for j in range(i + 1)]
-    for i, floor in enumerate(floors):
+    moments = moments.withColumn("covariance", F.array(*_entries()))
+    for i, floor in enumerate(FEATURES.values()):
         for j in range(i + 1):
             rest = sum((-F.col(f"c{i}_{k}") * F.col(f"c{j}_{k}") for k in range(j)), F.col(f"c{i}_{j}"))
             moments = moments.withColumn(
                 f"c{i}_{j}", F.sqrt(F.greatest(rest + floor**2, F.lit(1e-9))) if i == j else rest / F.col(f"c{j}_{j}")
             )
-    return moments.select("group", "center", F.array(*names).alias("spread"))
+    return moments.select("group", "center", "covariance", F.array(*_entries()).alias("spread"))
 
 
 def _with_distance(rows: DataFrame) -> DataFrame:
@@ -106,23 +112,19 @@ def _with_distance(rows: DataFrame) -> DataFrame:
     return rows.withColumn("distance", sum((F.col(z) * F.col(z) for z in solved), F.lit(0.0))).drop(*solved)
 
 
-def outlier_distances(stats: DataFrame) -> DataFrame:
-    """Adds ``distance``, squared and scaled so that clean rows follow a chi-square law.
-
-    Rows are grouped by ``lang`` and ``source``, nulls being values of their
-    own. Groups of fewer than ``LEAST_ROWS`` rows are estimated together.
-    """
-    names, floors = list(FEATURES), list(FEATURES.values())
-    sizes = stats.groupBy("lang", "source").agg(F.count("*").alias("rows")).where(F.col("rows") >= LEAST_ROWS).select(
-        F.xxhash64(F.struct("lang", "source"), F.col("lang").isNull(), F.col("source").isNull()).alias("group")
-    )
-    own = F.xxhash64(F.struct("lang", "source"), F.col("lang").isNull(), F.col("source").isNull())
-    rows = staged(
-        stats.select("*", *_features()).withColumn("own", own).join(staged(sizes, "large-groups"), F.col("own") == F.col("group"), "left")
-        .withColumn("group", F.coalesce("group", F.lit(0))).drop("own"),
-        "features",
+def _leaning(moments: DataFrame, languages: DataFrame) -> DataFrame:
+    """Moments of groups after adding those of their language as ``LANGUAGE_ROWS`` rows, of which one counts for the center."""
+    both = moments.join(languages.select(F.col("group").alias("language"), F.col("center").alias("middle"), "covariance"), "language")
+    mixed = lambda own, common, weight: (F.col("n") * own + weight * common) / (F.col("n") + weight)
+    return both.select(
+        "group", F.zip_with("center", "middle", lambda own, common: mixed(own, common, 1)).alias("center"),
+        *[mixed(F.col(c), F.col("covariance")[at], LANGUAGE_ROWS).alias(c) for at, c in enumerate(_entries())],
     )
 
+
+def _estimates(rows: DataFrame, languages: DataFrame | None = None) -> DataFrame:
+    """Center and spread of each ``group``, leaning on the estimates of ``languages`` if given."""
+    names, floors = list(FEATURES), list(FEATURES.values())
     middle = rows.groupBy("group").agg(*[F.percentile_approx(n, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(n) for n in names])
     spread = lambda i: F.greatest((F.col(names[i])[2] - F.col(names[i])[0]) / 1.349, F.lit(floors[i]))
     estimate = middle.select(
@@ -130,20 +132,36 @@ def outlier_distances(stats: DataFrame) -> DataFrame:
         F.array(*[spread(i) if i == j else F.lit(0.0) for i in range(len(names)) for j in range(i + 1)]).alias("spread"),
     )
     for _ in range(STEPS):
-        estimate = staged(estimate, "estimate")
-        near = _with_distance(rows.join(estimate, "group"))
+        near = _with_distance(rows.join(staged(estimate, "estimate").select("group", "center", "spread"), "group"))
         limits = staged(near.groupBy("group").agg(F.percentile_approx("distance", CORE).alias("limit")), "limits")
-        core = near.join(limits, "group").where("distance <= limit")
-        moments = core.groupBy("group").agg(
-            F.array(*[F.avg(n) for n in names]).alias("center"),
+        moments = near.join(limits, "group").where("distance <= limit").groupBy("group", "language").agg(
+            F.count("*").alias("n"), F.array(*[F.avg(n) for n in names]).alias("center"),
             *[F.covar_pop(a, names[j]).alias(f"c{i}_{j}") for i, a in enumerate(names) for j in range(i + 1)],
         )
-        estimate = _with_spread(moments, floors)
-    measured = _with_distance(rows.join(staged(estimate, "estimate"), "group"))
-    scale = staged(measured.groupBy("group").agg(F.percentile_approx("distance", 0.5).alias("half")), "scale")
-    return measured.join(scale, "group").withColumn(
+        estimate = _with_spread(moments if languages is None else _leaning(moments, languages))
+    return staged(estimate, "estimate")
+
+
+def outlier_distances(stats: DataFrame) -> DataFrame:
+    """Adds ``distance``, squared and scaled so that clean rows follow a chi-square law.
+
+    Rows are grouped by ``lang`` and ``source``, nulls being values of their
+    own. Every group has its own estimate; what few rows cannot tell comes from
+    all rows of the language, with a weight that falls smoothly as rows are added.
+    """
+    key = lambda *columns: F.xxhash64(F.struct(*columns), *[F.col(c).isNull() for c in columns])
+    rows = staged(stats.select("*", *_features(), key("lang", "source").alias("group"), key("lang").alias("language")), "features")
+    languages = _estimates(rows.withColumn("group", F.col("language")))
+    estimate = _estimates(rows, languages).select("group", "center", "spread")
+    measured = staged(_with_distance(rows.join(estimate, "group")).drop("center", "spread"), "distances")
+    half = F.percentile_approx("distance", 0.5)
+    common = measured.groupBy("language").agg(half.alias("common"))
+    scale = measured.groupBy("group", "language").agg(half.alias("own"), F.count("*").alias("n")).join(common, "language").select(
+        "group", ((F.col("n") * F.col("own") + LANGUAGE_ROWS * F.col("common")) / (F.col("n") + LANGUAGE_ROWS)).alias("half")
+    )
+    return measured.join(staged(scale, "scale"), "group").withColumn(
         "distance", F.col("distance") / F.greatest(F.lit(1.0), F.col("half") / CHI_SQUARE_MEDIAN)
-    ).drop("group", "center", "spread", "half")
+    ).drop("group", "language", "half")
 
 
 def judge_quality(docs: DataFrame, least_words: int = 20, most_repeated: float = 0.3, limit: float = 20.0) -> DataFrame:

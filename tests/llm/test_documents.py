@@ -220,3 +220,15 @@ def test_outliers_do_not_bend_the_estimate(spark):
                                         "capitals long, lines long, duplicate_lines long, repeated_words long, stutters long")
     far = {r.doc_id for r in quality_outliers.outlier_distances(table).where("distance > 20").collect()}
     assert far == set(range(1000, 1150))
+
+
+def test_small_groups_have_estimates_of_their_own(spark):
+    # Invented statistics: one source writes much longer words than the others of its language, and one document is full of symbols.
+    rng = np.random.default_rng(2)
+    sizes = {("aa", "s"): (900, 5), ("aa", "t"): (40, 12), ("bb", "s"): (40, 15)}
+    rows = [(lang, source, 300, int(300 * length * rng.normal(1, 0.02)), 0, 3, 9, 0, 0, 0) for (lang, source), (n, length) in sizes.items() for _ in range(n)]
+    rows += [("aa", "t", 300, 3600, 280, 3, 9, 0, 0, 0), ("aa", "alone", 300, 1500, 290, 290, 9, 0, 290, 290)]
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, lang string, source string, words long, word_chars long, "
+                                  "symbols long, capitals long, lines long, duplicate_lines long, repeated_words long, stutters long")
+    far = {r.doc_id for r in quality_outliers.outlier_distances(table).where("distance > 20").collect()}
+    assert far == {980, 981}
