@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -49,6 +50,21 @@ def test_personal_data(spark):
     assert personal_data.find_personal_data(table.withColumnRenamed("row", "doc_id").limit(0)).count() == 0
 
 
+def test_personal_data_in_other_forms(spark):
+    # Addresses and numbers are made up for the test; the last four texts hold none.
+    rng = random.Random(5)
+    digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    cards = [c for c in (f"4{digits(15)}" for _ in range(3000)) if is_valid("card", c)]
+    texts = [f"call +1 ({digits(3)}) 555-{digits(4)} or write to ab.{digits(2)}@mail.example.com now" for _ in range(300)]
+    texts += [f"paid with {c} today" for c in cards] + [f"order {digits(7)} of {digits(20)} and {digits(3)}@{digits(3)} came" for _ in range(300)]
+    odd = {"call (017) 555-7713 or": "phone:(017) 555-7713", "write to name @ mail.example.com now": "email:name @ mail.example.com",
+           "paid with 4111.1111.1111.1111 today": "card:4111.1111.1111.1111", "paid with 4111.1111.1111.1112 today": None,
+           "on 2024-01-15 we": None, "sold 1,000,000,000 of": None, "key a8123-456-7890f is": None}
+    table = spark.createDataFrame(list(enumerate([*odd, *texts])), "doc_id long, text string")
+    got = {r.doc_id: [f"{s.kind}:{s.value}" for s in r.spans] for r in personal_data.find_personal_data(table).where(f"doc_id < {len(odd)}").collect()}
+    assert [got[i] for i in range(len(odd))] == [[x] if x else [] for x in odd.values()]
+
+
 def test_preference_pairs(spark):
     # Made-up chat turns.
     schema = "conv_id long, turn int, role string, text string"
