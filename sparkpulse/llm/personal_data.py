@@ -186,7 +186,7 @@ def find_personal_data(docs: DataFrame, sample: int = 20_000, precision: float =
     exclusive end. ``base`` has the well-formed spans; ``spans`` adds the
     candidates that the trees accept where no well-formed span lies. The trees
     learn from about ``sample`` candidates whose label is known, chosen by a
-    hash, and thresholds come from as many others; a kind needs the share
+    hash, and thresholds come from all others; a kind needs the share
     ``precision`` of personal data above its threshold. Null and empty texts
     have no spans, repeated rows get equal ones, and without examples of both
     sorts nothing is added.
@@ -194,15 +194,15 @@ def find_personal_data(docs: DataFrame, sample: int = 20_000, precision: float =
     rows = staged(_proposed(docs).withColumn("row", F.monotonically_increasing_id()), "proposed-spans")
     candidates = staged(_candidates(rows), "candidates")
     known = candidates.where("label is not null")
-    share = min(1.0, 2 * sample / max(1, known.count()))
+    share = min(0.5, sample / max(1, known.count()))
     place = F.pmod(F.xxhash64("value", "start", "row"), F.lit(1 << 20)) / float(1 << 20)
     examples = _with_vector(known.withColumn("place", place), _rewritten(F.col("value")))
-    learned = examples.where(F.col("place") < share / 2)
+    learned = examples.where(F.col("place") < share)
     spans = F.col("base")
     if learned.select("label").distinct().count() == 2:
         trees = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=10, maxDepth=4, seed=1).fit(learned.select("vector", "label"))
         scored = lambda vectors: trees.transform(vectors).withColumn("chance", vector_to_array("probability")[1])
-        limits = _thresholds(scored(examples.where(F.col("place").between(share / 2, share))), precision)
+        limits = _thresholds(scored(examples.where(F.col("place") >= share)), precision)
         accepted = F.lit(False)
         for kind, limit in limits.items():
             accepted = accepted | ((F.col("kind") == kind) & (F.col("chance") >= limit))
