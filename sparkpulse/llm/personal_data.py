@@ -37,7 +37,7 @@ LOOSE = {
     "phone": r"[+(]?[0-9](?:[\x20()./-]{0,2}+[0-9]){6,16}+",
 }
 # What a text must hold for either pattern of a kind to match.
-HINT = {"email": "@", "ip": r"[0-9][.,:][0-9]", "card": r"[0-9][\x20./-]?[0-9]", "phone": r"[0-9][\x20()./-]{0,2}[0-9]"}
+HINT = {"email": "@", "ip": r"[0-9][.,:][0-9]", "card": r"[0-9][\x20./-]?[0-9]", "phone": r"\+[0-9]|[0-9][\x20()./-]{0,2}[0-9]"}
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 # Dates look like phone numbers to the loose pattern.
 YEAR, MONTH, DAY = "(?:19|20)[0-9]{2}", "(?:0?[1-9]|1[0-2])", "(?:0?[1-9]|[12][0-9]|3[01])"

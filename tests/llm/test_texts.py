@@ -16,6 +16,7 @@ SAMPLES = [
     "write to a.b@mail.example.com, c@d or x@y.zz@w.example", "at 10.0.0.255 and 10.0.0.256, 1.2.3.4.5.6.7.8, 0001.2.3.4",
     "card 4111 1111 1111 1111 or 4111-1111-1111-1112, 41111111111111111111111", "ring +1 (017) 555-7713. or +12 or +123456789012345678",
     "é é 4111111111111111 +44 20 7946 0000 10.1.1.1 me@here.example", "7" * 30_000, "a" * 30_000 + "@", None, "",
+    "ring +4 - 9 - 1 - 2 - 3 - 4 - 5 - 6",
 ]
 BASE = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
