@@ -63,14 +63,18 @@ def _trigrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def learn_languages(docs: DataFrame, sample: int = 20_000) -> LanguageModel:
-    """Learns from about ``sample`` rows with a ``lang``, chosen by a hash of their text.
+    """Learns from about ``sample`` rows of each ``lang``, or all if it has fewer, chosen by a hash of their text.
 
+    The text with the lowest hash is always among them, so that every language is learned.
     Rows without text or ``lang`` teach nothing. One row per language and
     trigram slot at most reaches the driver.
     """
-    labelled = docs.where("lang is not null and text is not null").select("lang", "text")
-    share = min(1.0, sample / max(1, docs.where("lang is not null").count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 20)).alias("place")
+    labelled = docs.where("lang is not null and text is not null").select("lang", "text", place)
+    limits = labelled.groupBy("lang").agg(
+        F.greatest(F.min("place"), F.ceil(F.lit(sample) / F.count("*") * (1 << 20)) - 1).alias("limit")
+    )
+    chosen = labelled.join(F.broadcast(limits), "lang").where("place <= limit").select("lang", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}

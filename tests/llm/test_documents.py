@@ -198,6 +198,13 @@ def test_languages(spark, docs, empty):
     assert language_spans.identify_languages(empty, model).count() == 0
 
 
+def test_rare_languages_are_learned(spark):
+    # Invented words; one language has a single row beside thousands of another.
+    rows = [("ab", f"tolo miru lota rumi {i}") for i in range(3000)] + [("cd", "schen ochst zwerg pfitz")]
+    model = language_spans.learn_languages(spark.createDataFrame(rows, "lang string, text string"), sample=20)
+    assert model.languages == ["ab", "cd"]
+
+
 def test_quality(docs, empty):
     expected = {}
     for i, text, *_ in made_rows():
