@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkpulse.operators.ranking import running_sum
+from sparkpulse.operators.ranking import running_sums
 
 MONEY = "decimal(18,6)"
 
@@ -37,10 +37,5 @@ def abc_classify(items: DataFrame, item: str, measure: str, by: Sequence[str] =
     """Adds ``cum``, ``total`` and the class of each item of ``items`` (one
     row per item and ``by`` group) by ``measure``. The running sum is computed
     range by range, never in a single partition."""
-    by = list(by)
-    cum = running_sum(items, measure, measure, by=by, descending=True, tie_break=[item], out="cum")
-    if by:
-        joined = cum.join(items.groupBy(*by).agg(F.sum(measure).alias("total")), by)
-    else:
-        joined = cum.withColumn("total", items.select(F.sum(measure)).scalar())
-    return joined.withColumn(out, abc_class(F.col("cum"), F.col("total"), cuts))
+    summed = running_sums(items, {"cum": measure}, measure, by, descending=True, tie_break=[item], totals={"total": measure})
+    return summed.withColumn(out, abc_class(F.col("cum"), F.col("total"), cuts))

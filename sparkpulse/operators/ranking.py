@@ -1,84 +1,108 @@
-"""Global running sums, average ranks and exact quantiles without a
-single-partition window.
-
-An unpartitioned ``Window.orderBy`` moves every row into one task. Here the
-ordering value is first cut into ranges whose boundaries come from
-``approxQuantile`` (a few hundred numbers reach the driver). Each range is
-windowed on its own partition, and the totals of the earlier ranges, a
-table of at most ``groups x ranges`` rows, are added back. The result is
-exact; the boundaries only decide how the work is spread.
+"""Running sums, average ranks and exact quantiles over rows of any number.
+
+An unpartitioned ``Window.orderBy`` moves every row into one task, and so
+does one large group or one frequent value. Here rows are first laid out in
+sorted ranges over group, value and tie-break together, so that a large
+group or a frequent value is spread over several ranges. Each range is
+summed on its own, and what stands in earlier ranges is added afterwards.
+Only groups that continue from one range into the next need that, which are
+at most as many as there are ranges, so this small table is broadcast.
+
+The layout is written to the checkpoint folder when a function is called.
+Both passes then read the same rows in the same ranges, also after an
+executor is lost or when a double sums to another last digit.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_RID = "__range_id"
+from sparkpulse.session import checkpoint_root
 
+RANGE = "__range"
+# Characters of a text key that decide its range; Spark samples the keys on the driver.
+KEY_CHARS = 32
 
-def _num_ranges(df: DataFrame, ranges: int | None) -> int:
-    if ranges:
-        return ranges
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(16, min(4096, parts))
 
+def sorted_ranges(df: DataFrame, order: Sequence[str | Column], ranges: int | None = None) -> DataFrame:
+    """``df`` with the number ``__range`` of a sorted range for each row: rows
+    of a lower range never come after rows of a higher one in ``order``.
 
-def range_id(df: DataFrame, order_col: str, ranges: int | None = None, descending: bool = False) -> Column:
-    """A range number for each row such that all rows of a lower number come
-    before all rows of a higher one in the requested order, and equal values
-    share a range. NULL values get range 0 (ordered first)."""
-    n = _num_ranges(df, ranges)
-    probs = [i / n for i in range(1, n)]
-    cuts = df.approxQuantile(order_col, probs, 1.0 / (4 * n)) if probs else []
-    cuts = sorted({float(c) for c in cuts})
-    x = F.col(order_col).cast("double")
-    if not cuts:
-        rid = F.lit(1)
-    else:
-        # number of cuts strictly below x: all equal values get one id
-        rid = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda b: b < x)) + F.lit(1)
-        if descending:
-            rid = F.lit(len(cuts) + 2) - rid
-    return F.when(x.isNull(), F.lit(0)).otherwise(rid)
+    Range borders come from Spark's own sample of the keys. Without ``ranges``
+    adaptive execution chooses their number by size.
+    """
+    checkpoint_root(df.sparkSession)
+    laid = df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)
+    return laid.withColumn(RANGE, F.spark_partition_id()).checkpoint()
+
+
+def _range_keys(df: DataFrame, columns: Sequence[str]) -> list[Column]:
+    kinds = dict(df.dtypes)
+    return [F.substring(c, 1, KEY_CHARS) if kinds[c] == "string" else F.col(c) for c in columns]
 
 
-def running_sum(
+def running_sums(
     df: DataFrame,
-    weight: str,
+    sums: Mapping[str, str],
     order_col: str,
     by: Sequence[str] = (),
     descending: bool = False,
     tie_break: Sequence[str] = (),
-    out: str = "cum",
+    totals: Mapping[str, str] | None = None,
     ranges: int | None = None,
 ) -> DataFrame:
-    """Adds ``out`` = sum of ``weight`` over all rows of the same ``by`` group
-    that come before the row or are the row itself, in the order of
-    ``order_col`` (then ``tie_break`` ascending)."""
-    by = list(by)
-    with_rid = df.withColumn(_RID, range_id(df, order_col, ranges, descending))
-    totals = with_rid.groupBy(*by, _RID).agg(F.sum(weight).alias("__range_total"))
-    earlier = Window.partitionBy(*by).orderBy(_RID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *by, _RID, F.coalesce(F.sum("__range_total").over(earlier), F.lit(0)).alias("__offset")
-    )
-    order_expr = F.col(order_col).desc_nulls_last() if descending else F.col(order_col).asc_nulls_first()
-    inside = (
-        Window.partitionBy(*by, _RID)
-        .orderBy(order_expr, *[F.col(c).asc() for c in tie_break])
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    """Adds running sums of several columns in one pass.
+
+    ``sums`` maps each new column to the column it adds up over the rows of
+    the same ``by`` group up to and including the row itself, ordered by
+    ``order_col`` (NULL first, or last if ``descending``) and then by
+    ``tie_break``. ``totals`` maps new columns to columns summed over the whole
+    group. Groups whose key is NULL are groups like any other. Rows equal in
+    all these columns come in any order.
+    """
+    by, totals = list(by), dict(totals or {})
+    order = F.col(order_col).desc_nulls_last() if descending else F.col(order_col).asc_nulls_first()
+    laid = sorted_ranges(df, [*_range_keys(df, by), order, *_range_keys(df, tie_break)], ranges)
+
+    weights = sorted({*sums.values(), *totals.values()})
+    own = [f"__own_{i}" for i in range(len(weights))]
+    parts = laid.groupBy(*by, RANGE).agg(*[F.sum(w).alias(o) for w, o in zip(weights, own)])
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    at = {w: i for i, w in enumerate(weights)}
+    spread = parts.select(
+        *[F.col(c).alias(f"__by_{i}") for i, c in enumerate(by)], F.col(RANGE).alias("__at"),
+        F.count("*").over(group).alias("__parts"),
+        *[F.sum(own[at[w]]).over(earlier).alias(f"__before_{i}") for i, w in enumerate(sums.values())],
+        *[F.sum(own[at[w]]).over(group).alias(f"__all_{i}") for i, w in enumerate(totals.values())],
+    ).where("__parts > 1")
+
+    inside = Window.partitionBy(*by, RANGE)
+    upto = inside.orderBy(order, *tie_break).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = laid.select(
+        "*", *[F.sum(w).over(upto).alias(f"__upto_{i}") for i, w in enumerate(sums.values())],
+        *[F.sum(w).over(inside).alias(f"__here_{i}") for i, w in enumerate(totals.values())],
     )
-    local = with_rid.withColumn("__local", F.sum(weight).over(inside))
-    return (
-        local.join(offsets, on=[*by, _RID], how="inner")
-        .withColumn(out, F.col("__offset") + F.col("__local"))
-        .drop(_RID, "__local", "__offset")
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"__by_{i}")) for i, c in enumerate(by)], F.col(RANGE) == F.col("__at"))
+    found = local.join(F.broadcast(spread), same, "left")
+    return found.select(
+        *[c for c in df.columns if c not in sums and c not in totals],
+        *[F.when(F.col(f"__before_{i}").isNull(), F.col(f"__upto_{i}")).otherwise(F.col(f"__before_{i}") + F.col(f"__upto_{i}")).alias(c)
+          for i, c in enumerate(sums)],
+        *[F.coalesce(f"__all_{i}", f"__here_{i}").alias(c) for i, c in enumerate(totals)],
     )
 
 
+def running_sum(df: DataFrame, weight: str, order_col: str, by: Sequence[str] = (), descending: bool = False,
+                tie_break: Sequence[str] = (), out: str = "cum", ranges: int | None = None) -> DataFrame:
+    """``running_sums`` of the single column ``weight`` into ``out``."""
+    return running_sums(df, {out: weight}, order_col, by, descending, tie_break, ranges=ranges)
+
+
 def value_ranks(df: DataFrame, value: str, by: Sequence[str] = (), ranges: int | None = None) -> DataFrame:
     """One row per distinct non-NULL ``value`` within ``by``: ``ties`` (its
     count) and ``rank``, the average 1-based rank that tied values share."""
@@ -90,6 +114,28 @@ def value_ranks(df: DataFrame, value: str, by: Sequence[str] = (), ranges: int |
     )
 
 
+def with_average_ranks(df: DataFrame, ranks: Mapping[str, str], by: Sequence[str] = (), ranges: int | None = None) -> DataFrame:
+    """Adds the average rank of several numeric columns within ``by``.
+
+    ``ranks`` maps each new column to the column it ranks. All columns share
+    one layout: their distinct values are counted and ranked as one table. Rows
+    must have no NULL in these columns; NaN is a value above all others.
+    """
+    columns = list(ranks.values())
+    long = df.select(*by, F.explode(F.array(*[
+        F.struct(F.lit(i).alias("__column"), F.col(c).cast("double").alias("__value")) for i, c in enumerate(columns)
+    ])).alias("__x")).select(*by, "__x.*")
+    found = value_ranks(long, "__value", [*by, "__column"], ranges)
+    out = df
+    for i, (name, c) in enumerate(ranks.items()):
+        own = found.where(F.col("__column") == i).select(
+            *[F.col(b).alias(f"__by_{j}") for j, b in enumerate(by)], "__value", F.col("rank").alias(name))
+        same = reduce(Column.__and__, [F.col(b).eqNullSafe(F.col(f"__by_{j}")) for j, b in enumerate(by)],
+                      F.col(c).cast("double") == F.col("__value"))
+        out = out.join(own, same).drop("__value", *[f"__by_{j}" for j in range(len(by))])
+    return out
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
@@ -103,50 +149,35 @@ def exact_quantiles(
 
     Equal to Spark's ``percentile`` and DuckDB's ``quantile_cont``, but works
     by rank over distinct values, so a group of any size never has to fit in
-    one aggregation buffer.
+    one aggregation buffer. Each distinct value knows the positions it covers,
+    and one aggregate picks those that the probabilities ask for.
     """
     by = list(by)
     names = list(names) if names else [f"q{i}" for i in range(len(probs))]
     counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("__t"))
-    cum = running_sum(counts, "__t", value, by=by, out="__cum", ranges=ranges).select(
-        *by,
-        F.col(value).cast("double").alias("__v"),
-        (F.col("__cum") - F.col("__t")).alias("__first"),
-        (F.col("__cum") - F.lit(1)).alias("__last"),
-    )
-    sizes = counts.groupBy(*by).agg(F.sum("__t").alias("n"))
-    targets = sizes.select(
-        *by, "n",
-        F.explode(F.array(*[
-            F.struct(F.lit(i).alias("qi"), (F.lit(float(p)) * (F.col("n") - 1)).alias("pos"))
-            for i, p in enumerate(probs)
-        ])).alias("t"),
-    ).select(*by, "n", "t.qi", "t.pos")
-    targets = targets.select(
-        *by, "n", "qi", "pos",
-        F.explode(F.array(F.floor("pos").cast("long"), F.ceil("pos").cast("long"))).alias("k"),
-    ).dropDuplicates([*by, "qi", "k"])
-    cond = [targets[c].eqNullSafe(cum[c]) for c in by]
-    cond += [targets["k"] >= cum["__first"], targets["k"] <= cum["__last"]]
-    hits = targets.join(cum, on=cond, how="inner").select(
-        *[targets[c] for c in by], "n", "qi", "pos", "k", "__v"
-    )
-    per_q = hits.groupBy(*by, "n", "qi", "pos").agg(
-        F.min_by("__v", "k").alias("v_lo"), F.max_by("__v", "k").alias("v_hi")
-    ).select(
-        *by, "n", "qi",
-        (F.col("v_lo") + (F.col("pos") - F.floor("pos")) * (F.col("v_hi") - F.col("v_lo"))).alias("q"),
-    )
-    wide = per_q.groupBy(*by, "n").pivot("qi", list(range(len(probs)))).agg(F.first("q"))
-    return wide.select(*by, "n", *[F.col(str(i)).alias(nm) for i, nm in enumerate(names)])
+    cum = running_sums(counts, {"__upto": "__t"}, value, by=by, totals={"n": "__t"}, ranges=ranges)
+    v = F.col(value).cast("double")
+
+    def at(position: Column) -> Column:
+        return F.max(F.when((position < F.col("__upto")) & (position >= F.col("__upto") - F.col("__t")), v))
+
+    picked = []
+    for i, p in enumerate(probs):
+        position = F.lit(float(p)) * (F.col("n") - 1)
+        picked += [at(F.floor(position)).alias(f"__low_{i}"), at(F.ceil(position)).alias(f"__high_{i}")]
+    found = cum.groupBy(*by, "n").agg(*picked)
+
+    def between(i: int, p: float) -> Column:
+        position = F.lit(float(p)) * (F.col("n") - 1)
+        low, high = F.col(f"__low_{i}"), F.col(f"__high_{i}")
+        return low + (position - F.floor(position)) * (high - low)
+
+    return found.select(*by, "n", *[between(i, p).alias(name) for i, (p, name) in enumerate(zip(probs, names))])
 
 
 def row_index(df: DataFrame, order_col: str, by: Sequence[str] = (), out: str = "idx",
               tie_break: Sequence[str] = (), ranges: int | None = None) -> DataFrame:
     """Adds a 0-based position of each row within ``by`` in the order of
-    ``order_col`` then ``tie_break``, which together must be unique."""
-    with_one = df.withColumn("__one", F.lit(1))
-    return running_sum(with_one, "__one", order_col, by=by, out="__pos", tie_break=tie_break,
-                       ranges=ranges).withColumn(
-        out, F.col("__pos") - F.lit(1)
-    ).drop("__one", "__pos")
+    ``order_col`` then ``tie_break``; rows equal in all of them come in any order."""
+    counted = running_sums(df.withColumn("__one", F.lit(1)), {out: "__one"}, order_col, by, tie_break=tie_break, ranges=ranges)
+    return counted.withColumn(out, F.col(out) - 1).drop("__one")
