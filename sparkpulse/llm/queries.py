@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkpulse.llm import decontaminate, language_spans, lattice_score, line_runs, personal_data, quality_outliers, repeated_spans, simhash, source_mix
+from sparkpulse.llm import decontaminate, digest_index, language_spans, lattice_score, line_runs, personal_data, quality_outliers, repeated_spans, simhash, source_mix
 
 
 def _fold(parts: int) -> Column:
@@ -98,3 +98,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *[count(kind) for kind in personal_data.KINDS], F.sha2(written("base"), 256).alias("base_sha256"),
         written("spans").alias("spans"),
     )
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts of every document and the one that stays."""
+    found = digest_index.exact_copies(spark.read.parquet(f"{folder}/documents.parquet"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
