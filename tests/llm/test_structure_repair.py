@@ -50,7 +50,7 @@ def _made(seed, count):
     return rows
 
 
-def _python_repair(rows):
+def python_repair(rows):
     rows = sorted(((t, r or "", x or "") for _, t, r, x, *_ in rows), key=lambda r: (r[0] is not None, r[0] or 0, r[1], r[2]))
     seen, codes = set(), []
     for _, role, text in rows:
@@ -92,7 +92,7 @@ def test_repair_equals_search_over_all_edits(spark, monkeypatch, segment):
     audits = repair.audits.collect()
     assert len(audits) == len(by_conv)
     for got in audits:
-        audit, repaired = _python_repair(by_conv[got.conv_id])
+        audit, repaired = python_repair(by_conv[got.conv_id])
         assert {k: got[k] for k in audit} == audit
         assert turns[got.conv_id] == repaired
 
