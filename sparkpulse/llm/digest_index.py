@@ -30,9 +30,14 @@ class DigestIndex:
     folder and number of buckets goes on where this one stopped.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: str = ROW, buckets: int = 64):
-        """``columns`` lists, in SQL form, what is kept beside ``digest``."""
-        self.spark, self.path, self.buckets = spark, path, buckets
+    def __init__(self, spark: SparkSession, path: str, columns: str = ROW, buckets: int | None = None):
+        """``columns`` lists, in SQL form, what is kept beside ``digest``.
+
+        There are as many ``buckets`` as the session has shuffle partitions,
+        unless a number is given. It must be the same each time a folder is opened.
+        """
+        self.spark, self.path = spark, path
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.table = f"digests_{uuid.uuid4().hex}"
         self.schema = f"digest BINARY, {columns}"
         if path_exists(spark, path):
@@ -52,17 +57,17 @@ class DigestIndex:
 
     def unseen(self, batch: DataFrame) -> DataFrame:
         """The rows of ``batch`` whose digest the index lacks."""
+        dealt = batch.repartition(self.buckets, "digest")
         if not self.spark.catalog.tableExists(self.table):
-            return batch
-        return batch.join(self.rows().select("digest").hint("merge"), "digest", "left_anti")
+            return dealt
+        return dealt.join(self.rows().select("digest").hint("merge"), "digest", "left_anti")
 
     def add(self, batch: DataFrame) -> None:
         """Appends the new digests of ``batch``, which has one row per digest."""
         columns = self.rows().columns
         (
-            self.unseen(batch).select(columns).repartition(self.buckets, "digest")
-            .write.format("parquet").mode("append").bucketBy(self.buckets, "digest").sortBy("digest")
-            .option("path", self.path).saveAsTable(self.table)
+            self.unseen(batch).select(columns).write.format("parquet").mode("append")
+            .bucketBy(self.buckets, "digest").sortBy("digest").option("path", self.path).saveAsTable(self.table)
         )
 
     def close(self) -> None:
