@@ -114,11 +114,11 @@ def prefix_trie(turns: DataFrame, height: int = 64) -> Trie:
     """
     role, text = (F.coalesce(c, F.lit("")) for c in ("role", "text"))
     here = F.col("position").isNotNull()
-    rows = turns.where("conv_id IS NOT NULL").select(
+    rows = staged(turns.where("conv_id IS NOT NULL").select(
         F.col("conv_id").cast("long").alias("conv_id"), F.col("position").cast("long").alias("position"),
         F.coalesce(F.floor((F.col("position") - 1) / height), F.lit(0)).alias("band"),
         F.regexp_count(text, F.lit(WORD)).cast("long").alias("words"),
-        F.when(here, F.xxhash64("position", role, text)).alias("turn_a"), F.when(here, F.xxhash64(text, "position", role)).alias("turn_b"))
+        F.when(here, F.xxhash64("position", role, text)).alias("turn_a"), F.when(here, F.xxhash64(text, "position", role)).alias("turn_b")), "trie-turns")
     band = Window.partitionBy("conv_id")
     before = band.orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
     # Turn hashes hold their position, so a sequence is known by their exclusive or, which bands can pass on.
