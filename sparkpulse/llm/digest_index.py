@@ -90,8 +90,12 @@ def _judged(docs: DataFrame, payload: list[Column], index: DigestIndex | None, b
         newest = F.max(F.struct("doc_id", "run", "row")).alias("newest")
         index.add(rows.where(batch == number).groupBy("digest").agg(newest).select("digest", "newest.*"))
 
-    groups = rows.groupBy("digest").agg(F.count("*").alias("group_size")).join(
-        index.rows().toDF("digest", "keep_id", "keep_run", "keep_row"), "digest")
+    # Written first, so that both sides of the last join are shuffled and Spark can split a text with very many copies.
+    groups = staged(
+        rows.groupBy("digest").agg(F.count("*").alias("group_size"))
+        .join(index.rows().toDF("digest", "keep_id", "keep_run", "keep_row"), "digest"),
+        "digest-groups",
+    )
     kept = (F.col("run") == F.col("keep_run")) & (F.col("row") == F.col("keep_row"))
     return rows.join(groups, "digest").withColumn("kept", kept)
 
