@@ -122,11 +122,11 @@ def mann_whitney(df: DataFrame, value: str, group: str, a, b, by: Sequence[str]
 def wilcoxon_signed_rank(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
     """Signed-rank test of ``x - y``: zero differences dropped, average ranks
     of absolute differences, statistic ``min(W+, W-)``, normal approximation
-    with tie correction and no continuity correction."""
-    d = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).withColumn(
-        "__d", F.col(x).cast("double") - F.col(y).cast("double")).where(F.col("__d") != 0)
-    d, keys = _global_key(d, by)
-    d = d.withColumn("__abs", F.abs("__d"))
+    with tie correction and no continuity correction. A group whose pairs are
+    all equal keeps its row, with n = 0 and neither statistic nor p-value."""
+    pairs, keys = _global_key(df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).withColumn(
+        "__d", F.col(x).cast("double") - F.col(y).cast("double")), by)
+    d = pairs.where(F.col("__d") != 0).withColumn("__abs", F.abs("__d"))
     ranks = value_ranks(d, "__abs", keys)
     signs = d.groupBy(*keys, "__abs").agg(
         F.count_if(F.col("__d") > 0).alias("pos"), F.count_if(F.col("__d") < 0).alias("neg"))
@@ -140,9 +140,10 @@ def wilcoxon_signed_rank(df: DataFrame, x: str, y: str, by: Sequence[str] = ())
     stat = F.least("w_pos", "w_neg")
     var = n * (n + 1) * (2 * n + 1) / 24 - F.col("tie_sum") / 48
     z = F.when(var > 0, (stat - n * (n + 1) / 4) / F.sqrt(var))
-    out = s.select(*keys, n.cast("long").alias("n"), stat.alias("statistic"), z.alias("__z"))
-    out = out.withColumn("p_value", F.least(F.lit(1.0), D.normal_two_sided_p(F.col("__z")))).drop("__z")
-    return _finish(out, by)
+    out = pairs.select(*keys).distinct().join(
+        s.select(*keys, n.cast("long").alias("n"), stat.alias("statistic"), z.alias("__z")), keys, "left").fillna(0, ["n"])
+    p = F.least(F.lit(1.0), D.normal_two_sided_p(F.col("__z")))
+    return _finish(out.withColumn("p_value", F.when(F.col("__z").isNotNull(), p)).drop("__z"), by)
 
 
 def kruskal_wallis(df: DataFrame, value: str, group: str, by: Sequence[str] = ()) -> DataFrame:

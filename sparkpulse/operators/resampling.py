@@ -2,14 +2,14 @@
 
 Randomness is hashed from ``(seed, id, replicate)``, so results do not depend
 on partitioning or task retries. No bootstrap copies rows: means are treated
-through their moments, and tables with few distinct rows through the counts
+through their characteristic function, and tables with few distinct rows through the counts
 of those rows. Draws of a fixed size use hashed indices into a numbered table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from statistics import NormalDist
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -27,41 +27,83 @@ def uniform_hash(*cols: Column) -> Column:
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(_TWO53)
 
 
+# The distribution of a resampled difference is put together from this many waves over REACH
+# standard errors to both sides, which tells apart what lies a hundredth of a standard error apart.
+WAVES, REACH, BLUR = 1024, 8.0, 0.01
+_FREQUENCY = np.arange(1, WAVES + 1) * np.pi / REACH
+
+
+def _wave_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per segment and arm the sums of ``exp(i w x) - 1`` over this task's values, one row per frequency."""
+    sums: dict[tuple, np.ndarray] = {}
+    for pdf in batches:
+        for key, own in pdf.groupby(["segment", "arm"], dropna=False):
+            for begin in range(0, len(own), 1000):
+                part = own.iloc[begin:begin + 1000]
+                angle = np.outer(part.x.to_numpy(), _FREQUENCY)
+                waves = -2 * np.sin(angle / 2) ** 2 + 1j * np.sin(angle)
+                sums[key] = sums.get(key, 0) + part.n.to_numpy(float) @ waves
+    for (segment, arm), total in sums.items():
+        yield pd.DataFrame({"segment": segment, "arm": arm, "wave": np.arange(WAVES), "re": total.real, "im": total.imag})
+
+
+def _percentiles(batches: Iterator[pd.DataFrame], probs: Sequence[float]) -> Iterator[pd.DataFrame]:
+    """Percentiles, in standard errors from the mean, of a distribution given by its waves."""
+    points = 8 * WAVES
+    grid = np.arange(points) * 2 * REACH / points - REACH
+    start = np.cos(_FREQUENCY * REACH)
+    for pdf in batches:
+        found = []
+        for waves in pdf.waves:
+            re, im = (np.array([w[c] for w in sorted(waves, key=lambda w: w["wave"])]) for c in ("re", "im"))
+            integral = np.exp(re + 1j * im - (BLUR * _FREQUENCY) ** 2 / 2) / (-1j * _FREQUENCY)
+            turned = np.fft.fft(np.concatenate(([0], integral * start)), points)
+            below = (grid + REACH) / (2 * REACH) + (turned.real - (integral * start).real.sum()) / REACH
+            found.append(np.interp(probs, np.maximum.accumulate(below), grid).tolist())
+        yield pd.DataFrame({"segment": pdf.segment, "bounds": found})
+
+
 def mean_difference_bounds(values: DataFrame, value: str, group: str, a, b, by: str, level: float = 0.95) -> DataFrame:
     """Bootstrap percentile interval of mean(``a``) - mean(``b``) per ``by``, without drawing.
 
-    Resampling each arm at its own size gives a difference whose cumulants
-    follow from the moments of the values. The Cornish-Fisher expansion turns
-    them into the percentiles that ever more replicates would approach, so one
-    aggregate serves any number of rows. An arm without values gives NULL; with
-    fewer than some 20 values in an arm the bounds are rough.
+    Resampling an arm of ``n`` values at its own size adds up ``n`` independent
+    draws. The characteristic function of their mean is therefore that of one
+    draw to the power of ``n``, and those of both arms multiply. It is summed
+    over the values at fixed frequencies and turned back into the distribution
+    that ever more replicates would approach, for arms of any size. Bounds are
+    good to about 0.02 standard errors; where the distribution has steps, a
+    bound lies on one. Equal values are counted first, and an arm without values
+    gives no row.
     """
-    x = F.col(value).cast("double")
-    moments = []
-    for name, arm in (("a", a), ("b", b)):
-        own = F.when(F.col(group) == F.lit(arm), x)
-        moments += [F.count(own).alias(f"n_{name}"), F.avg(own).alias(f"mean_{name}"), F.var_pop(own).alias(f"var_{name}"),
-                    F.skewness(own).alias(f"skew_{name}"), F.kurtosis(own).alias(f"tail_{name}")]
-    m = values.groupBy(by).agg(*moments)
-    # an arm of equal values has no skewness; it adds nothing to the higher cumulants
-    shape = lambda c: F.when(F.col(c).isNull() | F.isnan(c), F.lit(0.0)).otherwise(F.col(c))
-    second = F.col("var_a") / F.col("n_a") + F.col("var_b") / F.col("n_b")
-    third = (shape("skew_a") * F.pow("var_a", F.lit(1.5)) / F.pow("n_a", F.lit(2))
-             - shape("skew_b") * F.pow("var_b", F.lit(1.5)) / F.pow("n_b", F.lit(2)))
-    fourth = (shape("tail_a") * F.pow("var_a", F.lit(2)) / F.pow("n_a", F.lit(3))
-              + shape("tail_b") * F.pow("var_b", F.lit(2)) / F.pow("n_b", F.lit(3)))
-    m = m.where((F.col("n_a") > 0) & (F.col("n_b") > 0)).select(
-        by, (F.col("mean_a") - F.col("mean_b")).alias("d"), F.sqrt(second).alias("se"),
-        F.coalesce(F.try_divide(third, F.pow(second, F.lit(1.5))), F.lit(0.0)).alias("skew"),
-        F.coalesce(F.try_divide(fourth, F.pow(second, F.lit(2))), F.lit(0.0)).alias("tail"))
-
-    def bound(p: float) -> Column:
-        z = NormalDist().inv_cdf(p)
-        shift = ((z**2 - 1) / 6 * F.col("skew") + (z**3 - 3 * z) / 24 * F.col("tail")
-                 - (2 * z**3 - 5 * z) / 36 * F.col("skew") * F.col("skew"))
-        return F.col("d") + F.col("se") * (F.lit(z) + shift)
-
-    return m.select(by, bound((1 - level) / 2).alias("ci_low"), bound((1 + level) / 2).alias("ci_high"))
+    arms = values.where(F.col(value).isNotNull() & F.col(group).isin(a, b)).groupBy(
+        F.col(by).alias("segment"), (F.col(group) == F.lit(a)).alias("arm"), F.col(value).cast("double").alias("x"),
+    ).agg(F.count("*").alias("n"))
+    moments = arms.groupBy("segment", "arm").agg(
+        F.sum("n").alias("size"), (F.sum(F.col("n") * F.col("x")) / F.sum("n")).alias("mean"),
+        F.min("x").alias("least"), F.max("x").alias("most"))
+    centred = arms.join(moments, ["segment", "arm"]).withColumn("x", F.col("x") - F.col("mean"))
+    spread = centred.groupBy("segment", "arm", "size", "mean", "least", "most").agg(
+        (F.sum(F.col("n") * F.col("x") * F.col("x")) / F.col("size") / F.col("size")).alias("variance"))
+    sign = F.when(F.col("arm"), 1).otherwise(-1)
+    shape = spread.groupBy("segment").agg(
+        F.sum(sign * F.col("mean")).alias("d"), F.count("*").alias("arms"),
+        F.when(F.max(F.col("least") < F.col("most")), F.sqrt(F.sum("variance"))).otherwise(0.0).alias("se"),
+    ).where("arms = 2")
+
+    scaled = centred.join(shape.where("se > 0"), "segment").select(
+        "segment", "arm", (sign * F.col("x") / F.col("size") / F.col("se")).alias("x"), "n")
+    kind = values.schema[by].dataType.simpleString()
+    sums = scaled.mapInPandas(_wave_sums, f"segment {kind}, arm boolean, wave int, re double, im double").groupBy("segment", "arm", "wave").agg(
+        F.sum("re").alias("re"), F.sum("im").alias("im"))
+    # log((1 + s / n) ** n) of both arms, added up
+    re, im, n = F.col("re") / F.col("size"), F.col("im") / F.col("size"), F.col("size")
+    logs = sums.join(moments.select("segment", "arm", "size"), ["segment", "arm"]).groupBy("segment", "wave").agg(
+        F.sum(n * F.greatest(F.log1p(2 * re + re * re + im * im) / 2, F.lit(-700.0))).alias("re"), F.sum(n * F.atan2(im, 1 + re)).alias("im"))
+    waves = logs.groupBy("segment").agg(F.collect_list(F.struct("wave", "re", "im")).alias("waves"))
+    probs = ((1 - level) / 2, (1 + level) / 2)
+    bounds = waves.mapInPandas(partial(_percentiles, probs=probs), f"segment {kind}, bounds array<double>")
+    at = [F.col("d") + F.col("se") * F.coalesce(F.col("bounds")[i], F.lit(0.0)) for i in range(2)]
+    return shape.join(bounds, "segment", "left").select(F.col("segment").alias(by), at[0].alias("ci_low"), at[1].alias("ci_high"))
 
 
 def resampled_cells(cells: DataFrame, replicates: int, seed: int) -> DataFrame:
@@ -119,7 +161,7 @@ def poisson_sums(df: DataFrame, by: Sequence[str], sums: Sequence[str], replicat
     Returns ``replicate``, ``by`` and ``sums`` (as doubles).
     """
     by, sums = list(by), list(sums)
-    cells = df.groupBy(*by, *sums).agg(F.count("*").alias("__n")).withColumn("__seed", F.abs(F.hash(*by, *sums)))
+    cells = df.groupBy(*by, *sums).agg(F.count("*").alias("__n")).withColumn("__seed", F.shiftrightunsigned(F.xxhash64(*by, *sums), 1))
 
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[tuple, np.ndarray] = {}

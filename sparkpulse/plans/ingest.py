@@ -129,7 +129,7 @@ def invoice_lines_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_kpi_rows(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """KPIs per day from clean, deduplicated feed and message rows."""
+    """KPIs per day from deduplicated feed and message rows."""
     f = feed.groupBy(F.col("event_date").alias("day")).agg(
         F.count_distinct("user_id").alias("dau"),
         F.count_if(F.col("action") == "view").alias("views"),
@@ -145,17 +145,25 @@ def daily_kpi_rows(feed: DataFrame, messages: DataFrame) -> DataFrame:
         F.coalesce("senders", zero).alias("senders"), F.coalesce("msgs", zero).alias("msgs"))
 
 
+def dated_rows(raw: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct rows that have a time, with their UTC date; unlike ``clean_feed``
+    this keeps rows with an action other than view and like, since their users were active."""
+    rows = raw.select(*columns).where("time IS NOT NULL")
+    if "action" in columns:
+        rows = rows.withColumn("action", str_clean("action"))
+    return rows.withColumn("event_date", utc_day("time")).dropDuplicates()
+
+
 def upsert_daily_metrics(feed_batch: DataFrame, message_batch: DataFrame, state: str) -> list:
     """Merges one batch into the daily KPI table under ``state``.
 
-    The batch's clean rows join the event tables (new rows only), then the
+    The batch's rows join the event tables (new rows only), then the
     KPIs of exactly the days the batch touches are recomputed from those
     partitions and replace the same days of the KPI table; other days stay.
     Rerunning a batch changes nothing. Returns the touched days."""
-    feed_clean, _ = clean_feed(feed_batch)
-    msg_clean, _ = clean_messages(message_batch)
-    days = sorted(set(append_new_rows(feed_clean, f"{state}/feed_events", "event_date"))
-                  | set(append_new_rows(msg_clean, f"{state}/message_events", "event_date")))
+    feed, messages = dated_rows(feed_batch, FEED_COLUMNS), dated_rows(message_batch, MESSAGE_COLUMNS)
+    days = sorted(set(append_new_rows(feed, f"{state}/feed_events", "event_date"))
+                  | set(append_new_rows(messages, f"{state}/message_events", "event_date")))
     if not days:
         return days
     spark = feed_batch.sparkSession
@@ -178,14 +186,12 @@ def read_daily_metrics(spark: SparkSession, state: str) -> DataFrame:
 
 DAILY_METRICS_UPSERT_SQL = """
 WITH f AS (SELECT DISTINCT user_id, post_id, lower(trim(action)) AS action, time, gender, age, country, city, os,
-                  source, exp_group FROM feed_actions
-           WHERE user_id IS NOT NULL AND post_id IS NOT NULL AND time IS NOT NULL),
-fa AS (SELECT CAST(timezone('UTC', time) AS DATE) AS day, count(DISTINCT user_id) FILTER (WHERE action IN ('view', 'like')) AS dau,
+                  source, exp_group FROM feed_actions WHERE time IS NOT NULL),
+fa AS (SELECT CAST(timezone('UTC', time) AS DATE) AS day, count(DISTINCT user_id) AS dau,
               count(*) FILTER (WHERE action = 'view') AS views, count(*) FILTER (WHERE action = 'like') AS likes
-       FROM f WHERE action IN ('view', 'like') GROUP BY 1),
-m AS (SELECT DISTINCT * FROM message_actions WHERE user_id IS NOT NULL AND receiver_id IS NOT NULL AND time IS NOT NULL),
+       FROM f GROUP BY 1),
 ma AS (SELECT CAST(timezone('UTC', time) AS DATE) AS day, count(DISTINCT user_id) AS senders, count(*) AS msgs
-       FROM m GROUP BY 1)
+       FROM (SELECT DISTINCT * FROM message_actions WHERE time IS NOT NULL) GROUP BY 1)
 SELECT coalesce(fa.day, ma.day) AS day, CAST(coalesce(dau, 0) AS BIGINT) AS dau,
        CAST(coalesce(views, 0) AS BIGINT) AS views, CAST(coalesce(likes, 0) AS BIGINT) AS likes,
        CASE WHEN coalesce(views, 0) = 0 THEN NULL ELSE 100.0 * likes / views END AS ctr,

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkpulse.session import path_exists
@@ -59,11 +59,17 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("overwrite").format(fmt).save(path)
 
 
+def row_key(columns: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes that stand for a whole row; null is a value of its own."""
+    empty = [F.col(c).isNull() for c in columns]
+    return [F.xxhash64(*columns, *empty).alias("__key_a"), F.xxhash64(*empty, *reversed(columns)).alias("__key_b")]
+
+
 def append_new_rows(batch: DataFrame, table: str, partition_col: str) -> list:
     """Appends the rows of ``batch`` that ``table`` does not hold yet. Only
-    the partitions the batch touches are read for the anti join (null-safe
-    on every column), so a replayed batch appends nothing. Returns the
-    touched partition values."""
+    the partitions the batch touches are read for the anti join, and of their
+    rows only a 128-bit key is shuffled, so a replayed batch appends nothing.
+    Returns the touched partition values."""
     spark = batch.sparkSession
     batch = batch.dropDuplicates().cache()
     touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
@@ -71,9 +77,9 @@ def append_new_rows(batch: DataFrame, table: str, partition_col: str) -> list:
         return touched
     new = batch
     if path_exists(spark, table):
-        existing = spark.read.parquet(table).where(F.col(partition_col).isin(touched))
-        cond = [batch[c].eqNullSafe(existing[c]) for c in batch.columns]
-        new = batch.join(existing, cond, "left_anti")
+        keys = row_key(batch.columns)
+        existing = spark.read.parquet(table).where(F.col(partition_col).isin(touched)).select(*keys)
+        new = batch.select("*", *keys).join(existing, ["__key_a", "__key_b"], "left_anti").select(batch.columns)
     rebalanced(new, [partition_col]).write.mode("append").partitionBy(partition_col).parquet(table)
     batch.unpersist()
     return touched

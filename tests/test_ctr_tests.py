@@ -103,3 +103,12 @@ def test_histogram_counts(spark, root):
 def test_aa_check_small(spark, root):
     out = to_pandas(T.aa_split_check(spark, root, replicates=400)).iloc[0]
     assert out.replicates == 400 and 0 <= out.share_rejected <= 0.15
+
+
+def test_signed_rank_keeps_groups_without_a_difference(spark):
+    from sparkpulse.operators.experiments import wilcoxon_signed_rank
+
+    pairs = spark.createDataFrame([(0, 3, 3), (0, 5, 5), (1, 3, 4), (1, 9, 2), (1, 4, 1)], "g int, x long, y long")
+    got = {r.g: (r.n, r.statistic, r.p_value) for r in wilcoxon_signed_rank(pairs, "x", "y", ["g"]).collect()}
+    assert got[0] == (0, None, None)
+    assert got[1][:2] == (3, 1.0) and 0 < got[1][2] < 1

@@ -49,3 +49,20 @@ def test_age_bins(spark):
 def test_invoice_csv_roundtrip(spark, root):
     from sparkpulse.plans.exports import invoice_csv_roundtrip
     assert_same_rows(to_pandas(invoice_csv_roundtrip(spark, root)), duck(root, "SELECT * FROM invoice_lines"))
+
+
+def test_daily_metrics_count_any_action(spark, root):
+    """A day whose only rows, made up here, have another action than view and like is a day like any other."""
+    from pyspark.sql import functions as F
+
+    from sparkpulse.session import work_dir
+    from sparkpulse.sources.tables import read_table
+
+    state = work_dir(spark, "upsert_any_action", fresh=True)
+    feed, messages = (read_table(spark, root, name).limit(0) for name in ("feed_actions", "message_actions"))
+    user = read_table(spark, root, "feed_actions").limit(1)
+    shared = user.withColumns({"action": F.lit("share"), "time": F.expr("TIMESTAMP '2031-02-03 04:05:06'"), "city": F.lit(None).cast("string")})
+    for batch in (feed, shared.union(shared), shared):
+        I.upsert_daily_metrics(batch, messages, state)
+    assert [tuple(r)[1:] for r in I.read_daily_metrics(spark, state).collect()] == [(1, 0, 0, None, 0, 0)]
+    assert spark.read.parquet(f"{state}/feed_events").count() == 1
