@@ -47,11 +47,28 @@ def stream_bucket_metrics(spark: SparkSession, root: str, lateness: str = "1 hou
 def stream_alerts(spark: SparkSession, root: str, lateness: str = "1 hour") -> DataFrame:
     """Alerts of each newly closed bucket against its seasonal band."""
     feed, msgs = S.table_glob(root, "feed_actions"), S.table_glob(root, "message_actions")
-    base = S.stream_dirs(spark, "alerts_by_user", feed + msgs)
+    base = S.stream_dirs(spark, "alerts_by_slot", feed + msgs)
     outbox = f"{base}/outbox"
-    S.run_stream_alerts(spark, feed, msgs, f"{base}/state", f"{base}/checkpoint", outbox, lateness)
+    S.run_stream_alerts(spark, feed, msgs, f"{base}/checkpoint", outbox, lateness)
     cols = ["bucket_start", "metric", "value", "median", "band_low", "band_high", "deviation_pct", "message"]
     if not path_exists(spark, outbox):
         return spark.createDataFrame([], "bucket_start timestamp, metric string, value double, median double, "
                                          "band_low double, band_high double, deviation_pct bigint, message string")
     return spark.read.parquet(outbox).where(F.col("kind") == "stream_alert").select(*cols)
+
+
+STREAM_LAPSED_USERS_SQL = """
+WITH a AS (SELECT user_id, time FROM feed_actions UNION SELECT user_id, time FROM message_actions),
+g AS (SELECT *, lead(time) OVER w AS next, lag(time) OVER w AS prev FROM a WINDOW w AS (PARTITION BY user_id ORDER BY time)),
+s AS (SELECT *, count(*) FILTER (WHERE prev IS NULL OR time > prev + INTERVAL 168 HOUR) OVER (PARTITION BY user_id ORDER BY time) AS spell FROM g)
+SELECT user_id, max(time) AS last_seen, count(DISTINCT CAST(timezone('UTC', time) AS DATE)) AS active_days
+FROM s GROUP BY user_id, spell HAVING max(time) + INTERVAL 240 HOUR <= (SELECT max(time) FROM a)
+"""
+
+
+def stream_lapsed_users(spark: SparkSession, root: str) -> DataFrame:
+    """Users without any activity for seven days, each time it happens."""
+    feed, msgs = S.table_glob(root, "feed_actions"), S.table_glob(root, "message_actions")
+    base = S.stream_dirs(spark, "lapsed_users", feed + msgs)
+    S.run_lapsed_users(spark, feed, msgs, f"{base}/out", f"{base}/checkpoint")
+    return spark.read.schema("user_id BIGINT, last_seen TIMESTAMP, active_days BIGINT").parquet(f"{base}/out")

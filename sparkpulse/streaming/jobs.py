@@ -19,9 +19,10 @@ from pyspark.sql import types as T
 from sparkpulse.functions.columns import safe_ratio, slot_label, str_clean, utc_day
 from sparkpulse.operators import monitoring as MON
 from sparkpulse.plans.ingest import clean_feed
-from sparkpulse.session import path_exists, work_dir
+from sparkpulse.session import work_dir
 from sparkpulse.sources.sinks import append_new_rows, write_partitioned
 from sparkpulse.sources.tables import FEED_ACTIONS, MESSAGE_ACTIONS
+from sparkpulse.streaming.keyed_state import Lapses, SlotPercentiles, keyed_state
 
 
 HISTORY_DAYS = 8
@@ -133,58 +134,53 @@ def run_bucket_metrics(spark: SparkSession, feed_source: str, message_source: st
                         .option("checkpointLocation", checkpoint).option("path", out))
 
 
-def alerts_for_new_buckets(new: DataFrame, history: DataFrame, history_days: int = HISTORY_DAYS,
-                           k=MON.DEFAULT_K) -> DataFrame:
-    """Alerts of newly closed buckets: each (metric, bucket) value against the
-    band of its slot over the ``history_days`` days before the bucket's date,
-    from the stored bucket history."""
-    new_long = MON.to_long(new).withColumn("__day", F.to_date("bucket_start"))
-    # each stored value serves the ``history_days`` dates after its own, so
-    # the join is an equi-join on (metric, slot, date) and grows linearly
-    # with the history instead of pairing every bucket with every day
-    hist_long = MON.to_long(history).select(
-        "metric", "slot", F.col("value").alias("__hv"),
-        F.explode(F.sequence(F.date_add(F.to_date("bucket_start"), 1),
-                             F.date_add(F.to_date("bucket_start"), history_days))).alias("__day"))
-    joined = new_long.join(hist_long, ["metric", "slot", "__day"])
-    base = joined.groupBy("bucket_start", "metric", "slot", "value").agg(
-        F.percentile("__hv", F.array(F.lit(0.1), F.lit(0.5), F.lit(0.9))).alias("q"))
-    banded = MON.with_band(base.select("bucket_start", "metric", "slot", "value", F.col("q")[0].alias("lower"),
-                                       F.col("q")[1].alias("median"), F.col("q")[2].alias("upper")), k)
+def slot_alerts(buckets: DataFrame, history_days: int = HISTORY_DAYS, k=MON.DEFAULT_K) -> DataFrame:
+    """Alerts of a stream of closed buckets: each value against the band of its
+    metric and slot over the ``history_days`` dates before it. Spark keeps those
+    few values as state of the slot, so no batch reads a history."""
+    long = MON.to_long(buckets).select(
+        "metric", "slot", F.unix_date(utc_day("bucket_start")).alias("day"), F.unix_micros("bucket_start").alias("at"), F.col("value").cast("double"))
+    seen = long.groupBy("metric", "slot").transformWithStateInPandas(
+        SlotPercentiles(history_days), SlotPercentiles.COLUMNS, outputMode="append", timeMode="None")
+    banded = MON.with_band(seen, k).withColumn("bucket_start", F.timestamp_micros("at"))
     out = banded.where((F.col("value") < F.col("band_low")) | (F.col("value") > F.col("band_high")))
     return out.select("bucket_start", "metric", "value", "median", "band_low", "band_high",
                       F.bround(F.abs(F.lit(100.0) * (F.lit(1.0) - F.try_divide(F.col("value"), F.col("median")))))
                       .cast("long").alias("deviation_pct"))
 
 
-def run_stream_alerts(spark: SparkSession, feed_source: str, message_source: str, state: str, checkpoint: str,
+def run_stream_alerts(spark: SparkSession, feed_source: str, message_source: str, checkpoint: str,
                       outbox: str, lateness: str = "1 hour", files_per_batch: int | None = None) -> None:
     """Tests every newly closed bucket against its seasonal band and writes
-    one alert per anomalous metric to the outbox. Buckets are kept in a
-    history table (only unseen buckets appended); alerts are written to
-    outbox partitions keyed by bucket, so a restart repeats none."""
-    history = f"{state}/buckets"
+    one alert per anomalous metric to the outbox. Its partitions are keyed by
+    bucket, so a restart repeats none."""
 
-    def process(df: DataFrame, batch_id: int) -> None:
-        closed = df.withColumn("bucket_day", F.to_date("bucket_start")).cache()
-        if closed.isEmpty():
-            return
-        append_new_rows(closed, history, "bucket_day")
-        # only the days whose buckets can be in a band of the new buckets
-        days = closed.agg(F.min("bucket_day").alias("first_day"), F.max("bucket_day").alias("last_day")).first()
-        hist = spark.read.parquet(history).where(
-            F.col("bucket_day").between(F.date_sub(F.lit(days.first_day), HISTORY_DAYS), F.lit(days.last_day)))
-        alerts = alerts_for_new_buckets(closed.drop("bucket_day"), hist.drop("bucket_day"))
+    def process(alerts: DataFrame, batch_id: int) -> None:
         rows = alerts.select(F.lit("stream_alert").alias("kind"),
                              F.date_format("bucket_start", "yyyy-MM-dd'T'HH:mm:ss").alias("run_key"),
                              MON.alert_text(alerts).alias("message"), "bucket_start", "metric", "value", "median",
                              "band_low", "band_high", "deviation_pct")
         write_partitioned(rows, outbox, ["kind", "run_key"])
-        closed.unpersist()
 
     feed = read_stream(spark, feed_source, FEED_ACTIONS, files_per_batch)
     messages = read_stream(spark, message_source, MESSAGE_ACTIONS, files_per_batch)
-    stream = bucket_metrics_stream(feed, messages, lateness=lateness)
-    run_until_caught_up(stream.writeStream.outputMode("append").foreachBatch(process)
-                        .option("checkpointLocation", checkpoint))
-
+    alerts = slot_alerts(bucket_metrics_stream(feed, messages, lateness=lateness))
+    with keyed_state(spark):
+        run_until_caught_up(alerts.writeStream.outputMode("append").foreachBatch(process).option("checkpointLocation", checkpoint))
+
+
+def run_lapsed_users(spark: SparkSession, feed_source: str, message_source: str, out: str, checkpoint: str,
+                     days: int = 7, lateness: str = "3 days", files_per_batch: int | None = None) -> None:
+    """Writes a user to ``out`` when ``days`` days have passed without a feed
+    row or sent message of theirs, with the dates of activity since they were
+    last reported. The clock is the latest event of both streams, less
+    ``lateness``; late rows are never dropped."""
+    feed = read_stream(spark, feed_source, FEED_ACTIONS, files_per_batch).select("user_id", "time")
+    messages = read_stream(spark, message_source, MESSAGE_ACTIONS, files_per_batch).select("user_id", "time")
+    events = feed.union(messages).where("user_id IS NOT NULL AND time IS NOT NULL").withWatermark("time", lateness)
+    # as a plain number the time moves the clock, but is not compared with it
+    lapsed = events.select("user_id", F.unix_micros("time").alias("at")).groupBy("user_id").transformWithStateInPandas(
+        Lapses(days), Lapses.COLUMNS, outputMode="append", timeMode="EventTime")
+    with keyed_state(spark):
+        run_until_caught_up(lapsed.withColumn("last_seen", F.timestamp_micros("last_seen")).writeStream.format("parquet")
+                            .outputMode("append").option("checkpointLocation", checkpoint).option("path", out))

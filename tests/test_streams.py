@@ -2,6 +2,7 @@ import os
 
 import pandas as pd
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from table_checks import assert_same_rows, duck, to_pandas
 from sparkpulse.plans import alerts as A
@@ -68,47 +69,54 @@ def test_stream_alerts_restart(spark, root):
     assert not a.duplicated(["bucket_start", "metric"]).any()
 
 
-
-def test_alerts_for_new_buckets_brute_force(spark, root):
-    """Each new bucket's band comes from the same slot on exactly the eight
-    previous dates; checked against a direct pandas computation."""
+def test_stream_alerts_brute_force(spark, root):
+    """Each closed bucket's band comes from the same slot on exactly the eight
+    previous dates; checked for every bucket against a direct pandas computation."""
     import numpy as np
 
     from sparkpulse.operators import monitoring as MON
-    from sparkpulse.sources.tables import read_table
-
-    metrics = MON.bucket_metrics(read_table(spark, root, "feed_actions"),
-                                 read_table(spark, root, "message_actions")).cache()
-    last_day = metrics.agg({"bucket_start": "max"}).collect()[0][0].date()
-    new = metrics.where(metrics.bucket_start >= pd.Timestamp(last_day).to_pydatetime())
-    got = to_pandas(S.alerts_for_new_buckets(new, metrics))
 
-    long = to_pandas(MON.to_long(metrics))
+    got = to_pandas(ST.stream_alerts(spark, root))
+    out, sources = work_dir(spark, "test_alert_buckets", fresh=True), [S.table_glob(root, t) for t in ("feed_actions", "message_actions")]
+    S.run_bucket_metrics(spark, *sources, f"{out}/buckets", f"{out}/checkpoint")
+    long = to_pandas(MON.to_long(spark.read.parquet(f"{out}/buckets")))
     long["day"] = pd.to_datetime(long.bucket_start).dt.normalize()
-    today = long[long.day == pd.Timestamp(last_day)]
     rows = []
-    for r in today.itertuples():
-        hist = long[(long.metric == r.metric) & (long.slot == r.slot) & (long.day >= r.day - pd.Timedelta(days=8))
-                    & (long.day < r.day)].value.dropna()
-        if hist.empty:
-            continue
-        lo, med, hi = np.percentile(hist, [10, 50, 90])
-        k = MON.DEFAULT_K[r.metric]
-        low, high = lo - k * (hi - lo), hi + k * (hi - lo)
-        if r.value is not None and not pd.isna(r.value) and (r.value < low or r.value > high):
-            rows.append((r.bucket_start, r.metric, r.value, med, low, high))
+    for (metric, _), slot in long.groupby(["metric", "slot"]):
+        for r in slot.itertuples():
+            hist = slot[(slot.day >= r.day - pd.Timedelta(days=8)) & (slot.day < r.day)].value.dropna()
+            if hist.empty or pd.isna(r.value):
+                continue
+            lo, med, hi = np.percentile(hist, [10, 50, 90])
+            k = MON.DEFAULT_K[metric]
+            low, high = lo - k * (hi - lo), hi + k * (hi - lo)
+            if r.value < low or r.value > high:
+                rows.append((r.bucket_start, metric, r.value, med, low, high))
     expected = pd.DataFrame(rows, columns=["bucket_start", "metric", "value", "median", "band_low", "band_high"])
-    assert len(expected) > 0
+    assert len(expected) > 100
     assert_same_rows(got[list(expected.columns)], expected)
 
 
+def test_lapsed_users_equal_batch(spark, root):
+    got = to_pandas(ST.stream_lapsed_users(spark, root))
+    assert_same_rows(got, duck(root, ST.STREAM_LAPSED_USERS_SQL))
+    assert_same_rows(to_pandas(ST.stream_lapsed_users(spark, root)), got)
+
+
+def test_lapsed_users_over_several_batches(spark, root):
+    base = work_dir(spark, "test_lapsed", fresh=True).replace("file:", "")
+    feed, msgs = (_split_files(os.path.join(root, f"{t}.parquet"), os.path.join(base, t), 4) for t in ("feed_actions", "message_actions"))
+    for _ in range(2):
+        S.run_lapsed_users(spark, feed, msgs, f"{base}/out", f"{base}/ck", files_per_batch=1)
+    got = to_pandas(spark.read.parquet(f"{base}/out"))
+    assert_same_rows(got, duck(root, ST.STREAM_LAPSED_USERS_SQL))
+
+
 def test_stream_buckets_null_users_and_repeats(spark):
     """Rows without a user count toward likes, views and messages but not
     toward distinct users; an exact repeat of a row counts once. The events
     are made up for the test; the noon rows only move the watermark past the
     ten o'clock bucket."""
-    from pyspark.sql import functions as F
-
     from sparkpulse.sources.tables import FEED_ACTIONS, MESSAGE_ACTIONS
 
     base = work_dir(spark, "null_user_buckets", fresh=True)
