@@ -7,7 +7,7 @@ logistic regression; k-means runs all its starts in shared passes."""
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -384,48 +384,108 @@ def lloyd_polish(df: DataFrame, features: Sequence[str], centers: list) -> list:
         centers = new
 
 
-def silhouette_by_cells(df: DataFrame, features: Sequence[str], cluster: str, grid: int = 16) -> DataFrame:
-    """Per-row silhouette ``(b - a) / max(a, b)`` on Euclidean distance, with
-    each cluster summarised by the counts, centroids and covariances of a
-    ``grid x grid`` partition of its bounding box. Exact pairwise silhouette
-    is quadratic; this costs rows x (clusters x grid^2).
-
-    The mean distance from a row to the points of a cell is taken as the
-    second-order expansion ``r + (tr S - u'Su) / 2r`` around the centroid
-    (``r`` the distance to it, ``u`` the unit direction, ``S`` the cell
-    covariance), clamped to the exact bounds ``[r, sqrt(r^2 + tr S)]``
-    that Jensen's inequality gives. ``a`` leaves the row itself out."""
-    x, y = features
-    bounds = df.groupBy(cluster).agg(F.min(x).alias("__x0"), F.max(x).alias("__x1"),
-                                     F.min(y).alias("__y0"), F.max(y).alias("__y1"))
-
-    def cell(v, lo, hi):
-        return F.when(F.col(hi) == F.col(lo), F.lit(0)).otherwise(
-            F.least(F.floor((F.col(v) - F.col(lo)) / (F.col(hi) - F.col(lo)) * grid), F.lit(grid - 1)))
-
-    cells = df.join(F.broadcast(bounds), cluster).groupBy(
-        F.col(cluster).alias("__c"), cell(x, "__x0", "__x1").alias("__cx"), cell(y, "__y0", "__y1").alias("__cy")
-    ).agg(F.count(F.lit(1)).alias("__w"), F.avg(x).alias("__px"), F.avg(y).alias("__py"),
-          F.var_pop(x).alias("__sxx"), F.var_pop(y).alias("__syy"), F.covar_pop(x, y).alias("__sxy"))
-    sizes = df.groupBy(F.col(cluster).alias("__c")).agg(F.count(F.lit(1)).alias("__size"))
-    cells = cells.join(sizes, "__c")
-    # the summary has at most clusters x grid^2 rows whatever the data size
-    pairs = df.join(F.broadcast(cells), how="cross")
-    dx, dy = F.col(x) - F.col("__px"), F.col(y) - F.col("__py")
-    r2 = dx * dx + dy * dy
-    r = F.sqrt(r2)
-    trace = F.col("__sxx") + F.col("__syy")
-    along = (dx * dx * F.col("__sxx") + F.lit(2.0) * dx * dy * F.col("__sxy") + dy * dy * F.col("__syy")) / r2
-    second = r + (trace - along) / (F.lit(2.0) * r)
-    upper = F.sqrt(r2 + trace)
-    dist = F.when(r2 > 0, F.least(F.greatest(second, r), upper)).otherwise(upper)
-    per = pairs.groupBy("__row", cluster, "__c", "__size").agg(F.sum(F.col("__w") * dist).alias("__sum"))
-    own = F.col("__c") == F.col(cluster)
-    mean_d = F.when(own, F.try_divide(F.col("__sum"), F.col("__size") - 1)).otherwise(F.col("__sum") / F.col("__size"))
-    per = per.withColumn("__mean", mean_d)
-    sil = per.groupBy("__row", cluster).agg(
-        F.max(F.when(own, F.col("__mean"))).alias("a"), F.min(F.when(~own, F.col("__mean"))).alias("b"),
-        F.max(F.when(own, F.col("__size"))).alias("__own_size"))
-    s = F.when(F.col("__own_size") <= 1, F.lit(0.0)).otherwise(
-        (F.col("b") - F.col("a")) / F.greatest(F.col("a"), F.col("b")))
-    return sil.withColumn("silhouette", s)
+def _cell_tree(cells: pd.DataFrame, depth: int) -> dict[str, np.ndarray]:
+    """The finest cells and everything above them: four cells make one of the next
+    level, up to one root per cluster. Roots come first."""
+    levels, fine = [], cells.sort_values(["c", "cx", "cy"], ignore_index=True)
+    for level in range(depth + 1):
+        levels.append(fine)
+        merged = fine.assign(cx=fine.cx // 2, cy=fine.cy // 2, sx=fine.w * fine.px, sy=fine.w * fine.py)
+        for a, b in ("xx", "yy", "xy"):
+            merged[f"m{a}{b}"] = fine.w * (fine[f"s{a}{b}"] + fine[f"p{a}"] * fine[f"p{b}"])
+        sums = merged.groupby(["c", "cx", "cy"], as_index=False)[["w", "sx", "sy", "mxx", "myy", "mxy"]].sum()
+        sums["px"], sums["py"] = sums.sx / sums.w, sums.sy / sums.w
+        for a, b in ("xx", "yy", "xy"):
+            sums[f"s{a}{b}"] = sums[f"m{a}{b}"] / sums.w - sums[f"p{a}"] * sums[f"p{b}"]
+        fine = sums
+    tree = pd.concat(levels[::-1], ignore_index=True)
+    starts = np.cumsum([0, *map(len, levels[::-1])])
+    children = np.full((len(tree), 4), -1)
+    for level in range(depth):
+        above, below = tree.iloc[starts[level]:starts[level + 1]], tree.iloc[starts[level + 1]:starts[level + 2]]
+        parent = pd.MultiIndex.from_frame(above[["c", "cx", "cy"]]).get_indexer(
+            pd.MultiIndex.from_arrays([below.c, below.cx // 2, below.cy // 2]))
+        children[starts[level] + parent, (below.cx % 2 * 2 + below.cy % 2).astype(int)] = below.index
+    kept = {name: tree[name].to_numpy(float) for name in ("c", "w", "px", "py", "sxx", "syy", "sxy")}
+    return kept | {"children": children, "roots": np.arange(starts[1])}
+
+
+def _distance_sums(x: np.ndarray, y: np.ndarray, tree: dict[str, np.ndarray], tolerance: float) -> tuple[np.ndarray, np.ndarray]:
+    """Per point and cluster, the sum of distances to its members and a bound on the error."""
+    clusters = len(tree["roots"])
+    sums, errors = np.zeros(len(x) * clusters), np.zeros(len(x) * clusters)
+    order = tree["c"][tree["roots"]]
+    row, cell = np.repeat(np.arange(len(x)), clusters), np.tile(tree["roots"], len(x))
+    while len(row):
+        dx, dy = x[row] - tree["px"][cell], y[row] - tree["py"][cell]
+        r2 = dx * dx + dy * dy
+        r, trace = np.sqrt(r2), np.maximum(tree["sxx"][cell] + tree["syy"][cell], 0)
+        most = np.sqrt(r2 + trace)
+        children = tree["children"][cell]
+        done = (most - r <= tolerance * most) | (children < 0).all(axis=1)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            along = (dx * dx * tree["sxx"][cell] + 2 * dx * dy * tree["sxy"][cell] + dy * dy * tree["syy"][cell]) / r2
+            mean = np.where(r2 > 0, np.clip(r + (trace - along) / (2 * r), r, most), most)
+        at = row[done] * clusters + np.searchsorted(order, tree["c"][cell[done]])
+        weight = tree["w"][cell[done]]
+        sums += np.bincount(at, weight * mean[done], len(sums))
+        errors += np.bincount(at, weight * np.maximum(most - mean, mean - r)[done], len(sums))
+        row, cell = np.repeat(row[~done], 4), children[~done].ravel()
+        row, cell = row[cell >= 0], cell[cell >= 0]
+    return sums.reshape(-1, clusters), errors.reshape(-1, clusters)
+
+
+def silhouette_by_cells(df: DataFrame, features: Sequence[str], cluster: str, depth: int = 6, tolerance: float = 0.05) -> DataFrame:
+    """Silhouette ``(b - a) / max(a, b)`` of every row on Euclidean distance in two dimensions.
+
+    The exact score is quadratic. Here each cluster is a tree of cells: its
+    bounding box, halved ``depth`` times both ways, with the count, centroid
+    and covariance of each cell. The tree has at most clusters x 4^depth leaves
+    whatever the number of rows, so every task gets all of it and scores its
+    rows in place. Coming from the root, a row opens a cell only if the mean
+    distance to its points is not known to ``tolerance``: it lies between the
+    distance ``r`` to the centroid and ``sqrt(r^2 + trace S)`` (Jensen). Within
+    these bounds the second-order expansion around the centroid is taken.
+
+    Returns ``cluster``, ``silhouette`` and ``error``, a bound on how far it can
+    be from the exact score. ``a`` leaves the row itself out; a cluster of one
+    row scores 0, and with a single cluster there is no score.
+    """
+    x, y = (F.col(c).cast("double") for c in features)
+    rows = df.select(F.col(cluster).cast("int").alias("c"), x.alias("x"), y.alias("y")).where("c IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL")
+    bounds = rows.groupBy("c").agg(*[f(v).alias(f"{n}_{v}") for v in "xy" for n, f in (("least", F.min), ("most", F.max))])
+    side = 1 << depth
+
+    def cell(v: str) -> Column:
+        width = F.col(f"most_{v}") - F.col(f"least_{v}")
+        place = F.floor(F.try_divide(F.col(v) - F.col(f"least_{v}"), width) * side)
+        return F.coalesce(F.least(place, F.lit(side - 1)), F.lit(0)).alias(f"c{v}")
+
+    cells = rows.join(bounds, "c").groupBy("c", cell("x"), cell("y")).agg(
+        F.count("*").alias("w"), F.avg("x").alias("px"), F.avg("y").alias("py"),
+        F.var_pop("x").alias("sxx"), F.var_pop("y").alias("syy"), F.covar_pop("x", "y").alias("sxy")).toPandas()
+    tree = _cell_tree(cells, depth)
+    sizes = tree["w"][tree["roots"]]
+    order = tree["c"][tree["roots"]]
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for begin in range(0, len(batch), 2000):
+                own = batch.iloc[begin:begin + 2000]
+                sums, errors = _distance_sums(own.x.to_numpy(), own.y.to_numpy(), tree, tolerance)
+                at, each = np.searchsorted(order, own.c), np.arange(len(own))
+                divisor = np.tile(sizes, (len(own), 1))
+                divisor[each, at] = np.maximum(divisor[each, at] - 1, 1)
+                means, errors = sums / divisor, errors / divisor
+                a, a_error = means[each, at], errors[each, at]
+                means[each, at] = np.inf
+                nearest = means.min(axis=1)
+                b_error = np.maximum((means + errors).min(axis=1) - nearest, nearest - (means - errors).min(axis=1))
+                largest = np.maximum(a, nearest)
+                with np.errstate(divide="ignore", invalid="ignore"):  # empty cases are replaced below
+                    found = np.where(sizes[at] == 1, 0.0, np.where(largest > 0, (nearest - a) / largest, 0.0))
+                    error = np.where((sizes[at] == 1) | (largest == 0), 0.0, np.minimum(2 * (a_error + b_error) / largest, 2.0))
+                found[~np.isfinite(nearest)] = np.nan
+                yield pd.DataFrame({"cluster": own.c, "silhouette": found, "error": error})
+
+    return rows.mapInPandas(score, "cluster int, silhouette double, error double")

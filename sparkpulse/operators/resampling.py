@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkpulse.operators.ranking import row_index
+from sparkpulse.session import checkpoint_root
 
 _TWO53 = float(2 ** 53)
 
@@ -78,6 +79,8 @@ def mean_difference_bounds(values: DataFrame, value: str, group: str, a, b, by:
     arms = values.where(F.col(value).isNotNull() & F.col(group).isin(a, b)).groupBy(
         F.col(by).alias("segment"), (F.col(group) == F.lit(a)).alias("arm"), F.col(value).cast("double").alias("x"),
     ).agg(F.count("*").alias("n"))
+    checkpoint_root(values.sparkSession)
+    arms = arms.checkpoint()  # read five times
     moments = arms.groupBy("segment", "arm").agg(
         F.sum("n").alias("size"), (F.sum(F.col("n") * F.col("x")) / F.sum("n")).alias("mean"),
         F.min("x").alias("least"), F.max("x").alias("most"))

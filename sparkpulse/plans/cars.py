@@ -246,12 +246,9 @@ def car_silhouette(spark: SparkSession, root: str, ks=(3, 4, 5), n_init: int = 1
     best = ML.kmeans_fits(rows, ["price", "mileage"], ["__row"], ks, n_init, 100, seed)
     for k in ks:
         idx, _ = ML.nearest_center([list(map(float, c)) for c in best[int(k)][0]], ["price", "mileage"])
-        assigned = rows.select("__row", "price", "mileage", idx.cast("int").alias("cluster"))
-        sil = ML.silhouette_by_cells(assigned, ["price", "mileage"], "cluster")
-        per = sil.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.avg("silhouette").alias("silhouette"))
-        overall = sil.agg(F.count(F.lit(1)).alias("n"), F.avg("silhouette").alias("silhouette")).withColumn(
-            "cluster", F.lit(None).cast("int"))
-        parts.append(per.unionByName(overall).withColumn("k", F.lit(k)))
+        assigned = rows.select("price", "mileage", idx.cast("int").alias("cluster"))
+        scores = ML.silhouette_by_cells(assigned, ["price", "mileage"], "cluster")
+        parts.append(scores.rollup("cluster").agg(F.count("*").alias("n"), F.avg("silhouette").alias("silhouette")).withColumn("k", F.lit(k)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

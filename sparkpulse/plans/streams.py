@@ -47,9 +47,9 @@ def stream_bucket_metrics(spark: SparkSession, root: str, lateness: str = "1 hou
 def stream_alerts(spark: SparkSession, root: str, lateness: str = "1 hour") -> DataFrame:
     """Alerts of each newly closed bucket against its seasonal band."""
     feed, msgs = S.table_glob(root, "feed_actions"), S.table_glob(root, "message_actions")
-    base = S.stream_dirs(spark, "alerts_by_slot", feed + msgs)
+    base = S.stream_dirs(spark, "bucket_alerts", feed + msgs)
     outbox = f"{base}/outbox"
-    S.run_stream_alerts(spark, feed, msgs, f"{base}/checkpoint", outbox, lateness)
+    S.run_stream_alerts(spark, feed, msgs, f"{base}/buckets", f"{base}/checkpoint", outbox, lateness)
     cols = ["bucket_start", "metric", "value", "median", "band_low", "band_high", "deviation_pct", "message"]
     if not path_exists(spark, outbox):
         return spark.createDataFrame([], "bucket_start timestamp, metric string, value double, median double, "

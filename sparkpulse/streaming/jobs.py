@@ -26,6 +26,8 @@ from sparkpulse.streaming.keyed_state import Lapses, SlotPercentiles, keyed_stat
 
 
 HISTORY_DAYS = 8
+BUCKETS = ("bucket_start TIMESTAMP, slot STRING, users_feed BIGINT, likes BIGINT, views BIGINT, ctr DOUBLE, "
+           "users_msg BIGINT, msgs BIGINT, has_feed BOOLEAN, has_msg BOOLEAN")
 
 
 def table_glob(root: str, name: str) -> str:
@@ -149,11 +151,12 @@ def slot_alerts(buckets: DataFrame, history_days: int = HISTORY_DAYS, k=MON.DEFA
                       .cast("long").alias("deviation_pct"))
 
 
-def run_stream_alerts(spark: SparkSession, feed_source: str, message_source: str, checkpoint: str,
+def run_stream_alerts(spark: SparkSession, feed_source: str, message_source: str, buckets: str, checkpoint: str,
                       outbox: str, lateness: str = "1 hour", files_per_batch: int | None = None) -> None:
     """Tests every newly closed bucket against its seasonal band and writes
-    one alert per anomalous metric to the outbox. Its partitions are keyed by
-    bucket, so a restart repeats none."""
+    one alert per anomalous metric to the outbox. One stream writes closed
+    buckets to the table ``buckets``, a second one follows that table. Outbox
+    partitions are keyed by bucket, so a restart repeats none."""
 
     def process(alerts: DataFrame, batch_id: int) -> None:
         rows = alerts.select(F.lit("stream_alert").alias("kind"),
@@ -162,11 +165,11 @@ def run_stream_alerts(spark: SparkSession, feed_source: str, message_source: str
                              "band_low", "band_high", "deviation_pct")
         write_partitioned(rows, outbox, ["kind", "run_key"])
 
-    feed = read_stream(spark, feed_source, FEED_ACTIONS, files_per_batch)
-    messages = read_stream(spark, message_source, MESSAGE_ACTIONS, files_per_batch)
-    alerts = slot_alerts(bucket_metrics_stream(feed, messages, lateness=lateness))
+    run_bucket_metrics(spark, feed_source, message_source, buckets, f"{checkpoint}/buckets", lateness, files_per_batch)
+    closed = spark.readStream.schema(BUCKETS).parquet(buckets)
     with keyed_state(spark):
-        run_until_caught_up(alerts.writeStream.outputMode("append").foreachBatch(process).option("checkpointLocation", checkpoint))
+        run_until_caught_up(slot_alerts(closed).writeStream.outputMode("append").foreachBatch(process)
+                            .option("checkpointLocation", f"{checkpoint}/alerts"))
 
 
 def run_lapsed_users(spark: SparkSession, feed_source: str, message_source: str, out: str, checkpoint: str,
