@@ -44,10 +44,6 @@ def slot_label(c: str | Column) -> Column:
     return F.date_format(col(c), "HH:mm")
 
 
-def round_half_even(c: str | Column, digits: int = 0) -> Column:
-    return F.bround(col(c), digits)
-
-
 def bin_by_edges(c: str | Column, edges: Sequence[float], labels: Sequence[str]) -> Column:
     """Right-closed labelled bins: ``x <= edges[0]`` gets ``labels[0]``, and so on;
     values above the last edge get the last label. NULL stays NULL."""
@@ -81,7 +77,3 @@ def day_name(c: str | Column) -> Column:
 def quote_name(name: str) -> str:
     """Backtick-quotes a column name for use in SQL expressions."""
     return "`" + name.replace("`", "``") + "`"
-
-
-def all_columns(df: DataFrame) -> list[Column]:
-    return [F.col(quote_name(c)) for c in df.columns]

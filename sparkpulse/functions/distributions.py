@@ -3,7 +3,7 @@
 Spark has no CDF functions, so the upper tails are computed here: the
 normal through ``erfc``, t and F through the regularised incomplete beta
 function and chi-square through the regularised incomplete gamma function,
-both by continued fractions (Abramowitz and Stegun, ch. 6 and 26). The
+both from expansions in the Digital Library of Mathematical Functions (DLMF). The
 ``*_udf`` wrappers run them on executors over the few rows of aggregated
 statistics that a test produces.
 """
@@ -11,18 +11,16 @@ statistics that a test produces.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from statistics import NormalDist
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
-_EPS = 1e-15
-_TINY = 1e-300
-_MAX_ITER = 10000
-
-
 def _ok(*values) -> bool:
     return all(v is not None and not (isinstance(v, float) and math.isnan(v)) for v in values)
 
@@ -37,89 +35,64 @@ def norm_cdf(z: float) -> float:
 
 
 def norm_ppf(p: float) -> float:
-    """Standard normal quantile, by bisection on the CDF."""
-    if not 0.0 < p < 1.0:
-        raise ValueError("p must lie in (0, 1)")
-    lo, hi = -40.0, 40.0
-    for _ in range(200):
-        mid = 0.5 * (lo + hi)
-        if norm_cdf(mid) < p:
-            lo = mid
-        else:
-            hi = mid
-    return 0.5 * (lo + hi)
+    """Standard normal quantile."""
+    return NormalDist().inv_cdf(p)
 
 
-def _beta_cf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, _MAX_ITER):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
+def _settled(value_of: Callable[[int], float]) -> float:
+    """The value that an expansion reaches as its number of terms is doubled."""
+    terms, value = 32, value_of(32)
+    while terms < 1 << 20:
+        terms *= 2
+        last, value = value, value_of(terms)
+        if abs(value - last) <= 1e-15 * abs(value):
             break
-    return h
+    return value
+
+
+def _nested(parts: np.ndarray) -> float:
+    """``1 / (1 + p1 / (1 + p2 / (1 + ...)))``, from the innermost fraction outwards."""
+    inner = 1.0
+    for part in parts[::-1].tolist():
+        inner = 1.0 + part / inner
+    return 1.0 / inner
 
 
 def betainc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta function I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                 + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(log_front) * _beta_cf(a, b, x) / a
-    return 1.0 - math.exp(log_front) * _beta_cf(b, a, 1.0 - x) / b
+    """Regularised incomplete beta function I_x(a, b), by the continued
+    fraction whose parts alternate between two forms (DLMF 8.17.22)."""
+    if not 0.0 < x < 1.0:
+        return float(x >= 1.0)
+    if x * (a + b + 2.0) > a + 1.0:  # the fraction settles quickly below the mean only
+        return 1.0 - betainc(b, a, 1.0 - x)
+
+    def fraction(terms: int) -> float:
+        m = np.arange(terms // 2, dtype=float)
+        odd = -(a + m) * (a + b + m) / ((a + 2 * m) * (a + 2 * m + 1))
+        even = (m + 1) * (b - m - 1) / ((a + 2 * m + 1) * (a + 2 * m + 2))
+        return _nested(x * np.stack([odd, even], axis=1).ravel())
+
+    size = math.lgamma(a + b) - math.lgamma(a + 1) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
+    return math.exp(size) * _settled(fraction)
 
 
 def gammaincc(a: float, x: float) -> float:
-    """Regularised upper incomplete gamma function Q(a, x)."""
+    """Regularised upper incomplete gamma function Q(a, x): below the mean one
+    minus the power series (DLMF 8.11.4), above it the continued fraction (8.9.2)."""
     if x <= 0.0:
         return 1.0
-    log_front = -x + a * math.log(x) - math.lgamma(a)
+    size = a * math.log(x) - x
+
+    def series(terms: int) -> float:
+        return 1.0 + float(np.cumprod(x / (a + np.arange(1, terms))).sum())
+
+    def fraction(terms: int) -> float:
+        m = np.arange(1, terms // 2 + 1, dtype=float)
+        return _nested(np.stack([m - a, m], axis=1).ravel() / x)
+
     if x < a + 1.0:
-        term = total = 1.0 / a
-        ap = a
-        for _ in range(_MAX_ITER):
-            ap += 1.0
-            term *= x / ap
-            total += term
-            if abs(term) < abs(total) * _EPS:
-                break
-        return max(0.0, 1.0 - total * math.exp(log_front))
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, _MAX_ITER):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = b + an / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(log_front) * h
+        return max(0.0, 1.0 - math.exp(size - math.lgamma(a + 1)) * _settled(series))
+    return math.exp(size - math.lgamma(a)) / x * _settled(fraction)
 
 
 def t_sf(t: float, df: float) -> float:

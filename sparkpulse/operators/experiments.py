@@ -249,8 +249,3 @@ def required_per_arm(w: Column, alpha: float = 0.05, power: float = 0.8) -> Colu
 
 def noncentrality(alpha: float = 0.05, power: float = 0.8) -> float:
     return D.chi2_power_noncentrality(alpha, power)
-
-
-def norm_quantile(p: float) -> float:
-    return D.norm_ppf(p)
-

@@ -198,7 +198,9 @@ def items_bought_together(spark: SparkSession, root: str, least: int = 2) -> Dat
     items = read_table(spark, root, "invoice_lines").where(~F.col("invoice_id").startswith("C")).select(
         "invoice_id", F.trim("stock_code").alias("item")).distinct()
     counts = items.groupBy("item").agg(F.count("*").alias("invoices"))
-    pairs = items.withColumnRenamed("item", "item_a").join(items.withColumnRenamed("item", "item_b"), "invoice_id").where("item_a < item_b")
+    # an item on fewer invoices is in no such pair
+    frequent = items.join(counts.where(F.col("invoices") >= least), "item", "left_semi")
+    pairs = frequent.withColumnRenamed("item", "item_a").join(frequent.withColumnRenamed("item", "item_b"), "invoice_id").where("item_a < item_b")
     both = pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("invoices_both")).where(F.col("invoices_both") >= least)
     total = items.agg(F.count_distinct("invoice_id")).scalar()
     return (both.join(counts.toDF("item_a", "invoices_a"), "item_a").join(counts.toDF("item_b", "invoices_b"), "item_b")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkpulse.functions.columns import str_clean, utc_day
 from sparkpulse.operators.distributions import correlation_matrix
+from sparkpulse.operators.ranking import exact_quantiles
 from sparkpulse.sources.tables import read_table
 
 SESSION_GAP_MINUTES = 30
@@ -52,11 +53,13 @@ FROM s GROUP BY 1
 def feed_session_report(spark: SparkSession, root: str) -> DataFrame:
     """Sessions that start on each day: how many, by how many users, with how
     many events, and how long they last."""
-    found = sessions(read_table(spark, root, "feed_actions").dropDuplicates())
     minutes = (F.unix_micros("ended") - F.unix_micros("started")) / 60_000_000
-    return found.groupBy(utc_day("started").alias("day")).agg(
+    found = sessions(read_table(spark, root, "feed_actions").dropDuplicates()).select(
+        utc_day("started").alias("day"), "user_id", "events", minutes.alias("minutes"))
+    days = found.groupBy("day").agg(
         F.count("*").alias("sessions"), F.count_distinct("user_id").alias("users"), F.sum("events").alias("events"),
-        F.avg(minutes).alias("mean_minutes"), F.percentile(minutes, F.lit(0.5)).alias("median_minutes"))
+        F.avg("minutes").alias("mean_minutes"))
+    return days.join(exact_quantiles(found, "minutes", [0.5], ["day"], ["median_minutes"]).drop("n"), "day")
 
 
 def user_measures(feed: DataFrame, messages: DataFrame) -> DataFrame:

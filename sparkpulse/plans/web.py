@@ -170,9 +170,8 @@ def blog_article_search(spark: SparkSession, root: str, patterns=ARTICLE_PATTERN
     """Latest crawl of each article whose body matches any pattern,
     case-insensitively with Unicode, with the patterns matched in order."""
     pages = read_table(spark, root, "web_pages").where(F.col("kind") == "article")
-    latest = pages.withColumn("__r", F.row_number().over(
-        Window.partitionBy("url").orderBy(F.desc("fetched_at"), F.desc("page_id")))).where(F.col("__r") == 1).drop("__r")
-    arts = extract_articles(latest)
+    newest = pages.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("newest"))
+    arts = extract_articles(pages.join(newest.select("newest.page_id"), "page_id", "left_semi"))
     found = F.array(*[F.when(F.col("body").rlike("(?iU)" + p), F.lit(p)) for p in patterns])
     out = arts.withColumn("matched", F.filter(found, lambda m: m.isNotNull())).where(F.size("matched") > 0)
     return out.select("url", "title", F.try_to_timestamp("published").alias("published_at"), "body", "matched")
