@@ -2,20 +2,23 @@
 exact repeats, quarantine invalid rows with a reason and write clean tables
 partitioned by event date.
 
-Each run writes a complete new version of its tables in a folder of its own,
-so a table holds exactly the rows of its input and earlier versions stay
-readable; nothing is appended twice.
+Each run publishes a complete new version of its table under a fixed name, so
+the table holds exactly the rows of its input and nothing is appended twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkpulse.functions.columns import collapse_space, safe_ratio, str_clean, utc_day
 from sparkpulse.session import path_exists, work_dir
-from sparkpulse.sources.sinks import append_new_rows, write_partitioned, write_table
+from sparkpulse.sources.sinks import append_new_rows, write_partitioned
 from sparkpulse.sources.tables import FEED_ACTIONS, MESSAGE_ACTIONS, read_table
+from sparkpulse.sources.versions import current_version, publish
 
 FEED_COLUMNS = [f.name for f in FEED_ACTIONS.fields]
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_ACTIONS.fields]
@@ -29,39 +32,44 @@ def _reason(checks: list[tuple[F.Column, str]]) -> F.Column:
     return expr
 
 
-def clean_feed(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantine) of feed rows: action trimmed and lower-cased,
-    exact repeats once, ``event_date`` the UTC date of ``time``."""
+def tagged_feed(raw: DataFrame) -> DataFrame:
+    """Feed rows with the action trimmed and lower-cased, exact repeats once,
+    ``event_date`` (the UTC date of ``time``) and ``reason``, NULL for a valid row."""
     norm = raw.select(*FEED_COLUMNS).withColumn("action", str_clean("action")).dropDuplicates()
-    reason = _reason([
+    return norm.withColumns({"event_date": utc_day("time"), "reason": _reason([
         (F.col("user_id").isNull(), "missing user_id"),
         (F.col("post_id").isNull(), "missing post_id"),
         (F.col("time").isNull(), "missing time"),
         (~F.coalesce(F.col("action").isin("view", "like"), F.lit(False)), "unknown action"),
-    ])
-    tagged = norm.withColumn("reason", reason)
-    clean = tagged.where(F.col("reason").isNull()).drop("reason").withColumn("event_date", utc_day("time"))
-    return clean, tagged.where(F.col("reason").isNotNull())
+    ])})
 
 
-def clean_messages(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    norm = raw.select(*MESSAGE_COLUMNS).dropDuplicates()
-    reason = _reason([
+def tagged_messages(raw: DataFrame) -> DataFrame:
+    """Message rows, tagged like feed rows."""
+    return raw.select(*MESSAGE_COLUMNS).dropDuplicates().withColumns({"event_date": utc_day("time"), "reason": _reason([
         (F.col("user_id").isNull(), "missing user_id"),
         (F.col("receiver_id").isNull(), "missing receiver_id"),
         (F.col("time").isNull(), "missing time"),
-    ])
-    tagged = norm.withColumn("reason", reason)
-    clean = tagged.where(F.col("reason").isNull()).drop("reason").withColumn("event_date", utc_day("time"))
-    return clean, tagged.where(F.col("reason").isNotNull())
+    ])})
+
+
+def split_tagged(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean rows, quarantined rows with their reason)"""
+    return tagged.where("reason IS NULL").drop("reason"), tagged.where("reason IS NOT NULL").drop("event_date")
+
+
+def ingest(tagged: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Publishes tagged rows as the current version of ``table`` in one write,
+    split into ``part=clean`` and ``part=quarantine``, and reads the clean ones back."""
+    part = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    publish(tagged.withColumn("part", part), table, ["part", *partition_by])
+    return clean_rows(tagged.sparkSession, table, tagged.schema)
 
 
-def ingest(clean: DataFrame, quarantine: DataFrame, table: str, quarantine_table: str) -> DataFrame:
-    """Writes the clean rows partitioned by ``event_date`` and the quarantine
-    beside them, then reads the clean table back."""
-    write_partitioned(clean, table, ["event_date"])
-    write_table(quarantine, quarantine_table)
-    return clean.sparkSession.read.parquet(table)
+def clean_rows(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The valid rows of the current version of an ingested table."""
+    stored = spark.read.schema(T.StructType([*schema, T.StructField("part", T.StringType())])).parquet(current_version(spark, table))
+    return stored.where("part = 'clean'").drop("part", "reason")
 
 
 FEED_EVENTS_INGEST_SQL = """
@@ -74,10 +82,7 @@ WHERE user_id IS NOT NULL AND post_id IS NOT NULL AND time IS NOT NULL AND lower
 
 def feed_events_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Clean, deduplicated feed events in a table partitioned by event date."""
-    clean, bad = clean_feed(read_table(spark, root, "feed_actions"))
-    base = work_dir(spark, "tables", fresh=True)
-    out = ingest(clean, bad, f"{base}/feed_events", f"{base}/feed_events_quarantine")
-    return out.select(*FEED_COLUMNS, "event_date")
+    return ingest(tagged_feed(read_table(spark, root, "feed_actions")), work_dir(spark, "tables/feed_events"), ["event_date"])
 
 
 MESSAGE_EVENTS_INGEST_SQL = """
@@ -89,10 +94,7 @@ FROM message_actions WHERE user_id IS NOT NULL AND receiver_id IS NOT NULL AND t
 
 def message_events_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Clean, deduplicated messenger events partitioned by event date."""
-    clean, bad = clean_messages(read_table(spark, root, "message_actions"))
-    base = work_dir(spark, "tables", fresh=True)
-    out = ingest(clean, bad, f"{base}/message_events", f"{base}/message_events_quarantine")
-    return out.select(*MESSAGE_COLUMNS, "event_date")
+    return ingest(tagged_messages(read_table(spark, root, "message_actions")), work_dir(spark, "tables/message_events"), ["event_date"])
 
 
 INVOICE_LINES_INGEST_SQL = """
@@ -103,29 +105,22 @@ FROM (SELECT DISTINCT * FROM invoice_lines) WHERE price >= 0 AND quantity <> 0
 """
 
 
-def clean_invoice_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    lines = raw.dropDuplicates()
-    reason = _reason([
-        (F.col("price").isNull() | (F.col("price") < 0), "negative or missing price"),
-        (F.col("quantity").isNull() | (F.col("quantity") == 0), "zero or missing quantity"),
-    ])
-    tagged = lines.withColumn("reason", reason)
-    clean = tagged.where(F.col("reason").isNull()).select(
+def tagged_invoice_lines(raw: DataFrame) -> DataFrame:
+    return raw.dropDuplicates().select(
         "invoice_id", F.trim("stock_code").alias("stock_code"),
         F.lower(collapse_space("description")).alias("description"),
         "quantity", "price", (F.col("price") * F.col("quantity")).alias("amount"), "invoice_date",
-        "customer_id", "country", F.col("invoice_id").startswith("C").alias("is_cancel"))
-    return clean, tagged.where(F.col("reason").isNotNull())
+        "customer_id", "country", F.col("invoice_id").startswith("C").alias("is_cancel"),
+        _reason([
+            (F.col("price").isNull() | (F.col("price") < 0), "negative or missing price"),
+            (F.col("quantity").isNull() | (F.col("quantity") == 0), "zero or missing quantity"),
+        ]).alias("reason"))
 
 
 def invoice_lines_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Clean invoice lines (trimmed codes, normalised descriptions, flagged
     cancellations); invalid lines are quarantined with a reason."""
-    clean, bad = clean_invoice_lines(read_table(spark, root, "invoice_lines"))
-    base = work_dir(spark, "tables", fresh=True)
-    write_table(clean, f"{base}/invoice_lines_clean")
-    write_table(bad, f"{base}/invoice_lines_quarantine")
-    return spark.read.parquet(f"{base}/invoice_lines_clean")
+    return ingest(tagged_invoice_lines(read_table(spark, root, "invoice_lines")), work_dir(spark, "tables/invoice_lines"))
 
 
 def daily_kpi_rows(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -146,7 +141,7 @@ def daily_kpi_rows(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def dated_rows(raw: DataFrame, columns: list[str]) -> DataFrame:
-    """Distinct rows that have a time, with their UTC date; unlike ``clean_feed``
+    """Distinct rows that have a time, with their UTC date; unlike ``tagged_feed``
     this keeps rows with an action other than view and like, since their users were active."""
     rows = raw.select(*columns).where("time IS NOT NULL")
     if "action" in columns:

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from sparkpulse.functions.columns import safe_ratio, slot_label, str_clean, utc_day
 from sparkpulse.operators import monitoring as MON
-from sparkpulse.plans.ingest import clean_feed
+from sparkpulse.plans.ingest import split_tagged, tagged_feed
 from sparkpulse.session import work_dir
 from sparkpulse.sources.sinks import append_new_rows, write_partitioned
 from sparkpulse.sources.tables import FEED_ACTIONS, MESSAGE_ACTIONS
@@ -62,7 +62,7 @@ def stream_feed_ingest(spark: SparkSession, source: str, table: str, quarantine:
     written to ``quarantine`` under their batch id."""
 
     def process(df: DataFrame, batch_id: int) -> None:
-        clean, bad = clean_feed(df)
+        clean, bad = split_tagged(tagged_feed(df))
         append_new_rows(clean, table, "event_date")
         write_partitioned(bad.withColumn("batch_id", F.lit(batch_id)), quarantine, ["batch_id"])
 

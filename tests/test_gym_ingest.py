@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from table_checks import TABLES, assert_same_rows, duck, to_pandas
 from sparkpulse.plans import gym as G
@@ -28,6 +29,35 @@ def test_ingest_rerun_is_idempotent(spark, root):
     assert a == b
 
 
+def test_readers_find_the_version_published_last(spark):
+    from sparkpulse.session import work_dir
+    from sparkpulse.sources.versions import current_version, publish
+
+    table = work_dir(spark, "versions_test", fresh=True)
+    assert current_version(spark, table) is None
+    first = publish(spark.range(3), table)
+    assert current_version(spark, table) == first
+    second = publish(spark.range(5).withColumn("p", F.col("id") % 2), table, ["p"])
+    assert current_version(spark, table) == second
+    assert spark.read.parquet(current_version(spark, table)).count() == 5 and spark.read.parquet(first).count() == 3
+
+
+def test_quarantine_names_the_reason(spark):
+    """Made-up rows: one valid twice, one with an unknown action, one without a user."""
+    from sparkpulse.session import work_dir
+    from sparkpulse.sources.tables import FEED_ACTIONS
+    from sparkpulse.sources.versions import current_version
+
+    rows = spark.createDataFrame([(1, " View"), (1, "view"), (2, "share"), (None, "like")], "user_id long, action string").select(
+        *[(F.col(f.name) if f.name in ("user_id", "action") else F.lit("2024-05-01 01:02:03") if f.name == "time" else F.lit(1))
+          .cast(f.dataType).alias(f.name) for f in FEED_ACTIONS.fields])
+    table = work_dir(spark, "quarantine_test", fresh=True)
+    clean = I.ingest(I.tagged_feed(rows), table, ["event_date"]).collect()
+    assert [(r.user_id, r.action, str(r.event_date)) for r in clean] == [(1, "view", "2024-05-01")]
+    bad = spark.read.parquet(current_version(spark, table)).where("part = 'quarantine'").collect()
+    assert sorted(r.reason for r in bad) == ["missing user_id", "unknown action"]
+
+
 def test_profile(spark, root):
     got = to_pandas(P.table_profile(spark, root))
     for t in TABLES:
@@ -53,8 +83,6 @@ def test_invoice_csv_roundtrip(spark, root):
 
 def test_daily_metrics_count_any_action(spark, root):
     """A day whose only rows, made up here, have another action than view and like is a day like any other."""
-    from pyspark.sql import functions as F
-
     from sparkpulse.session import work_dir
     from sparkpulse.sources.tables import read_table
 
