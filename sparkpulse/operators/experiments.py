@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkpulse.functions import distributions as D
@@ -249,3 +249,54 @@ def required_per_arm(w: Column, alpha: float = 0.05, power: float = 0.8) -> Colu
 
 def noncentrality(alpha: float = 0.05, power: float = 0.8) -> float:
     return D.chi2_power_noncentrality(alpha, power)
+
+
+def adjusted_difference(df: DataFrame, value: str, covariate: str, group: str, control, by: Sequence[str] = ()) -> DataFrame:
+    """Every group against ``control``, with and without taking out what ``covariate`` explains.
+
+    ``covariate`` is the same measure before the experiment. Over both arms
+    together ``theta`` is its slope on ``value``, and ``value - theta *
+    covariate`` varies less from user to user, so smaller effects show (CUPED).
+    All comes from the moments of each arm, so rows are read once. Returns, per
+    ``by`` and group other than ``control``: ``users``, ``diff``,
+    ``diff_adjusted`` and the ``p_value`` of a Welch test of the adjusted values.
+    """
+    by = list(by)
+    x, y = F.col(covariate).cast("double"), F.col(value).cast("double")
+    moments = {"n": F.count(y), "x": F.avg(x), "y": F.avg(y), "xx": F.var_pop(x), "yy": F.var_pop(y), "xy": F.covar_pop(x, y),
+               "moves": F.min(x) < F.max(x), "at": F.min(x)}
+    arms = df.groupBy(*by, group).agg(*[m.alias(f"a_{name}") for name, m in moments.items()])
+    base = arms.where(F.col(group) == F.lit(control)).select(*by, *[F.col(f"a_{name}").alias(f"b_{name}") for name in moments])
+    tested = arms.where(F.col(group) != F.lit(control))
+    both = tested.join(base, by, "left") if by else tested.join(F.broadcast(base), how="left")
+
+    a, b = ({name: F.col(f"{arm}_{name}") for name in moments} for arm in "ab")
+    total = a["n"] + b["n"]
+
+    def pooled(u: str, v: str) -> Column:
+        within = (a["n"] * a[u + v] + b["n"] * b[u + v]) / total
+        return within + a["n"] * b["n"] * (a[u] - b[u]) * (a[v] - b[v]) / (total * total)
+
+    varies = a["moves"] | b["moves"] | (a["at"] != b["at"])
+    both = both.withColumn("__theta", F.when(varies, pooled("x", "y") / pooled("x", "x")).otherwise(0.0))
+    theta = F.col("__theta")
+
+    def spread(arm: dict[str, Column]) -> Column:
+        explained = theta * theta * arm["xx"]
+        left = arm["yy"] + explained - 2 * theta * arm["xy"]
+        # what rounding leaves of values that the covariate explains entirely is no spread
+        return F.when(left > 1e-12 * (arm["yy"] + explained), F.try_divide(left * arm["n"], arm["n"] - 1)).otherwise(0.0)
+
+    adjusted = [arm["y"] - theta * arm["x"] for arm in (a, b)]
+    t, dof = welch_from_moments(a["n"], b["n"], *adjusted, spread(a), spread(b))
+    return both.select(*by, group, a["n"].alias("users"), (a["y"] - b["y"]).alias("diff"), (adjusted[0] - adjusted[1]).alias("diff_adjusted"),
+                       D.t_two_sided_p(t, dof).alias("p_value"))
+
+
+def with_holm(tests: DataFrame, p_value: str = "p_value", out: str = "p_holm") -> DataFrame:
+    """Adds p-values corrected for the number of tests (Holm). ``tests`` has one
+    row per test; those without a p-value don't count."""
+    known, order = F.col(p_value).isNotNull(), Window.orderBy(F.col(p_value).asc_nulls_last())
+    left = F.count(p_value).over(Window.partitionBy()) - F.row_number().over(order) + 1
+    stepped = tests.withColumn(out, F.when(known, F.least(F.lit(1.0), left * F.col(p_value))))
+    return stepped.withColumn(out, F.when(known, F.max(out).over(order)))

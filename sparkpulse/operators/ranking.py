@@ -114,10 +114,11 @@ def value_ranks(df: DataFrame, value: str, by: Sequence[str] = (), ranges: int |
     )
 
 
-def with_average_ranks(df: DataFrame, ranks: Mapping[str, str], by: Sequence[str] = (), ranges: int | None = None) -> DataFrame:
-    """Adds the average rank of several numeric columns within ``by``.
+def with_ranks(df: DataFrame, ranks: Mapping[str, str], by: Sequence[str] = (), first: bool = False, ranges: int | None = None) -> DataFrame:
+    """Adds the ranks, from 1, of several numeric columns within ``by``.
 
-    ``ranks`` maps each new column to the column it ranks. All columns share
+    ``ranks`` maps each new column to the column it ranks. Equal values share
+    their average rank, or the ``first`` of their ranks. All columns share
     one layout: their distinct values are counted and ranked as one table. Rows
     must have no NULL in these columns; NaN is a value above all others.
     """
@@ -126,10 +127,11 @@ def with_average_ranks(df: DataFrame, ranks: Mapping[str, str], by: Sequence[str
         F.struct(F.lit(i).alias("__column"), F.col(c).cast("double").alias("__value")) for i, c in enumerate(columns)
     ])).alias("__x")).select(*by, "__x.*")
     found = value_ranks(long, "__value", [*by, "__column"], ranges)
+    rank = F.col("rank") - (F.col("ties") - 1) / 2 if first else F.col("rank")
     out = df
     for i, (name, c) in enumerate(ranks.items()):
         own = found.where(F.col("__column") == i).select(
-            *[F.col(b).alias(f"__by_{j}") for j, b in enumerate(by)], "__value", F.col("rank").alias(name))
+            *[F.col(b).alias(f"__by_{j}") for j, b in enumerate(by)], "__value", rank.alias(name))
         same = reduce(Column.__and__, [F.col(b).eqNullSafe(F.col(f"__by_{j}")) for j, b in enumerate(by)],
                       F.col(c).cast("double") == F.col("__value"))
         out = out.join(own, same).drop("__value", *[f"__by_{j}" for j in range(len(by))])

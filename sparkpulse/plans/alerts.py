@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkpulse.functions.columns import utc_day
+from sparkpulse.functions.columns import str_clean, utc_day
 from sparkpulse.operators import monitoring as MON
 from sparkpulse.operators.metrics import as_timestamp, ts_lit
 from sparkpulse.session import work_dir
@@ -211,3 +211,40 @@ def alert_threshold_backtest(spark: SparkSession, root: str, factors: tuple[floa
     feed, messages = read_table(spark, root, "feed_actions"), read_table(spark, root, "message_actions")
     first = F.least(*[t.select(F.min(utc_day("time"))).scalar() for t in (feed, messages)])
     return MON.backtest(MON.to_long(MON.bucket_metrics(feed, messages)), first, factors, HISTORY_DAYS)
+
+
+ALERT_SLICE_BREAKDOWN_SQL = """
+WITH e AS (SELECT lower(trim(action)) || 's' AS metric, time, country, os, source, exp_group FROM (SELECT DISTINCT * FROM feed_actions)
+           UNION ALL SELECT 'msgs', time, country, os, source, exp_group FROM (SELECT DISTINCT * FROM message_actions)),
+b AS (SELECT max(time_bucket(INTERVAL 15 MINUTE, timezone('UTC', time))) AS start FROM e
+      WHERE time >= TIMESTAMPTZ '2024-06-30 00:00:00+00' AND time < TIMESTAMPTZ '2024-06-30 18:00:00+00'),
+n AS (SELECT e.*, date_diff('day', CAST(timezone('UTC', time) AS DATE), CAST(start AS DATE)) AS ago FROM e, b
+      WHERE CAST(time_bucket(INTERVAL 15 MINUTE, timezone('UTC', time)) AS TIME) = CAST(start AS TIME) AND metric IN ('views', 'likes', 'msgs')),
+s AS (UNPIVOT (SELECT metric, ago, country, os, source, CAST(exp_group AS VARCHAR) AS exp_group FROM n WHERE ago BETWEEN 0 AND 8)
+      ON country, os, source, exp_group INTO NAME dimension VALUE slice)
+SELECT metric, dimension, slice, count(*) FILTER (WHERE ago = 0) AS value, count(*) FILTER (WHERE ago > 0) / 8 AS expected, value - expected AS change
+FROM s GROUP BY ALL
+"""
+SLICES = ("country", "os", "source", "exp_group")
+
+
+def alert_slice_breakdown(spark: SparkSession, root: str, as_of: str = ALERT_AS_OF, history_days: int = HISTORY_DAYS) -> DataFrame:
+    """Which countries, systems, sources and groups make the latest closed
+    bucket differ from the same quarter of an hour on the days before."""
+    _, today, start, cutoff = _clock(as_of, history_days)
+    recent = (F.col("time") >= ts_lit(start)) & (F.col("time") < ts_lit(cutoff))
+    feed = read_table(spark, root, "feed_actions").where(recent).dropDuplicates()
+    messages = read_table(spark, root, "message_actions").where(recent).dropDuplicates()
+    action = str_clean("action")
+    metric = F.when(action == "view", "views").when(action == "like", "likes")
+    dimensions = [F.col(c).cast("string").alias(c) for c in SLICES]
+    events = feed.select("time", metric.alias("metric"), *dimensions).union(messages.select("time", F.lit("msgs").alias("metric"), *dimensions))
+
+    latest = events.where(F.col("time") >= ts_lit(today)).agg(F.max(F.unix_seconds("time"))).scalar()
+    bucket = latest - latest % 900
+    age = bucket + 900 - F.unix_seconds("time")  # the bucket and its like before it begin whole days apart
+    near = events.where("metric IS NOT NULL").withColumn("age", age).where("age > 0 AND (age - 1) % 86400 < 900")
+    sliced = near.select("metric", "age", F.inline(F.array(*[F.struct(F.lit(c).alias("dimension"), F.col(c).alias("slice")) for c in SLICES])))
+    counts = sliced.where("slice IS NOT NULL").groupBy("metric", "dimension", "slice").agg(
+        F.count_if(F.col("age") <= 900).alias("value"), (F.count_if(F.col("age") > 900) / history_days).alias("expected"))
+    return counts.withColumn("change", F.col("value") - F.col("expected"))

@@ -13,7 +13,7 @@ from sparkpulse.operators import experiments as E
 from sparkpulse.operators.distributions import histogram
 from sparkpulse.operators.metrics import between_days, normalise_actions
 from sparkpulse.operators.resampling import hashed_draws, numbered, poisson_sums
-from sparkpulse.functions.columns import safe_ratio
+from sparkpulse.functions.columns import safe_ratio, str_clean, utc_day
 from sparkpulse.sources.tables import read_table
 
 AB_START, AB_END, AB_GROUPS = dt.date(2024, 6, 3), dt.date(2024, 6, 9), (0, 1)
@@ -219,3 +219,36 @@ def exp_group_ctr_bootstrap(spark: SparkSession, root: str, replicates: int = 10
         "n_control", "n_test", "ctr_control", "ctr_test", "diff", F.col("edges")[0].alias("ci_low"), F.col("edges")[1].alias("ci_high"),
         ((F.col("edges")[0] > 0) | (F.col("edges")[1] < 0)).alias("significant"),
         p_value(E.welch_ttest).alias("welch_p"), p_value(E.mann_whitney).alias("rank_p"))
+
+
+SCORECARD_MEASURES = ("views", "likes", "active_days", "messages_sent")
+
+
+def june_measures(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per user of June and measure: the value ``y`` in June and ``x`` in May.
+    Users whose rows name more than one group are left out."""
+    months = {"x": 5, "y": 6}
+    month = F.when((F.col("time") >= "2024-05-01") & (F.col("time") < "2024-06-01"), 5).when(
+        (F.col("time") >= "2024-06-01") & (F.col("time") < "2024-07-01"), 6)
+    action = str_clean("action")
+    # one row per user and day first, so that a busy user's rows shrink before they meet
+    days = feed.dropDuplicates().groupBy("user_id", utc_day("time").alias("day"), month.alias("month")).agg(
+        F.count_if(action == "view").alias("views"), F.count_if(action == "like").alias("likes"),
+        F.min("exp_group").alias("first"), F.max("exp_group").alias("last"))
+    per_month = lambda value, m: F.sum(F.when(F.col("month") == m, value).otherwise(0))
+    users = days.groupBy("user_id").agg(
+        F.min("first").alias("exp_group"), F.max("last").alias("last"), F.count_if(F.col("month") == 6).alias("june_days"),
+        *[per_month(F.lit(1) if c == "active_days" else F.col(c), m).alias(f"{c}_{n}") for c in SCORECARD_MEASURES[:3] for n, m in months.items()],
+    ).where("june_days > 0 AND exp_group = last")
+    sent = messages.dropDuplicates().groupBy("user_id").agg(*[F.count_if(month == m).alias(f"messages_sent_{n}") for n, m in months.items()])
+    rows = F.array(*[F.struct(F.lit(c).alias("measure"), F.coalesce(f"{c}_x", F.lit(0)).alias("x"), F.coalesce(f"{c}_y", F.lit(0)).alias("y"))
+                     for c in SCORECARD_MEASURES])
+    return users.join(sent, "user_id", "left").select("user_id", "exp_group", F.inline(rows))
+
+
+def experiment_scorecard(spark: SparkSession, root: str, alpha: float = 0.05) -> DataFrame:
+    """Every experiment group against group 0 on four activity measures in June,
+    adjusted for each user's May and for the number of tests."""
+    measures = june_measures(read_table(spark, root, "feed_actions"), read_table(spark, root, "message_actions"))
+    tests = E.with_holm(E.adjusted_difference(measures, "y", "x", "exp_group", 0, ["measure"]))
+    return tests.select("measure", "exp_group", "users", "diff", "diff_adjusted", "p_value", "p_holm", (F.col("p_holm") <= alpha).alias("significant"))

@@ -6,7 +6,7 @@ import os
 import pytest
 
 from table_checks import assert_same_rows, duck, to_pandas
-from sparkpulse.plans import abc, cars, ctr_tests, feed_reports, games, gym, ingest
+from sparkpulse.plans import abc, alerts, cars, checkout, ctr_tests, customers, feed_reports, games, gym, ingest
 
 CASES = [
     (feed_reports.daily_feed_report, feed_reports.DAILY_FEED_REPORT_SQL),
@@ -19,6 +19,10 @@ CASES = [
     (cars.car_feature_standardize, cars.CAR_FEATURE_STANDARDIZE_SQL),
     (gym.weekday_profile, gym.WEEKDAY_PROFILE_SQL),
     (ingest.invoice_lines_ingest, ingest.INVOICE_LINES_INGEST_SQL),
+    (customers.customer_rfm_scores, customers.CUSTOMER_RFM_SCORES_SQL),
+    (feed_reports.weekly_user_flow, feed_reports.WEEKLY_USER_FLOW_SQL),
+    (checkout.order_survival_curve, checkout.ORDER_SURVIVAL_CURVE_SQL),
+    (alerts.alert_slice_breakdown, alerts.ALERT_SLICE_BREAKDOWN_SQL),
 ]
 
 

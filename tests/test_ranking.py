@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sparkpulse.operators.ranking import RANGE, exact_quantiles, row_index, running_sums, sorted_ranges, with_average_ranks
+from sparkpulse.operators.ranking import RANGE, exact_quantiles, row_index, running_sums, sorted_ranges, with_ranks
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +44,7 @@ def test_large_group_of_equal_values_is_spread(spark, rows):
 
 
 def test_average_ranks_of_several_columns(spark, rows):
-    got = with_average_ranks(spark.createDataFrame(rows), {"rv": "value", "rw": "weight"}, ["g"], ranges=8).toPandas().set_index("id").sort_index()
+    got = with_ranks(spark.createDataFrame(rows), {"rv": "value", "rw": "weight"}, ["g"], ranges=8).toPandas().set_index("id").sort_index()
     want = rows.set_index("id").sort_index()
     for rank, column in (("rv", "value"), ("rw", "weight")):
         assert np.allclose(got[rank], want.groupby("g", dropna=False)[column].rank())
