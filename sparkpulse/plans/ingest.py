@@ -141,12 +141,12 @@ def daily_kpi_rows(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def dated_rows(raw: DataFrame, columns: list[str]) -> DataFrame:
-    """Distinct rows that have a time, with their UTC date; unlike ``tagged_feed``
+    """Rows that have a time, with their UTC date; unlike ``tagged_feed``
     this keeps rows with an action other than view and like, since their users were active."""
     rows = raw.select(*columns).where("time IS NOT NULL")
     if "action" in columns:
         rows = rows.withColumn("action", str_clean("action"))
-    return rows.withColumn("event_date", utc_day("time")).dropDuplicates()
+    return rows.withColumn("event_date", utc_day("time"))
 
 
 def upsert_daily_metrics(feed_batch: DataFrame, message_batch: DataFrame, state: str) -> list:

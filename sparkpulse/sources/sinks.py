@@ -70,16 +70,17 @@ def append_new_rows(batch: DataFrame, table: str, partition_col: str) -> list:
     the partitions the batch touches are read for the anti join, and of their
     rows only a 128-bit key is shuffled, so a replayed batch appends nothing.
     Returns the touched partition values."""
-    spark = batch.sparkSession
-    batch = batch.dropDuplicates().cache()
+    spark, columns = batch.sparkSession, batch.columns
+    keys = row_key(columns)
+    # dealt out by key once, for finding repeats in the batch and in the table
+    batch = batch.select("*", *keys).repartition("__key_a", "__key_b").dropDuplicates().cache()
     touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
     if not touched:
         return touched
     new = batch
     if path_exists(spark, table):
-        keys = row_key(batch.columns)
         existing = spark.read.parquet(table).where(F.col(partition_col).isin(touched)).select(*keys)
-        new = batch.select("*", *keys).join(existing, ["__key_a", "__key_b"], "left_anti").select(batch.columns)
-    rebalanced(new, [partition_col]).write.mode("append").partitionBy(partition_col).parquet(table)
+        new = batch.join(existing, ["__key_a", "__key_b"], "left_anti")
+    rebalanced(new.select(columns), [partition_col]).write.mode("append").partitionBy(partition_col).parquet(table)
     batch.unpersist()
     return touched
