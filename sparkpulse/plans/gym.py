@@ -1,16 +1,17 @@
 """Fitness-club load analyses: daily load with empty days, trainer
-workload of incumbents, no-show rates, weekday profile and the trainer x
-weekday matrix."""
+workload of incumbents, no-show rates, weekday profile, the trainer x
+weekday matrix, paying clients after a trial and client profiles."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkpulse.functions.columns import bin_by_edges, day_name, utc_day, weekday_monday1
 from sparkpulse.operators.metrics import data_calendar, ts_lit
+from sparkpulse.operators.ranking import exact_quantiles
 from sparkpulse.sources.tables import read_table
 
 # right-closed age bands: <=20, (20,25], ..., (45,50], then over 50
@@ -144,3 +145,69 @@ def trainer_weekday_matrix(spark: SparkSession, root: str) -> DataFrame:
     out = wide.select("trainer_id", *cols)
     total = sum((F.coalesce(F.col(n), F.lit(0)) for n in WEEKDAYS), F.lit(0)).cast("long")
     return out.withColumn("total", total)
+
+
+TRIAL_CONVERSION_REPORT_SQL = """
+WITH t AS (SELECT DISTINCT ON (client_id) client_id, trainer_id, trainer_department, start_at FROM workouts
+           WHERE workout_schedule_type = 'trial' AND status = 'success' ORDER BY client_id, start_at, workout_id),
+c AS (SELECT t.*, (SELECT min(w.start_at) FROM workouts w WHERE w.client_id = t.client_id AND w.status = 'success' AND w.cost > 0
+                   AND w.workout_schedule_type <> 'trial' AND w.start_at > t.start_at) AS paid FROM t)
+SELECT trainer_id, trainer_department, count(*) AS trials, count(paid) AS converted, count(paid) / count(*) AS rate,
+       quantile_cont((epoch_us(paid) - epoch_us(start_at)) / 86400e6, 0.5) AS median_days
+FROM c GROUP BY ALL
+"""
+
+
+def trial_conversion_report(spark: SparkSession, root: str) -> DataFrame:
+    """Clients who came to a first trial with each trainer, how many of them
+    later paid for a workout with anyone, and after how many days."""
+    held = read_table(spark, root, "workouts").where("status = 'success'")
+    trial = F.col("workout_schedule_type") == "trial"
+    first = held.where(trial).groupBy("client_id").agg(
+        F.min(F.struct("start_at", "workout_id", "trainer_id", "trainer_department")).alias("trial"))
+    paid = held.where(~trial & (F.col("cost") > 0)).select("client_id", F.col("start_at").alias("paid_at"))
+    later = F.when(F.col("paid_at") > F.col("trial.start_at"), F.unix_micros("paid_at") - F.unix_micros("trial.start_at"))
+    clients = first.join(paid, "client_id", "left").groupBy("client_id", "trial").agg((F.min(later) / 86_400_000_000).alias("days")).select(
+        "trial.trainer_id", "trial.trainer_department", "days")
+    keys = ["trainer_id", "trainer_department"]
+    counts = clients.groupBy(*keys).agg(F.count("*").alias("trials"), F.count("days").alias("converted"))
+    medians = exact_quantiles(clients, "days", [0.5], keys, ["median_days"]).drop("n")
+    return counts.join(medians, keys, "left").select(*keys, "trials", "converted", (F.col("converted") / F.col("trials")).alias("rate"), "median_days")
+
+
+GYM_CLIENT_PROFILES_SQL = """
+WITH w AS (SELECT *, CAST(timezone('UTC', start_at) AS DATE) AS day FROM workouts),
+a AS (SELECT * FROM w WHERE status = 'success'),
+d AS (SELECT client_id, isodow(day) AS weekday FROM a GROUP BY client_id, isodow(day)
+      QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY count(*) DESC, isodow(day)) = 1),
+p AS (SELECT client_id, trainer_department AS department FROM a GROUP BY client_id, trainer_department
+      QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY count(*) DESC, trainer_department) = 1)
+SELECT w.client_id, any_value(age) AS age, any_value(gender) AS gender, count(*) FILTER (WHERE status = 'success') AS attended,
+       count(*) FILTER (WHERE status = 'failed_by_client') AS no_shows,
+       coalesce(sum(cost) FILTER (WHERE status = 'success'), 0) AS spent, CAST(any_value(weekday) AS INT) AS weekday, any_value(department) AS department,
+       CASE WHEN count(DISTINCT day) FILTER (WHERE status = 'success') > 1
+            THEN (max(day) FILTER (WHERE status = 'success') - min(day) FILTER (WHERE status = 'success'))
+                 / (count(DISTINCT day) FILTER (WHERE status = 'success') - 1) END AS gap_days
+FROM w LEFT JOIN d USING (client_id) LEFT JOIN p USING (client_id) LEFT JOIN gym_clients g ON g.user_id = w.client_id GROUP BY w.client_id
+"""
+
+
+def gym_client_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """How often, when and where each client trains, and what they spend and miss."""
+    workouts = read_table(spark, root, "workouts").withColumn("day", utc_day("start_at"))
+    held = F.col("status") == "success"
+    totals = workouts.groupBy("client_id").agg(
+        F.count_if(held).alias("attended"), F.count_if(F.col("status") == "failed_by_client").alias("no_shows"),
+        F.coalesce(F.sum(F.when(held, F.col("cost"))), F.lit(0.0)).alias("spent"),
+        F.try_divide(F.datediff(F.max(F.when(held, F.col("day"))), F.min(F.when(held, F.col("day")))),
+                     F.count_distinct(F.when(held, F.col("day"))) - 1).alias("gap_days"))
+
+    def usual(habit: Column, name: str) -> DataFrame:
+        """The value with most attended workouts, of equal ones the smallest."""
+        counts = workouts.where(held).groupBy("client_id", habit.alias(name)).agg(F.count("*").alias("times"))
+        return counts.groupBy("client_id").agg(F.min(F.struct(-F.col("times"), name))[name].alias(name))
+
+    clients = read_table(spark, root, "gym_clients").select(F.col("user_id").alias("client_id"), "age", "gender")
+    return totals.join(usual(weekday_monday1("day"), "weekday"), "client_id", "left").join(
+        usual(F.col("trainer_department"), "department"), "client_id", "left").join(clients, "client_id", "left").select(
+        "client_id", "age", "gender", "attended", "no_shows", "spent", F.col("weekday").cast("int").alias("weekday"), "department", "gap_days")

@@ -12,6 +12,8 @@ CASES = [
     (G.no_show_rates, G.NO_SHOW_RATES_SQL),
     (G.weekday_profile, G.WEEKDAY_PROFILE_SQL),
     (G.trainer_weekday_matrix, G.TRAINER_WEEKDAY_MATRIX_SQL),
+    (G.trial_conversion_report, G.TRIAL_CONVERSION_REPORT_SQL),
+    (G.gym_client_profiles, G.GYM_CLIENT_PROFILES_SQL),
     (I.feed_events_ingest, I.FEED_EVENTS_INGEST_SQL),
     (I.message_events_ingest, I.MESSAGE_EVENTS_INGEST_SQL),
     (I.invoice_lines_ingest, I.INVOICE_LINES_INGEST_SQL),

@@ -19,6 +19,8 @@ CASES = [
     (cars.car_feature_standardize, cars.CAR_FEATURE_STANDARDIZE_SQL),
     (gym.weekday_profile, gym.WEEKDAY_PROFILE_SQL),
     (ingest.invoice_lines_ingest, ingest.INVOICE_LINES_INGEST_SQL),
+    (gym.trial_conversion_report, gym.TRIAL_CONVERSION_REPORT_SQL),
+    (gym.gym_client_profiles, gym.GYM_CLIENT_PROFILES_SQL),
     (customers.customer_rfm_scores, customers.CUSTOMER_RFM_SCORES_SQL),
     (feed_reports.weekly_user_flow, feed_reports.WEEKLY_USER_FLOW_SQL),
     (checkout.order_survival_curve, checkout.ORDER_SURVIVAL_CURVE_SQL),
