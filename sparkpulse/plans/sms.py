@@ -3,17 +3,13 @@ split and a spam filter trained on the training split only."""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, IDF, Normalizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkpulse.functions.text import keep_min_length, tokenize
 from sparkpulse.operators import text as TX
 from sparkpulse.operators.ml import train_test_split
+from sparkpulse.operators.term_model import fit_term_weights, term_probability
 from sparkpulse.session import work_dir
 from sparkpulse.sources.sinks import write_table
 from sparkpulse.sources.tables import read_table
@@ -70,26 +66,14 @@ def spam_filter_training(spark: SparkSession, root: str, test_size: float = 0.3,
     split = train_test_split(msgs.select("message_id"), "message_id", test_size, seed)
     docs = (lemmatized(spark, root)
             .select("message_id", keep_min_length(F.split(F.col("text"), " ")).alias("terms"))
-            .join(split, "message_id")
-            .join(msgs.select("message_id", "category", "message"), "message_id")
-            .withColumn("label", (F.col("category") == "spam").cast("double"))).cache()
+            .join(split, "message_id")).cache()
     train = docs.where(~F.col("is_test"))
-    n_train = train.count()
-    vocab = train.select(F.explode("terms")).distinct().count()
-    cv = CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=max(vocab, 1), minDF=1.0)
-    cv_model = cv.fit(train)
-    train_tf = cv_model.transform(train)
-    idf_model = IDF(inputCol="tf", outputCol="__idf_unused", minDocFreq=0).fit(train_tf)
-    # MLlib's idf is ln((N + 1) / (df + 1)); the smoothed weight adds 1
-    scale = Vectors.dense([v + 1.0 for v in idf_model.idf.toArray()])
-    weigh = ElementwiseProduct(scalingVec=scale, inputCol="tf", outputCol="tfidf")
-    norm = Normalizer(inputCol="tfidf", outputCol="features", p=2.0)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / (c * n_train),
-                            elasticNetParam=0.0, standardization=False, maxIter=1000, tol=1e-12)
-    model = Pipeline(stages=[weigh, norm, lr]).fit(train_tf)
-    scored = model.transform(cv_model.transform(docs)).select(
-        "message_id", "is_test", F.col("label").cast("int").alias("actual"),
-        vector_to_array("probability")[1].alias("p_spam"), "message")
+    df = train.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    entries = TX.tfidf(docs, "message_id", "terms", train.count(), df).select("message_id", "term", F.col("weight").alias("value")).cache()
+    known = msgs.join(split, "message_id").withColumn("actual", (F.col("category") == "spam").cast("int"))
+    learned = known.where(~F.col("is_test")).select("message_id", F.col("actual").alias("label"))
+    weights, intercept = fit_term_weights(entries.join(learned, "message_id", "left_semi"), learned, "message_id", c)
+    scored = term_probability(entries, known, "message_id", weights, intercept).withColumnRenamed("probability", "p_spam")
     scored = scored.withColumn("predicted", (F.col("p_spam") >= 0.5).cast("int")).cache()
     test = scored.where("is_test")
     reports = work_dir(spark, "reports/spam_filter_training")
