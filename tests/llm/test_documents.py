@@ -53,6 +53,38 @@ def test_runs_merge_level_by_level(spark):
     assert {r.key for r in runs.common().collect()} == {"a", "b"}
 
 
+def test_line_counts_outlive_their_session(spark, docs, tmp_path):
+    """Tables added one by one, each through runs opened anew, lose the lines that a full count finds."""
+    folder, parts = str(tmp_path / "runs"), [docs.where(f"coalesce(doc_id, 0) % 3 = {i}") for i in range(3)]
+    for i, part in enumerate(parts):
+        got = line_runs.drop_common_lines(part, runs=line_runs.LineRuns(5, folder=folder), name=f"part {i}")
+    stored = {bytes(r.key) for r in line_runs.LineRuns(5, folder=folder).common().collect()}
+    keys = docs.select(line_runs.line_keys(docs.text).alias("keys")).collect()
+    full = Counter(bytes(k) for r in keys for k in {bytes(k) for k in r["keys"] if k is not None})
+    assert stored == {k for k, n in full.items() if n >= 5} and stored
+    assert got.agg({"dropped_lines": "sum"}).first()[0] > 0
+
+    again = line_runs.LineRuns(5, folder=folder)
+    before = (again.levels, again.batches)
+    line_runs.drop_common_lines(parts[0], runs=again, name="part 0")
+    assert (again.levels, again.batches) == before
+    with pytest.raises(ValueError):
+        line_runs.LineRuns(6, folder=folder)
+
+
+def test_interrupted_batch_is_not_counted(spark, tmp_path, monkeypatch):
+    runs = line_runs.LineRuns(2, folder=str(tmp_path / "runs"))
+    batch = spark.createDataFrame([("a",), ("b",)], "key string")
+    runs.add(batch, "first")
+    with monkeypatch.context() as broken:
+        broken.setattr(line_runs, "publish", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            runs.add(batch, "second")
+    assert runs.common().count() == 0
+    line_runs.LineRuns(2, folder=runs.folder).add(batch, "second")
+    assert line_runs.LineRuns(2, folder=runs.folder).common().count() == 2
+
+
 def test_repeated_spans(docs, empty):
     window, first, expected = 50, {}, Counter()
     rows = sorted(((i, words(t)) for i, t, *_ in made_rows()), key=lambda r: r[0])
