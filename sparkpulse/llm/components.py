@@ -13,7 +13,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     both = links.union(links.select("b", "a")).toDF("node", "near")
     least = both.groupBy("node").agg(F.min("near").alias("low"))
     return (
-        both.join(least, "node").where("near > node")
+        both.join(least.hint("merge"), "node").where("near > node")
         .select(F.col("near").alias("a"), F.least("node", "low").alias("b")).distinct()
     )
 
@@ -22,7 +22,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Points a node and its smaller neighbours at the smallest of them."""
     least = links.groupBy("a").agg(F.min("b").alias("low"))
     return (
-        links.join(least, "a")
+        links.join(least.hint("merge"), "a")
         .select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
         .select("e.*").where("a > b").distinct()
     )
@@ -36,7 +36,7 @@ def component_members(links: DataFrame) -> DataFrame:
     ``component``, the smallest node that can be reached. Alternating star
     steps need a number of rounds that grows with the logarithm of the number
     of nodes; each round is written to the shared folder, and nothing but two
-    sums reaches the driver.
+    sums reaches the driver, since the merge hint rules out broadcast joins.
     """
     a, b = links.columns
     current = staged(

@@ -7,6 +7,10 @@ The join runs on a grid: the segments form groups, and embeddings at most
 ``max_bits`` apart agree in all but ``max_bits`` of the groups. Each choice of
 agreeing groups gives a fingerprint one cell, and only fingerprints that meet
 in a cell are compared bit by bit.
+
+Every join here has two sides that grow with the documents. The merge hint keeps
+Spark from broadcasting one whose files compress well, which would pass it
+through the driver.
 """
 
 from __future__ import annotations
@@ -141,7 +145,7 @@ def close_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("fingerprint"), blocks).cast("int")
     members = (
-        cells.join(sizes.where("n > 2").select("choice", "cell", "n"), ["choice", "cell"])
+        cells.join(sizes.where("n > 2").select("choice", "cell", "n").hint("merge"), ["choice", "cell"])
         .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .groupBy("choice", "cell", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
         .agg(F.collect_list("fingerprint").alias("prints"), F.collect_list("node").alias("nodes"))
@@ -170,7 +174,7 @@ def _grouped(docs: DataFrame, shingle: int, max_bits: int) -> tuple[DataFrame, D
     prints = staged(fingerprints(docs, shingle), "fingerprints")
     nodes = staged(prints.select("fingerprint", F.col("fingerprint").alias("node")).distinct(), "distinct-fingerprints")
     members = component_members(close_links(nodes, max_bits))
-    return prints, nodes.join(members, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("group"))
+    return prints, nodes.join(members.hint("merge"), "node", "left").select("fingerprint", F.coalesce("component", "node").alias("group"))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
@@ -196,6 +200,6 @@ def one_of_each_group(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> D
     """
     prints, groups = _grouped(docs, shingle, max_bits)
     first = F.min(F.struct(F.coalesce("doc_id", F.lit(LAST_ID)).alias("_row"), F.col("text_hash").alias("_text")))
-    firsts = prints.groupBy("fingerprint").agg(first.alias("first")).join(groups, "fingerprint")
+    firsts = prints.groupBy("fingerprint").agg(first.alias("first")).join(groups.hint("merge"), "fingerprint")
     kept = staged(firsts.groupBy("group").agg(F.min("first").alias("first")).select("first.*"), "kept")
-    return packed(docs, null_id=LAST_ID).join(kept, KEY, "left_semi").dropDuplicates(KEY).select("doc.*")
+    return packed(docs, null_id=LAST_ID).join(kept.hint("merge"), KEY, "left_semi").dropDuplicates(KEY).select("doc.*")

@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from made_documents import SCHEMA, made_rows, prose
 
-from sparkpulse.llm import decontaminate, language_spans, line_runs, quality_outliers, repeated_spans, simhash, source_mix
+from sparkpulse.llm import components, decontaminate, language_spans, line_runs, quality_outliers, repeated_spans, simhash, source_mix
+from sparkpulse.llm.staging import staged
 
 WHITE = " \t\n\x0b\f\r"
 FOLD = {i: i + 32 for i in range(65, 91)}
@@ -166,6 +167,20 @@ def test_near_duplicates(docs, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize("operator", [simhash.one_of_each_group])
+def test_near_duplicates_pass_no_table_through_the_driver(docs, monkeypatch, operator):
+    plans = []
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return staged(df, name)
+
+    for module in (simhash, components):
+        monkeypatch.setattr(module, "staged", noted)
+    plans.append(operator(docs)._jdf.queryExecution().executedPlan().toString())
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
+
+
 def test_odd_ids_link_nothing(spark):
     # Four different texts; two share an id and two have none.
     rng = random.Random(8)
