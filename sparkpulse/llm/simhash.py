@@ -188,9 +188,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
     ``docs`` are ignored.
     """
     prints, groups = _grouped(docs, shingle, max_bits)
-    lowest = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("low")).join(groups, "fingerprint")
-    named = staged(groups.join(lowest.groupBy("group").agg(F.min("low").alias("component_id")), "group"), "groups")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    lowest = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("low")).join(groups.hint("merge"), "fingerprint")
+    ids = lowest.groupBy("group").agg(F.min("low").alias("component_id"))
+    named = staged(groups.join(ids.hint("merge"), "group"), "groups")
+    return prints.join(named.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:

@@ -167,7 +167,7 @@ def test_near_duplicates(docs, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
-@pytest.mark.parametrize("operator", [simhash.one_of_each_group])
+@pytest.mark.parametrize("operator", [simhash.one_of_each_group, simhash.near_duplicates])
 def test_near_duplicates_pass_no_table_through_the_driver(docs, monkeypatch, operator):
     plans = []
 
