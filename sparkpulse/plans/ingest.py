@@ -32,10 +32,11 @@ def _reason(checks: list[tuple[F.Column, str]]) -> F.Column:
     return expr
 
 
-def tagged_feed(raw: DataFrame) -> DataFrame:
-    """Feed rows with the action trimmed and lower-cased, exact repeats once,
-    ``event_date`` (the UTC date of ``time``) and ``reason``, NULL for a valid row."""
-    norm = raw.select(*FEED_COLUMNS).withColumn("action", str_clean("action")).dropDuplicates()
+def tagged_feed(raw: DataFrame, repeats: bool = False) -> DataFrame:
+    """Feed rows with the action trimmed and lower-cased, exact repeats once
+    unless ``repeats`` is set, ``event_date`` (the UTC date of ``time``) and ``reason``, NULL for a valid row."""
+    norm = raw.select(*FEED_COLUMNS).withColumn("action", str_clean("action"))
+    norm = norm if repeats else norm.dropDuplicates()
     return norm.withColumns({"event_date": utc_day("time"), "reason": _reason([
         (F.col("user_id").isNull(), "missing user_id"),
         (F.col("post_id").isNull(), "missing post_id"),

@@ -62,9 +62,9 @@ def stream_feed_ingest(spark: SparkSession, source: str, table: str, quarantine:
     written to ``quarantine`` under their batch id."""
 
     def process(df: DataFrame, batch_id: int) -> None:
-        clean, bad = split_tagged(tagged_feed(df))
+        clean, bad = split_tagged(tagged_feed(df, repeats=True))
         append_new_rows(clean, table, "event_date")
-        write_partitioned(bad.withColumn("batch_id", F.lit(batch_id)), quarantine, ["batch_id"])
+        write_partitioned(bad.dropDuplicates().withColumn("batch_id", F.lit(batch_id)), quarantine, ["batch_id"])
 
     raw = read_stream(spark, source, FEED_ACTIONS, files_per_batch)
     run_until_caught_up(raw.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
