@@ -37,17 +37,17 @@ def stream_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_bucket_metrics(spark: SparkSession, root: str, lateness: str = "1 hour") -> DataFrame:
-    """15-minute metrics emitted as buckets close (append mode)."""
+    """15-minute metrics, written as buckets close."""
     feed, msgs = S.table_glob(root, "feed_actions"), S.table_glob(root, "message_actions")
-    base = S.stream_dirs(spark, "bucket_metrics_by_user", feed + msgs)
+    base = S.stream_dirs(spark, "closed_buckets", feed + msgs)
     S.run_bucket_metrics(spark, feed, msgs, f"{base}/out", f"{base}/checkpoint", lateness)
-    return spark.read.parquet(f"{base}/out").drop("has_feed", "has_msg")
+    return spark.read.schema(S.BUCKETS).parquet(f"{base}/out").drop("has_feed", "has_msg", "batch_id")
 
 
 def stream_alerts(spark: SparkSession, root: str, lateness: str = "1 hour") -> DataFrame:
     """Alerts of each newly closed bucket against its seasonal band."""
     feed, msgs = S.table_glob(root, "feed_actions"), S.table_glob(root, "message_actions")
-    base = S.stream_dirs(spark, "bucket_alerts", feed + msgs)
+    base = S.stream_dirs(spark, "closed_bucket_alerts", feed + msgs)
     outbox = f"{base}/outbox"
     S.run_stream_alerts(spark, feed, msgs, f"{base}/buckets", f"{base}/checkpoint", outbox, lateness)
     cols = ["bucket_start", "metric", "value", "median", "band_low", "band_high", "deviation_pct", "message"]

@@ -12,22 +12,23 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkpulse.functions.columns import safe_ratio, slot_label, str_clean, utc_day
+from sparkpulse.functions.columns import safe_ratio, slot_label, str_clean, time_bucket, utc_day
 from sparkpulse.operators import monitoring as MON
 from sparkpulse.plans.ingest import split_tagged, tagged_feed
 from sparkpulse.session import work_dir
-from sparkpulse.sources.sinks import append_new_rows, write_partitioned
+from sparkpulse.sources.sinks import append_new_rows, row_key, write_partitioned
 from sparkpulse.sources.tables import FEED_ACTIONS, MESSAGE_ACTIONS
 from sparkpulse.streaming.keyed_state import Lapses, SlotPercentiles, keyed_state
 
 
 HISTORY_DAYS = 8
 BUCKETS = ("bucket_start TIMESTAMP, slot STRING, users_feed BIGINT, likes BIGINT, views BIGINT, ctr DOUBLE, "
-           "users_msg BIGINT, msgs BIGINT, has_feed BOOLEAN, has_msg BOOLEAN")
+           "users_msg BIGINT, msgs BIGINT, has_feed BOOLEAN, has_msg BOOLEAN, batch_id INT")
+OPEN_EVENTS = "bucket_start TIMESTAMP, side STRING, user_id BIGINT, action STRING, __key_a BIGINT, __key_b BIGINT"
 
 
 def table_glob(root: str, name: str) -> str:
@@ -91,49 +92,67 @@ def stream_daily_active(spark: SparkSession, source: str, state: str, checkpoint
     run_until_caught_up(raw.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
 
 
-def _feed_side(feed: DataFrame, lateness: str) -> DataFrame:
-    f = feed.withColumn("action", str_clean("action")).withWatermark("time", lateness).dropDuplicatesWithinWatermark()
-    return f.select("time", F.lit("feed").alias("side"), "user_id", "action")
+def _side(rows: DataFrame, side: str) -> DataFrame:
+    """What buckets need of an event; the two keys stand for all its columns."""
+    action = F.col("action") if "action" in rows.columns else F.lit(None).cast("string")
+    return rows.select("time", F.lit(side).alias("side"), "user_id", action.alias("action"), *row_key(rows.columns))
 
 
-def _message_side(messages: DataFrame, lateness: str) -> DataFrame:
-    m = messages.withWatermark("time", lateness).dropDuplicatesWithinWatermark()
-    return m.select("time", F.lit("msg").alias("side"), "user_id", F.lit(None).cast("string").alias("action"))
-
-
-def bucket_metrics_stream(feed: DataFrame, messages: DataFrame, minutes: int = 15, lateness: str = "1 hour") -> DataFrame:
-    """Six metrics per bucket from two event streams, emitted once the
-    watermark passes the bucket's end; rows older than the watermark are
-    dropped. The streams are unioned before aggregating (no stream-stream
-    join). Exact distinct users come from two chained aggregations: the
-    first keeps one state row per (bucket, side, user), spread over the
-    state partitions by user, and the second counts those rows per bucket,
-    so no single state row holds the users of a bucket."""
-    events = _feed_side(feed, lateness).unionByName(_message_side(messages, lateness))
+def closed_metrics(events: DataFrame) -> DataFrame:
+    """Six metrics per bucket. Events are dealt out by bucket, side and user, so
+    that repeats and the rows of a user meet in a single shuffle, and no task
+    holds all users of a bucket."""
     is_feed, is_msg = F.col("side") == "feed", F.col("side") == "msg"
-    per_user = events.groupBy(F.window("time", f"{minutes} minutes").alias("w"), "side", "user_id").agg(
+    per_user = events.repartition("bucket_start", "side", "user_id").distinct().groupBy("bucket_start", "side", "user_id").agg(
         F.count_if(is_feed & (F.col("action") == "like")).alias("likes"),
         F.count_if(is_feed & (F.col("action") == "view")).alias("views"),
         F.count_if(is_msg).alias("msgs"))
-    agg = per_user.groupBy(F.window("w", f"{minutes} minutes")).agg(
+    return per_user.groupBy("bucket_start").agg(
         F.count_if(is_feed & F.col("user_id").isNotNull()).alias("users_feed"),
         F.sum("likes").alias("likes"), F.sum("views").alias("views"),
         F.count_if(is_msg & F.col("user_id").isNotNull()).alias("users_msg"),
-        F.sum("msgs").alias("msgs"),
-        F.max(is_feed.cast("int")).alias("__f"), F.max(is_msg.cast("int")).alias("__m"))
-    return agg.select(
-        F.col("window.start").alias("bucket_start"), slot_label(F.col("window.start")).alias("slot"),
-        "users_feed", "likes", "views", safe_ratio("likes", "views", 100.0).alias("ctr"), "users_msg", "msgs",
-        (F.col("__f") == 1).alias("has_feed"), (F.col("__m") == 1).alias("has_msg"))
+        F.sum("msgs").alias("msgs"), F.bool_or(is_feed).alias("has_feed"), F.bool_or(is_msg).alias("has_msg"),
+    ).select("bucket_start", slot_label("bucket_start").alias("slot"), "users_feed", "likes", "views",
+             safe_ratio("likes", "views", 100.0).alias("ctr"), "users_msg", "msgs", "has_feed", "has_msg")
+
+
+def _clock(newest: dict[str, int], lateness: str) -> Column:
+    """``lateness`` before the newest event of the slower stream; NULL until both had one."""
+    slower = min(newest.values()) if len(newest) == 2 else None
+    return F.timestamp_micros(F.lit(slower).cast("long")) - F.expr(f"INTERVAL '{lateness}'")
 
 
 def run_bucket_metrics(spark: SparkSession, feed_source: str, message_source: str, out: str, checkpoint: str,
-                       lateness: str = "1 hour", files_per_batch: int | None = None) -> None:
-    feed = read_stream(spark, feed_source, FEED_ACTIONS, files_per_batch)
+                       lateness: str = "1 hour", files_per_batch: int | None = None, minutes: int = 15) -> None:
+    """Writes six metrics of every bucket to ``out`` once the bucket closes.
+
+    A clock runs ``lateness`` behind the slower stream. It closes buckets, and
+    events that arrive behind it are dropped. From one batch to the next only the
+    events of open buckets are kept, in a table beside the checkpoint. Each batch
+    writes folders of its own, so a replay after a failure repeats nothing."""
+    state = f"{checkpoint}-open"
+
+    def process(df: DataFrame, batch_id: int) -> None:
+        def before(table: str, schema: str) -> DataFrame:
+            return spark.read.schema(schema).parquet(f"{state}/{table}-{batch_id - 1}") if batch_id else spark.createDataFrame([], schema)
+
+        known = before("newest", "side STRING, at BIGINT")
+        past = {r.side: r.at for r in known.collect()}
+        newest = df.where("time IS NOT NULL").groupBy("side").agg(F.max(F.unix_micros("time")).alias("at")).union(known)
+        now = {r.side: r.at for r in newest.groupBy("side").agg(F.max("at").alias("at")).collect()}
+
+        in_time = F.col("time").isNotNull() & F.coalesce(F.col("time") > _clock(past, lateness), F.lit(True))
+        events = df.where(in_time).select(time_bucket("time", minutes).alias("bucket_start"), *df.drop("time").columns)
+        events = events.union(before("events", OPEN_EVENTS))
+        closed = F.coalesce(F.col("bucket_start") + F.make_dt_interval(mins=F.lit(minutes)) <= _clock(now, lateness), F.lit(False))
+        write_partitioned(closed_metrics(events.where(closed)).withColumn("batch_id", F.lit(batch_id)), out, ["batch_id"])
+        events.where(~closed).distinct().write.mode("overwrite").parquet(f"{state}/events-{batch_id}")
+        spark.createDataFrame([*now.items()], known.schema).coalesce(1).write.mode("overwrite").parquet(f"{state}/newest-{batch_id}")
+
+    feed = read_stream(spark, feed_source, FEED_ACTIONS, files_per_batch).withColumn("action", str_clean("action"))
     messages = read_stream(spark, message_source, MESSAGE_ACTIONS, files_per_batch)
-    stream = bucket_metrics_stream(feed, messages, lateness=lateness)
-    run_until_caught_up(stream.writeStream.format("parquet").outputMode("append")
-                        .option("checkpointLocation", checkpoint).option("path", out))
+    events = _side(feed, "feed").union(_side(messages, "msg"))
+    run_until_caught_up(events.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
 
 
 def slot_alerts(buckets: DataFrame, history_days: int = HISTORY_DAYS, k=MON.DEFAULT_K) -> DataFrame:

@@ -36,3 +36,17 @@ def test_a_day_is_appended_once_in_several_files(spark, events, monkeypatch):
             assert stored.count() == 40 * 36 and len(stored.inputFiles()) > 1
     finally:
         spark.conf.set(merging, "true")
+
+
+def test_streams_keep_only_events_of_open_buckets(spark, events):
+    base = work_dir(spark, "test_open_buckets", fresh=True)
+    for name, table in zip(("feed", "messages"), events):
+        for half in (table.where("hour(time) < 3"), table.where("hour(time) >= 3")):
+            half.coalesce(1).write.mode("append").parquet(f"{base}/{name}")
+    jobs.run_bucket_metrics(spark, f"{base}/feed", f"{base}/messages", f"{base}/out", f"{base}/state", files_per_batch=1)
+    found = spark.read.parquet(f"{base}/out")
+    # the newest events are of 05:50, so the clock stands at 04:50
+    assert found.count() == 19 and found.agg(F.max("slot")).first()[0] == "04:30"
+    assert {r.users_feed for r in found.collect()} == {40} and found.agg(F.sum("msgs")).first()[0] == 40 * 29
+    kept = spark.read.parquet(f"{base}/state-open/events-1")
+    assert kept.count() == 2 * 40 * 7
