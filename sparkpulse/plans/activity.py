@@ -8,19 +8,21 @@ from pyspark.sql import functions as F
 from sparkpulse.functions.columns import str_clean, utc_day
 from sparkpulse.operators.distributions import correlation_matrix
 from sparkpulse.operators.ranking import exact_quantiles
+from sparkpulse.sources.sinks import dealt_out
 from sparkpulse.sources.tables import read_table
 
 SESSION_GAP_MINUTES = 30
 MEASURES = ["views", "likes", "posts", "active_days", "messages_sent"]
 
 
-def sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+def sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES, repeats: bool = True) -> DataFrame:
     """``started``, ``ended`` and ``events`` of each session of each ``user_id``.
 
     A pause of more than ``gap_minutes`` between two rows ends a session. Rows
     are first joined to pieces within hours, so even a user with a tenth of
     all rows brings only a few pieces an hour to the step that follows users
-    through time. Rows without a ``time`` belong to no session.
+    through time. Rows without a ``time`` belong to no session. Unless ``repeats``
+    is set, rows identical in all columns count once.
     """
     pause = F.make_dt_interval(mins=F.lit(gap_minutes))
 
@@ -33,9 +35,12 @@ def sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataF
         return numbered(rows, keys).groupBy(*keys, "_part").agg(
             F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("events").alias("events"))
 
-    moments = events.where("time is not null").groupBy("user_id", F.col("time").alias("started")).agg(F.count("*").alias("events"))
-    hours = moments.withColumn("ended", F.col("started")).withColumn("_hour", F.date_trunc("hour", "started"))
-    return joined(joined(hours, ["user_id", "_hour"]).drop("_part", "_hour"), ["user_id"]).drop("_part")
+    count = events.count()
+    rows = dealt_out(events.where("time is not null").withColumn("_hour", F.date_trunc("hour", "time")), count, "user_id", "_hour")
+    rows = rows if repeats else rows.dropDuplicates()
+    moments = rows.groupBy("user_id", "_hour", F.col("time").alias("started")).agg(F.count("*").alias("events"))
+    pieces = joined(moments.withColumn("ended", F.col("started")), ["user_id", "_hour"]).drop("_part", "_hour")
+    return joined(dealt_out(pieces, count, "user_id"), ["user_id"]).drop("_part")
 
 
 FEED_SESSION_REPORT_SQL = """
@@ -54,11 +59,13 @@ def feed_session_report(spark: SparkSession, root: str) -> DataFrame:
     """Sessions that start on each day: how many, by how many users, with how
     many events, and how long they last."""
     minutes = (F.unix_micros("ended") - F.unix_micros("started")) / 60_000_000
-    found = sessions(read_table(spark, root, "feed_actions").dropDuplicates()).select(
+    found = sessions(read_table(spark, root, "feed_actions"), repeats=False).select(
         utc_day("started").alias("day"), "user_id", "events", minutes.alias("minutes"))
-    days = found.groupBy("day").agg(
-        F.count("*").alias("sessions"), F.count_distinct("user_id").alias("users"), F.sum("events").alias("events"),
-        F.avg("minutes").alias("mean_minutes"))
+    # per user first, where a user's sessions already are
+    per_user = found.groupBy("user_id", "day").agg(F.count("*").alias("sessions"), F.sum("events").alias("events"), F.sum("minutes").alias("minutes"))
+    days = per_user.groupBy("day").agg(
+        F.sum("sessions").alias("sessions"), F.count("user_id").alias("users"), F.sum("events").alias("events"),
+        (F.sum("minutes") / F.sum("sessions")).alias("mean_minutes"))
     return days.join(exact_quantiles(found, "minutes", [0.5], ["day"], ["median_minutes"]).drop("n"), "day")
 
 

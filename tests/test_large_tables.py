@@ -38,6 +38,13 @@ def test_a_day_is_appended_once_in_several_files(spark, events, monkeypatch):
         spark.conf.set(merging, "true")
 
 
+def test_sessions_use_more_tasks_for_more_rows(events, monkeypatch):
+    monkeypatch.setattr(sinks, "ROWS_PER_TASK", 100)
+    found = activity.sessions(events[0], repeats=False)
+    assert found.rdd.getNumPartitions() == 29
+    assert [(r.events, r.n) for r in found.groupBy("events").agg(F.count("*").alias("n")).collect()] == [(36, 40)]
+
+
 def test_streams_keep_only_events_of_open_buckets(spark, events):
     base = work_dir(spark, "test_open_buckets", fresh=True)
     for name, table in zip(("feed", "messages"), events):
