@@ -72,14 +72,20 @@ def feed_session_report(spark: SparkSession, root: str) -> DataFrame:
 def user_measures(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """One row per user of the feed with the counts in ``MEASURES``."""
     action = str_clean("action")
-    # one row per user and post first, so that a busy user's rows shrink before they meet
-    per_post = feed.dropDuplicates().groupBy("user_id", "post_id", utc_day("time").alias("day")).agg(
+    # by user and post, so that a busy user's rows are spread until they are counted
+    count = feed.count()
+    rows = dealt_out(feed, count, "user_id", "post_id").dropDuplicates()
+    per_post = rows.groupBy("user_id", "post_id").agg(
         F.count_if(action == "view").alias("views"), F.count_if(action == "like").alias("likes"))
     users = per_post.groupBy("user_id").agg(
-        F.sum("views").alias("views"), F.sum("likes").alias("likes"),
-        F.count_distinct("post_id").alias("posts"), F.count_distinct("day").alias("active_days"))
-    sent = messages.dropDuplicates().groupBy("user_id").agg(F.count("*").alias("messages_sent"))
-    return users.join(sent, "user_id", "left").fillna(0, ["messages_sent"])
+        F.sum("views").alias("views"), F.sum("likes").alias("likes"), F.count("post_id").alias("posts"))
+    user_days = dealt_out(feed.select("user_id", utc_day("time").alias("day")), count, "user_id", "day").distinct()
+    active = user_days.groupBy("user_id").agg(F.count("day").alias("active_days"))
+    sent = dealt_out(messages, messages.count(), "user_id", "receiver_id").dropDuplicates().groupBy("user_id").agg(
+        F.count("*").alias("messages_sent"))
+    # a null user is one of the users, but has no messages
+    same = users.user_id.eqNullSafe(active.user_id)
+    return users.join(active, same).drop(active.user_id).join(sent, "user_id", "left").fillna(0, ["messages_sent"])
 
 
 USER_ACTIVITY_CORRELATIONS_SQL = """

@@ -45,6 +45,13 @@ def test_sessions_use_more_tasks_for_more_rows(events, monkeypatch):
     assert [(r.events, r.n) for r in found.groupBy("events").agg(F.count("*").alias("n")).collect()] == [(36, 40)]
 
 
+def test_user_measures_use_more_tasks_for_more_rows(events, monkeypatch):
+    monkeypatch.setattr(sinks, "ROWS_PER_TASK", 100)
+    found = activity.user_measures(*events)
+    assert "hashpartitioning(user_id" in (plan := found._jdf.queryExecution().executedPlan().toString()) and ", 29)" in plan
+    assert {tuple(r)[1:] for r in found.select("user_id", *activity.MEASURES).collect()} == {(36, 0, 7, 1, 36)}
+
+
 def test_streams_keep_only_events_of_open_buckets(spark, events):
     base = work_dir(spark, "test_open_buckets", fresh=True)
     for name, table in zip(("feed", "messages"), events):
