@@ -64,3 +64,16 @@ def test_streams_keep_only_events_of_open_buckets(spark, events):
     assert {r.users_feed for r in found.collect()} == {40} and found.agg(F.sum("msgs")).first()[0] == 40 * 29
     kept = spark.read.parquet(f"{base}/state-open/events-1")
     assert kept.count() == 2 * 40 * 7
+
+
+def test_alerts_follow_closed_buckets(spark, events):
+    base = work_dir(spark, "test_followed_buckets", fresh=True)
+    for name, table in zip(("feed", "messages"), events):
+        # two equal days and one with fewer users, which is outside the band
+        days = [table.withColumn("time", F.col("time") + F.make_dt_interval(days=F.lit(d))) for d in range(3)]
+        days[0].union(days[1]).union(days[2].where("user_id < 9")).write.parquet(f"{base}/{name}")
+    for _ in range(2):
+        jobs.run_stream_alerts(spark, f"{base}/feed", f"{base}/messages", f"{base}/buckets", f"{base}/state", f"{base}/outbox")
+        found = spark.read.parquet(f"{base}/outbox")
+        assert found.count() == found.select("bucket_start", "metric").distinct().count() == 19 * 4
+    assert spark.read.parquet(f"{base}/state/buckets-open/events-0").count() > 0
