@@ -20,7 +20,7 @@ from sparkpulse.functions.columns import safe_ratio, slot_label, str_clean, time
 from sparkpulse.operators import monitoring as MON
 from sparkpulse.plans.ingest import split_tagged, tagged_feed
 from sparkpulse.session import work_dir
-from sparkpulse.sources.sinks import append_new_rows, row_key, write_partitioned
+from sparkpulse.sources.sinks import append_new_rows, dealt_out, row_key, write_partitioned
 from sparkpulse.sources.tables import FEED_ACTIONS, MESSAGE_ACTIONS
 from sparkpulse.streaming.keyed_state import Lapses, SlotPercentiles, keyed_state
 
@@ -98,12 +98,12 @@ def _side(rows: DataFrame, side: str) -> DataFrame:
     return rows.select("time", F.lit(side).alias("side"), "user_id", action.alias("action"), *row_key(rows.columns))
 
 
-def closed_metrics(events: DataFrame) -> DataFrame:
-    """Six metrics per bucket. Events are dealt out by bucket, side and user, so
-    that repeats and the rows of a user meet in a single shuffle, and no task
-    holds all users of a bucket."""
+def closed_metrics(events: DataFrame, rows: int) -> DataFrame:
+    """Six metrics per bucket of about ``rows`` events. They are dealt out by bucket,
+    side and user, so that repeats and the rows of a user meet in a single shuffle,
+    and no task holds all users of a bucket or grows with the batch."""
     is_feed, is_msg = F.col("side") == "feed", F.col("side") == "msg"
-    per_user = events.repartition("bucket_start", "side", "user_id").distinct().groupBy("bucket_start", "side", "user_id").agg(
+    per_user = dealt_out(events, rows, "bucket_start", "side", "user_id").distinct().groupBy("bucket_start", "side", "user_id").agg(
         F.count_if(is_feed & (F.col("action") == "like")).alias("likes"),
         F.count_if(is_feed & (F.col("action") == "view")).alias("views"),
         F.count_if(is_msg).alias("msgs"))
@@ -136,16 +136,17 @@ def run_bucket_metrics(spark: SparkSession, feed_source: str, message_source: st
         def before(table: str, schema: str) -> DataFrame:
             return spark.read.schema(schema).parquet(f"{state}/{table}-{batch_id - 1}") if batch_id else spark.createDataFrame([], schema)
 
-        known = before("newest", "side STRING, at BIGINT")
+        known, kept = before("newest", "side STRING, at BIGINT"), before("events", OPEN_EVENTS)
         past = {r.side: r.at for r in known.collect()}
-        newest = df.where("time IS NOT NULL").groupBy("side").agg(F.max(F.unix_micros("time")).alias("at")).union(known)
-        now = {r.side: r.at for r in newest.groupBy("side").agg(F.max("at").alias("at")).collect()}
+        new = df.where("time IS NOT NULL").groupBy("side").agg(F.max(F.unix_micros("time")).alias("at"), F.count("*").alias("rows")).collect()
+        now = past | {r.side: max(r.at, past.get(r.side, r.at)) for r in new}
+        rows = sum(r.rows for r in new) + kept.count()
 
         in_time = F.col("time").isNotNull() & F.coalesce(F.col("time") > _clock(past, lateness), F.lit(True))
         events = df.where(in_time).select(time_bucket("time", minutes).alias("bucket_start"), *df.drop("time").columns)
-        events = events.union(before("events", OPEN_EVENTS))
+        events = events.union(kept)
         closed = F.coalesce(F.col("bucket_start") + F.make_dt_interval(mins=F.lit(minutes)) <= _clock(now, lateness), F.lit(False))
-        write_partitioned(closed_metrics(events.where(closed)).withColumn("batch_id", F.lit(batch_id)), out, ["batch_id"])
+        write_partitioned(closed_metrics(events.where(closed), rows).withColumn("batch_id", F.lit(batch_id)), out, ["batch_id"])
         events.where(~closed).distinct().write.mode("overwrite").parquet(f"{state}/events-{batch_id}")
         spark.createDataFrame([*now.items()], known.schema).coalesce(1).write.mode("overwrite").parquet(f"{state}/newest-{batch_id}")
 

@@ -38,6 +38,15 @@ def test_a_day_is_appended_once_in_several_files(spark, events, monkeypatch):
         spark.conf.set(merging, "true")
 
 
+def test_buckets_use_more_tasks_for_more_rows(events, monkeypatch):
+    monkeypatch.setattr(sinks, "ROWS_PER_TASK", 100)
+    sides = jobs._side(events[0], "feed").union(jobs._side(events[1], "msg"))
+    found = jobs.closed_metrics(sides.select(jobs.time_bucket("time", 60).alias("bucket_start"), *sides.drop("time").columns), 5760)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(bucket_start" in plan and ", 58)" in plan
+    assert {(r.users_feed, r.views, r.users_msg, r.msgs) for r in found.collect()} == {(40, 240, 40, 240)}
+
+
 def test_sessions_use_more_tasks_for_more_rows(events, monkeypatch):
     monkeypatch.setattr(sinks, "ROWS_PER_TASK", 100)
     found = activity.sessions(events[0], repeats=False)
