@@ -38,6 +38,17 @@ def test_a_day_is_appended_once_in_several_files(spark, events, monkeypatch):
         spark.conf.set(merging, "true")
 
 
+def test_appends_use_more_tasks_and_files_as_the_table_grows(spark, events, monkeypatch):
+    monkeypatch.setattr(sinks, "ROWS_PER_FILE", 1440)
+    monkeypatch.setattr(sinks, "ROWS_PER_TASK", 50)
+    table = work_dir(spark, "test_growing_table", fresh=True) + "/rows"
+    rows = events[0].withColumn("day", F.to_date("time"))
+    for half, files in (("hour(time) < 3", 1), ("hour(time) >= 3", 3)):
+        sinks.append_new_rows(rows.where(half), table, "day")
+        assert len(spark.read.parquet(table).inputFiles()) == files
+    assert spark.read.parquet(table).count() == 40 * 36
+
+
 def test_buckets_use_more_tasks_for_more_rows(events, monkeypatch):
     monkeypatch.setattr(sinks, "ROWS_PER_TASK", 100)
     sides = jobs._side(events[0], "feed").union(jobs._side(events[1], "msg"))
