@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from sparkpulse.operators import term_model
 from sparkpulse.operators.term_model import fit_term_weights, term_probability
 
 
@@ -40,3 +41,18 @@ def test_no_documents_and_a_single_label(spark):
     assert weights.count() == 0 and intercept == 0
     weights, intercept = fit_term_weights(entries, labels, "doc", tolerance=0.05)
     assert min(r.probability for r in term_probability(entries, labels, "doc", weights, intercept).collect()) > 0.95
+
+
+def test_steps_stay_few_with_many_documents(spark, monkeypatch):
+    """Made-up documents that a few terms tell apart, so that the log loss flattens on the way to the optimum."""
+    rng, steps = np.random.default_rng(3), []
+    x = np.where(rng.random((600, 20)) < np.linspace(0.9, 0.02, 20), 0.5, 0.0)
+    y = (x[:, 6:12].sum(1) > 1).astype(int)
+    entries = spark.createDataFrame([(int(i), f"t{j}", float(x[i, j])) for i, j in np.argwhere(x)], "doc int, term string, value double")
+    labels = spark.createDataFrame([(i, int(v)) for i, v in enumerate(y)], "doc int, label int")
+    replace = term_model.StepTable.replace
+    monkeypatch.setattr(term_model.StepTable, "replace", lambda self, rows: steps.append(1) or replace(self, rows))
+    weights, intercept = term_model.fit_term_weights(entries, labels, "doc", 30.0)
+    found, expected = {r.term: r.w for r in weights.collect()}, optimum(x, y, 30.0)
+    assert [found[f"t{j}"] for j in range(20)] == pytest.approx(expected[:-1], abs=2e-3)
+    assert len(steps) <= 40
