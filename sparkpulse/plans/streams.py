stream_lapsed_users: reduce events to user days before the keyed state

Symptom: stream_lapsed_users took 2,383 CPU seconds per GB over 8.3 million events, nearly all of it in Python.
Evidence: The stateful step received every event as a Python row, built data frames for each user and each report, and set a timer for each spell of activity (147 s and 110 s of task time). All events of a busy user went to one task.
Fix: Spark now reduces events to the first and last one per user and UTC day, in a table beside the checkpoint. The keyed state follows that table, exchanges plain rows and keeps one timer per user. The job uses a new state folder, so its first run after the change reads the events from the start.
Effect: at 1 GB of input CPU 3928 -> 1992 s, shuffle 1.00 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 1.00 GB, longest task 44 -> 22 s, peak JVM execution memory of a task 570 -> 201 MB; at 6 GB of input CPU 24094 -> 9022 s, shuffle 5.99 -> 5.54 GB, spill 0.29 -> 0.00 GB, read 3.56 -> 5.97 GB, longest task 333 -> 60 s, peak JVM execution memory of a task 604 -> 302 MB; with hot keys, at 1 GB of input CPU 4409 -> 2064 s, shuffle 0.93 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.95 GB, longest task 70 -> 22 s, peak JVM execution memory of a task 1007 -> 168 MB.

@@ -69,6 +69,6 @@ FROM s GROUP BY user_id, spell HAVING max(time) + INTERVAL 240 HOUR <= (SELECT m
 def stream_lapsed_users(spark: SparkSession, root: str) -> DataFrame:
     """Users without any activity for seven days, each time it happens."""
     feed, msgs = S.table_glob(root, "feed_actions"), S.table_glob(root, "message_actions")
-    base = S.stream_dirs(spark, "lapsed_users", feed + msgs)
+    base = S.stream_dirs(spark, "lapsed_users_by_day", feed + msgs)
     S.run_lapsed_users(spark, feed, msgs, f"{base}/out", f"{base}/checkpoint")
     return spark.read.schema("user_id BIGINT, last_seen TIMESTAMP, active_days BIGINT").parquet(f"{base}/out")

@@ -22,13 +22,14 @@ from sparkpulse.plans.ingest import split_tagged, tagged_feed
 from sparkpulse.session import work_dir
 from sparkpulse.sources.sinks import append_new_rows, dealt_out, row_key, write_partitioned
 from sparkpulse.sources.tables import FEED_ACTIONS, MESSAGE_ACTIONS
-from sparkpulse.streaming.keyed_state import Lapses, SlotPercentiles, keyed_state
+from sparkpulse.streaming.keyed_state import DAY, Lapses, SlotPercentiles, keyed_state
 
 
 HISTORY_DAYS = 8
 BUCKETS = ("bucket_start TIMESTAMP, slot STRING, users_feed BIGINT, likes BIGINT, views BIGINT, ctr DOUBLE, "
            "users_msg BIGINT, msgs BIGINT, has_feed BOOLEAN, has_msg BOOLEAN, batch_id INT")
 OPEN_EVENTS = "bucket_start TIMESTAMP, side STRING, user_id BIGINT, action STRING, __key_a BIGINT, __key_b BIGINT"
+USER_DAYS = "user_id BIGINT, first TIMESTAMP, last TIMESTAMP"
 
 
 def table_glob(root: str, name: str) -> str:
@@ -192,18 +193,37 @@ def run_stream_alerts(spark: SparkSession, feed_source: str, message_source: str
                             .option("checkpointLocation", f"{checkpoint}/alerts"))
 
 
+def user_days(events: DataFrame) -> DataFrame:
+    """The first and last event of each user and UTC day. A busy user's events
+    shrink to a row per day before they are shuffled."""
+    at = F.unix_micros("time")
+    return events.groupBy("user_id", (at - F.pmod(at, F.lit(DAY))).alias("day")).agg(
+        F.min("time").alias("first"), F.max("time").alias("last")).drop("day")
+
+
 def run_lapsed_users(spark: SparkSession, feed_source: str, message_source: str, out: str, checkpoint: str,
                      days: int = 7, lateness: str = "3 days", files_per_batch: int | None = None) -> None:
     """Writes a user to ``out`` when ``days`` days have passed without a feed
     row or sent message of theirs, with the dates of activity since they were
     last reported. The clock is the latest event of both streams, less
-    ``lateness``; late rows are never dropped."""
+    ``lateness``; late rows are never dropped.
+
+    One stream reduces events to the days of each user, in a table beside the
+    checkpoint. A second one follows that table and keeps the spells of each user."""
+    active = f"{checkpoint}-days"
+
+    def process(df: DataFrame, batch_id: int) -> None:
+        user_days(df).write.mode("overwrite").parquet(f"{active}/batch-{batch_id}")
+
     feed = read_stream(spark, feed_source, FEED_ACTIONS, files_per_batch).select("user_id", "time")
     messages = read_stream(spark, message_source, MESSAGE_ACTIONS, files_per_batch).select("user_id", "time")
-    events = feed.union(messages).where("user_id IS NOT NULL AND time IS NOT NULL").withWatermark("time", lateness)
-    # as a plain number the time moves the clock, but is not compared with it
-    lapsed = events.select("user_id", F.unix_micros("time").alias("at")).groupBy("user_id").transformWithStateInPandas(
-        Lapses(days), Lapses.COLUMNS, outputMode="append", timeMode="EventTime")
+    events = feed.union(messages).where("user_id IS NOT NULL AND time IS NOT NULL")
+    run_until_caught_up(events.writeStream.foreachBatch(process).option("checkpointLocation", f"{checkpoint}/days"))
+
+    # as plain numbers the times move the clock, but are not compared with it
+    seen = spark.readStream.schema(USER_DAYS).parquet(f"{active}/batch-*").withWatermark("last", lateness).select(
+        "user_id", F.unix_micros("first").alias("first"), F.unix_micros("last").alias("last"))
+    lapsed = seen.groupBy("user_id").transformWithState(Lapses(days), Lapses.COLUMNS, outputMode="append", timeMode="EventTime")
     with keyed_state(spark):
         run_until_caught_up(lapsed.withColumn("last_seen", F.timestamp_micros("last_seen")).writeStream.format("parquet")
-                            .outputMode("append").option("checkpointLocation", checkpoint).option("path", out))
+                            .outputMode("append").option("checkpointLocation", f"{checkpoint}/lapses").option("path", out))

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 DAY = 86_400_000_000  # microseconds
@@ -60,9 +60,11 @@ class SlotPercentiles(StatefulProcessor):
 class Lapses(StatefulProcessor):
     """Reports a key once its last event is ``days`` days behind the watermark.
 
-    Rows have ``at``, the event's time in microseconds. What is remembered are
-    the spells of activity without a longer gap: where they begin and end, and
-    on which dates. Late rows may still join two spells; a reported spell is forgotten.
+    A row stands for a day with events: ``first`` and ``last`` are the times of the
+    first and last one in microseconds. What is remembered are the spells of
+    activity without a longer gap: where they begin and end, and on which dates.
+    Late rows may still join two spells; a reported spell is forgotten. A key has
+    one timer, for the spell that ends first.
     """
 
     COLUMNS = "user_id BIGINT, last_seen BIGINT, active_days BIGINT"
@@ -74,39 +76,32 @@ class Lapses(StatefulProcessor):
         self.handle = handle
         self.spells = handle.getValueState("spells", "first ARRAY<BIGINT>, last ARRAY<BIGINT>, dates ARRAY<INT>")
 
-    def _known(self) -> tuple[list[int], list[int], list[int]]:
-        return self.spells.get() if self.spells.exists() else ([], [], [])
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        first, last, dates = (np.asarray(x, np.int64) for x in self._known())
-        for pdf in rows:
-            at = pdf["at"].to_numpy(np.int64)
-            edges = np.concatenate([np.stack([first, last], 1), np.stack([at, at], 1)])
-            begins, ends = edges[np.argsort(edges[:, 0], kind="stable")].T
-            reach = np.maximum.accumulate(ends)
-            new = np.flatnonzero(begins[1:] - reach[:-1] > self.gap) + 1
-            first, last = begins[np.r_[0, new]], reach[np.r_[new - 1, len(reach) - 1]]
-            dates = np.union1d(dates, at // DAY)
-        self.spells.update((first.tolist(), last.tolist(), dates.tolist()))
-        for end in last.tolist():
-            self.handle.registerTimer(-(-(end + self.gap) // 1000))
-        yield pd.DataFrame({"user_id": [], "last_seen": [], "active_days": []}, dtype="int64")
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        first, last, dates = self._known()
-        passed = expiredTimerInfo.getExpiryTimeInMs() * 1000
-        found, open_first, open_last = [], [], []
-        for begin, end in zip(first, last):
-            if end + self.gap <= passed:
-                found.append((key[0], end, sum(begin // DAY <= date <= end // DAY for date in dates)))
+    def _remember(self, first: list[int], last: list[int], dates: list[int]) -> None:
+        self.spells.update((first, last, dates))
+        self.handle.registerTimer(-(-(last[0] + self.gap) // 1000))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        known_first, known_last, dates = self.spells.get() or ([], [], [])
+        days = [(row.first, row.last) for row in rows]
+        first, last = [], []
+        for begin, end in sorted([*zip(known_first, known_last), *days]):
+            if last and begin - last[-1] <= self.gap:
+                last[-1] = max(last[-1], end)
             else:
-                open_first.append(begin)
-                open_last.append(end)
-        if open_first:
-            self.spells.update((open_first, open_last, [date for date in dates if date >= min(open_first) // DAY]))
-        else:
+                first.append(begin)
+                last.append(end)
+        self._remember(first, last, sorted({*dates, *(begin // DAY for begin, _ in days)}))
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        first, last, dates = self.spells.get() or ([], [], [])
+        over = sum(end + self.gap <= timerValues.getCurrentWatermarkInMs() * 1000 for end in last)
+        for begin, end in zip(first[:over], last[:over]):
+            yield Row(user_id=key[0], last_seen=end, active_days=sum(begin // DAY <= date <= end // DAY for date in dates))
+        if over == len(last):
             self.spells.clear()
-        yield pd.DataFrame(found, columns=["user_id", "last_seen", "active_days"]).astype("int64")
+        elif over:
+            self._remember(first[over:], last[over:], [date for date in dates if date >= first[over] // DAY])
 
     def close(self) -> None:
         pass

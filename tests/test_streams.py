@@ -112,6 +112,39 @@ def test_lapsed_users_over_several_batches(spark, root):
     assert_same_rows(got, duck(root, ST.STREAM_LAPSED_USERS_SQL))
 
 
+def _events(spark, rows):
+    return spark.createDataFrame(rows, "user_id long, time string").withColumn("time", F.to_timestamp("time")).coalesce(1)
+
+
+def test_user_days_are_one_row_per_date(spark):
+    rows = [(1, "2024-05-01 09:00:00"), (1, "2024-05-01 00:00:00"), (1, "2024-05-01 23:59:59"), (1, "2024-05-01 09:00:00"),
+            (1, "2024-05-02 00:00:00"), (2, "1969-12-31 12:00:00"), (2, "1970-01-01 12:00:00")]
+    got = S.user_days(_events(spark, rows)).select("user_id", F.col("first").cast("string"), F.col("last").cast("string"))
+    assert sorted(map(tuple, got.collect())) == [
+        (1, "2024-05-01 00:00:00", "2024-05-01 23:59:59"), (1, "2024-05-02 00:00:00", "2024-05-02 00:00:00"),
+        (2, "1969-12-31 12:00:00", "1969-12-31 12:00:00"), (2, "1970-01-01 12:00:00", "1970-01-01 12:00:00")]
+
+
+def test_lapsed_users_who_come_back_lapse_again(spark):
+    """A user waits for the next report after the first one, also without new
+    rows. A pause of exactly seven days is no lapse, and rows without a user or a
+    time, repeated rows and runs without new rows change nothing."""
+    base = work_dir(spark, "test_lapsed_again", fresh=True)
+
+    def lapsed(feed, messages):
+        for name, rows in (("feed", feed), ("messages", messages)):
+            _events(spark, rows).write.mode("append").parquet(f"{base}/{name}")
+        for _ in range(2):
+            S.run_lapsed_users(spark, f"{base}/feed", f"{base}/messages", f"{base}/out", f"{base}/checkpoint")
+        found = spark.read.parquet(f"{base}/out").select("user_id", F.date_format("last_seen", "MM-dd HH"), "active_days")
+        return sorted(map(tuple, found.collect()))
+
+    first = lapsed([(1, "2024-05-01 10:00:00"), (1, "2024-05-12 10:00:00"), (1, "2024-05-12 10:00:00"), (2, "2024-05-07 10:00:00"),
+                    (None, "2024-05-01 10:00:00"), (3, None)], [(2, "2024-05-14 10:00:00")])
+    assert first == [(1, "05-01 10", 1)]
+    assert lapsed([], [(4, "2024-05-30 10:00:00")]) == [(1, "05-01 10", 1), (1, "05-12 10", 1), (2, "05-14 10", 2)]
+
+
 def test_stream_buckets_null_users_and_repeats(spark):
     """Rows without a user count toward likes, views and messages but not
     toward distinct users; an exact repeat of a row counts once. The events
