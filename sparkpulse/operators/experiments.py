user_activity_signed_rank: find repeats by row keys and compute pairs once

Symptom: user_activity_signed_rank holds whole feed rows in memory to drop repeats, which spills to disk on large tables.
Evidence: Scan tasks kept every distinct row of their file split with all 11 columns (151 MB in the largest), and the whole step ran twice, once for the ranks and once for the signs.
Fix: Rows are reduced to user, group, month and a 128-bit row key before they are shuffled, no longer collected in scan tasks, and dealt to tasks of about 250,000 rows. The signed-rank test writes its differences, one row per pair, to the checkpoint folder and reads them from there. The paired t-test uses the same pairs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1840 -> 658 s, shuffle 5.47 -> 2.31 GB, spill 3.60 -> 0.00 GB, read 1.82 -> 1.37 GB, longest task 66 -> 15 s, peak JVM execution memory of a task 805 -> 436 MB; at 6 GB of input CPU 8205 -> 2773 s, shuffle 35.19 -> 15.13 GB, spill 22.14 -> 0.00 GB, read 10.92 -> 8.19 GB, longest task 45 -> 17 s, peak JVM execution memory of a task 805 -> 436 MB; with hot keys, at 1 GB of input CPU 1670 -> 662 s, shuffle 5.22 -> 2.25 GB, spill 3.36 -> 0.00 GB, read 1.79 -> 1.35 GB, longest task 50 -> 16 s, peak JVM execution memory of a task 805 -> 436 MB.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sparkpulse.functions import distributions as D
 from sparkpulse.operators.ranking import value_ranks
+from sparkpulse.session import checkpoint_root
 
 
 def _global_key(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -123,9 +124,13 @@ def wilcoxon_signed_rank(df: DataFrame, x: str, y: str, by: Sequence[str] = ())
     """Signed-rank test of ``x - y``: zero differences dropped, average ranks
     of absolute differences, statistic ``min(W+, W-)``, normal approximation
     with tie correction and no continuity correction. A group whose pairs are
-    all equal keeps its row, with n = 0 and neither statistic nor p-value."""
+    all equal keeps its row, with n = 0 and neither statistic nor p-value.
+    The differences are used several times, so they are written to the
+    checkpoint folder when the function is called."""
     pairs, keys = _global_key(df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).withColumn(
         "__d", F.col(x).cast("double") - F.col(y).cast("double")), by)
+    checkpoint_root(df.sparkSession)
+    pairs = pairs.select(*keys, "__d").checkpoint()
     d = pairs.where(F.col("__d") != 0).withColumn("__abs", F.abs("__d"))
     ranks = value_ranks(d, "__abs", keys)
     signs = d.groupBy(*keys, "__abs").agg(

@@ -14,6 +14,7 @@ from sparkpulse.operators.distributions import histogram
 from sparkpulse.operators.metrics import between_days, normalise_actions
 from sparkpulse.operators.resampling import hashed_draws, numbered, poisson_sums
 from sparkpulse.functions.columns import safe_ratio, str_clean, utc_day
+from sparkpulse.sources.sinks import dealt_out, row_key
 from sparkpulse.sources.tables import read_table
 
 AB_START, AB_END, AB_GROUPS = dt.date(2024, 6, 3), dt.date(2024, 6, 9), (0, 1)
@@ -168,11 +169,13 @@ def exp_group_ctr_kruskal(spark: SparkSession, root: str) -> DataFrame:
 def monthly_pairs(feed: DataFrame) -> DataFrame:
     """Per user with rows in both May and June 2024: x = May rows, y = June
     rows (exact repeats once) and the user's smallest exp_group."""
-    rows = feed.dropDuplicates().where(
+    rows = feed.where(
         (F.col("time") >= F.to_timestamp(F.lit("2024-05-01"))) & (F.col("time") < F.to_timestamp(F.lit("2024-07-01"))))
     june = F.col("time") >= F.to_timestamp(F.lit("2024-06-01"))
-    per_user = rows.groupBy("user_id").agg(
-        F.count_if(~june).alias("x"), F.count_if(june).alias("y"), F.min("exp_group").alias("exp_group"))
+    # repeats are found by the rows' keys, so that tasks need not hold all columns
+    keyed = rows.select("user_id", "exp_group", june.alias("june"), *row_key(rows.columns))
+    per_user = dealt_out(keyed, rows.count(), "user_id", "__key_a").distinct().groupBy("user_id").agg(
+        F.count_if(~F.col("june")).alias("x"), F.count_if("june").alias("y"), F.min("exp_group").alias("exp_group"))
     return per_user.where((F.col("x") > 0) & (F.col("y") > 0))
 
 

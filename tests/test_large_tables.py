@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sparkpulse.plans import activity
+from sparkpulse.operators import experiments
+from sparkpulse.plans import activity, ctr_tests
 from sparkpulse.session import work_dir
 from sparkpulse.sources import sinks
 from sparkpulse.sources.tables import FEED_ACTIONS, MESSAGE_ACTIONS
@@ -97,3 +98,20 @@ def test_alerts_follow_closed_buckets(spark, events):
         found = spark.read.parquet(f"{base}/outbox")
         assert found.count() == found.select("bucket_start", "metric").distinct().count() == 19 * 4
     assert spark.read.parquet(f"{base}/state/buckets-open/events-0").count() > 0
+
+
+def test_monthly_pairs_use_more_tasks_for_more_rows(spark, events, monkeypatch):
+    monkeypatch.setattr(sinks, "ROWS_PER_TASK", 100)
+    may = events[0].withColumn("user_id", F.when(F.col("user_id") > 0, F.col("user_id")))  # one user has no id
+    june = may.where("post_id < 3").withColumns({"time": F.col("time") + F.expr("INTERVAL 31 DAYS"), "exp_group": F.lit(2)})
+    found = ctr_tests.monthly_pairs(may.union(june))
+    assert "hashpartitioning(user_id" in (plan := found._jdf.queryExecution().executedPlan().toString()) and ", 42)" in plan
+    in_june = {r.user_id: r.n for r in june.distinct().groupBy("user_id").agg(F.count("*").alias("n")).collect()}
+    assert {(r.user_id, r.x, r.y, r.exp_group) for r in found.collect()} == {(u, 36, n, 2) for u, n in in_june.items()}
+
+
+def test_signed_ranks_compute_their_pairs_once(spark):
+    pairs = spark.range(100).select((F.col("id") % 2).alias("arm"), (F.col("id") % 7).alias("x"), (F.col("id") % 5).alias("y"))
+    found = experiments.wilcoxon_signed_rank(pairs, "x", "y", by=["arm"])
+    assert "Range (" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.arm for r in found.collect()} == {0, 1}
